@@ -14,6 +14,7 @@ from oncepair import session
 from oncepair.operators import consume_once as co
 from oncepair.plans import log_quality, pairing, runs, wire
 from oncepair.sources import logs
+from oncepair.streaming import runs as streaming_runs
 
 
 def _logs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -238,6 +239,45 @@ def wire_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
     return runs.write_table(spark, out, session.run_folder(spark, "wire_rated_movies"))
 
 
+# Continuous jobs ------------------------------------------------------------------------
+
+def _log_sources(tables: str) -> tuple[str, str]:
+    return logs.table_path(tables, "movie_log"), logs.table_path(tables, "rating_log")
+
+
+def stream_match_once(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_runs.stream_match_once(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_match_once"))
+
+
+def stream_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_runs.stream_rated_movies(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_rated_movies"))
+
+
+def stream_pending_records(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_runs.stream_pending_records(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_pending_records"))
+
+
+def stream_daily_match_stats(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_runs.stream_daily_match_stats(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_daily_match_stats"))
+
+
+def stream_decode_records(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_runs.stream_decode_records(
+        spark, logs.table_path(tables, "wire_log"), logs.read_schema_registry(spark, tables),
+        session.run_folder(spark, "stream_decode_records"))
+
+
+def stream_wire_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_runs.stream_wire_rated_movies(
+        spark, logs.table_path(tables, "wire_log"), logs.read_schema_registry(spark, tables),
+        session.run_folder(spark, "stream_wire_rated_movies"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "annotations", "co", "session",
-                            "log_quality", "pairing", "runs", "wire", "logs")]
+                            "log_quality", "pairing", "runs", "wire", "logs",
+                            "streaming_runs")]

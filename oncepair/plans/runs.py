@@ -205,12 +205,13 @@ def sink_rated_movies(spark: SparkSession, movie_log: DataFrame, rating_log: Dat
     table = f"{folder}/table"
     for _ in range(1 + retries):
         idempotent_append(spark, rated, table, ["side", "partition", "offset"])
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).select(*rated.columns)
 
 
 def idempotent_append(spark: SparkSession, rows: DataFrame, table: str,
                       key: list[str]) -> None:
     """Append rows whose ``key`` is not yet in ``table``."""
     existing = _read_if_exists(spark, table)
-    new = rows if existing is None else rows.join(existing.select(*key), key, "left_anti")
+    new = rows if existing is None else (
+        rows.join(existing.select(*key), key, "left_anti").select(*rows.columns))
     new.write.mode("append").parquet(table)

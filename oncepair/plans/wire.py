@@ -31,13 +31,16 @@ def _registry_specs(registry: DataFrame) -> DataFrame:
                            avro.field_spec(F.col("schema_json")).alias("_spec"))
 
 
-def classify_frames(wire_log: DataFrame, registry: DataFrame) -> DataFrame:
+def classify_frames(wire_log: DataFrame, registry: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each distinct record with its frame status and decoded fields.
 
     Adds ``schema_id``, ``status`` ('ok', 'tombstone' or a bad-frame reason)
     and the reader fields ``title``, ``rating``, ``movie_id``, ``score``.
+    Without ``dedupe``, copies are kept (a stream removes them downstream).
     """
-    recs = logs.distinct_positions(wire_log, ["topic", "partition", "offset"])
+    recs = wire_log
+    if dedupe:
+        recs = logs.distinct_positions(wire_log, ["topic", "partition", "offset"])
     recs = (recs.withColumn("schema_id", avro.frame_schema_id(F.col("value")))
             .withColumn("_problem", avro.header_problem(F.col("value"))))
     recs = recs.join(F.broadcast(_registry_specs(registry)),
@@ -76,7 +79,11 @@ def _good(frames: DataFrame, on_bad_frame: str) -> DataFrame:
 def decode_records(wire_log: DataFrame, registry: DataFrame,
                    on_bad_frame: str = "error") -> DataFrame:
     """Typed rows of both topics, each decoded by the writer schema its frame names."""
-    frames = _good(classify_frames(wire_log, registry), on_bad_frame)
+    return decoded_rows(_good(classify_frames(wire_log, registry), on_bad_frame))
+
+
+def decoded_rows(frames: DataFrame) -> DataFrame:
+    """Classified good frames in the typed-record columns."""
     return frames.select(
         "topic", "partition", "offset", "ts",
         F.col("key").cast("string").alias("key"),

@@ -75,13 +75,26 @@ def read_table(spark: SparkSession, base: str, name: str,
     """Read one landed table with its declared schema, batch or stream."""
     path = table_path(base, name)
     if streaming:
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return read_stream(spark, path, schema, max_files_per_trigger)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_stream(spark: SparkSession, path: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder, or one Parquet file, as a stream from its earliest file.
+
+    A file stream watches a folder; a single landed file is read by watching
+    its folder with a filter on its name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if name.endswith(".parquet"):
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.parquet(path)
+
+
 def read_movie_log(spark: SparkSession, base: str, streaming: bool = False) -> DataFrame:
     return read_table(spark, base, "movie_log", MOVIE_LOG_SCHEMA, streaming)
 
