@@ -54,20 +54,37 @@ def _ts_between(lo: dt.datetime | None, hi: dt.datetime | None) -> F.Column:
 
 
 def run_step(spark: SparkSession, records: DataFrame, waiting: DataFrame | None,
-             waiting_path: str, **engine) -> tuple[DataFrame, DataFrame]:
+             waiting_path: str, carried_first: bool = False,
+             **engine) -> tuple[DataFrame, DataFrame]:
     """Pair one step's records after the waiting records of the step before.
 
     Returns the step's arrivals (saved waiting records excluded) and the
-    waiting records it leaves, already written to ``waiting_path``.
+    waiting records it leaves, already written to ``waiting_path``. With
+    ``carried_first``, the saved waiting records precede the step's records
+    whatever their timestamps (arrival order between steps, as in a stream);
+    otherwise all are ordered by timestamp, which is the same when steps are
+    cut by time.
     """
     step = records.select(*RECORD_COLUMNS).withColumn("from_waiting", F.lit(False))
     if waiting is not None:
         step = step.unionByName(waiting.select(*RECORD_COLUMNS)
                                 .withColumn("from_waiting", F.lit(True)))
+    if carried_first:
+        # A key holds at most one carried record; stamping it just before the
+        # step's earliest record sorts it first and keeps the order column a
+        # compact timestamp range, which the hot-key split cuts on.
+        first = records.agg(F.min(F.unix_micros("ts"))).first()[0]
+        start = (first if first is not None else 0) - 1
+        step = step.withColumn("arrival_key", F.when(
+            F.col("from_waiting"), F.lit(start)).otherwise(F.unix_micros("ts")))
+        engine = {"order_by": ["arrival_key", "side", "offset", "partition"], **engine}
     arr = co.annotate_arrivals(step, **engine)
     left = write_table(spark, co.pending_of(arr).select(*RECORD_COLUMNS), waiting_path,
                        mode="overwrite")
-    return arr.where(~F.col("from_waiting")).drop("from_waiting"), left
+    arr = arr.where(~F.col("from_waiting")).drop("from_waiting")
+    if carried_first:
+        arr = arr.drop("arrival_key")
+    return arr, left
 
 
 def sliced_runs(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame,

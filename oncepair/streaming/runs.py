@@ -7,12 +7,14 @@ long-running deployment (swap the trigger) and a bounded replay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oncepair.functions import avro
-from oncepair.plans import wire
+from oncepair.plans import pairing, runs, wire
 from oncepair.sources import logs
 from oncepair.streaming import pairing_stream as ps
 
@@ -47,30 +49,131 @@ def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
         logs.read_stream(spark, rating_source, logs.RATING_LOG_SCHEMA, max_files_per_trigger))
 
 
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.parquet(path)
+    return None
+
+
+def _latest_batch(spark: SparkSession, root: str) -> int | None:
+    """The highest ``batch=N`` folder under ``root`` (one listing of batch folders)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+           if st.getPath().getName().startswith("batch=")]
+    return max(ids) if ids else None
+
+
+def _await(q) -> None:
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+
+
+def micro_batch_pairing(stream: DataFrame, folder: str,
+                        on_batch: Callable[[DataFrame, int], None], **engine) -> None:
+    """Pair each micro-batch with the batch engine, carrying waiting records.
+
+    The waiting records are the state: after batch N they are written to
+    ``checkpoint/waiting/batch=N``, and batch N starts from those of batch
+    N-1, placed before its own records. Snapshots are immutable, so a batch
+    replayed after a failure recomputes the same arrivals and overwrites its
+    own outputs: the sink content is exactly-once. ``on_batch`` receives the
+    batch's arrivals and its id and writes whatever the job emits.
+    """
+    waiting_root = f"{folder}/checkpoint/waiting"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        waiting = None
+        if batch_id > 0:
+            waiting = _read_if_exists(spark, f"{waiting_root}/batch={batch_id - 1}")
+            if waiting is None:
+                raise RuntimeError(f"waiting records of batch {batch_id - 1} are missing")
+        arr, _ = runs.run_step(spark, batch, waiting, f"{waiting_root}/batch={batch_id}",
+                               carried_first=True, **engine)
+        on_batch(arr, batch_id)
+
+    _await(stream.writeStream.foreachBatch(per_batch)
+           .option("checkpointLocation", f"{folder}/checkpoint/query")
+           .trigger(availableNow=True).start())
+
+
+def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows of all committed batches of a sink written per batch id."""
+    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
+
+
+def _sink_writer(sink: str, emit: Callable[[DataFrame], DataFrame]):
+    def write(arr: DataFrame, batch_id: int) -> None:
+        emit(arr).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    return write
+
+
 def stream_match_once(spark: SparkSession, movie_source: str, rating_source: str,
-                      folder: str, **source) -> DataFrame:
-    """Pairs appended to a sink as they complete; returns the sink content."""
-    events = ps.pairing_events(log_stream(spark, movie_source, rating_source, **source))
-    ps.run_to_sink(ps.match_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
-    return ps.read_sink(spark, f"{folder}/sink", MATCH_SCHEMA)
+                      folder: str, engine: str = "micro_batch", **source) -> DataFrame:
+    """Pairs appended to a sink as they complete; returns the sink content.
+
+    ``engine='micro_batch'`` pairs each micro-batch in the JVM with a waiting
+    table; ``engine='state_store'`` keeps the waiting record per key in
+    Spark's state store and pairs in a Python state function (lower latency
+    per key, higher cost per record).
+    """
+    stream = log_stream(spark, movie_source, rating_source, **source)
+    if engine == "state_store":
+        events = ps.pairing_events(stream)
+        ps.run_to_sink(ps.match_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
+        return ps.read_sink(spark, f"{folder}/sink", MATCH_SCHEMA)
+    micro_batch_pairing(stream, folder, _sink_writer(f"{folder}/sink", pairing.match_once))
+    return _read_batches(spark, f"{folder}/sink", MATCH_SCHEMA)
 
 
 def stream_rated_movies(spark: SparkSession, movie_source: str, rating_source: str,
-                        folder: str, **source) -> DataFrame:
+                        folder: str, engine: str = "micro_batch", **source) -> DataFrame:
     """The flagship job as a stream: rated movies appended as pairs complete."""
-    events = ps.pairing_events(log_stream(spark, movie_source, rating_source, **source))
-    ps.run_to_sink(ps.rated_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
-    return ps.read_sink(spark, f"{folder}/sink", RATED_SCHEMA)
+    stream = log_stream(spark, movie_source, rating_source, **source)
+    if engine == "state_store":
+        events = ps.pairing_events(stream)
+        ps.run_to_sink(ps.rated_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
+        return ps.read_sink(spark, f"{folder}/sink", RATED_SCHEMA)
+    micro_batch_pairing(stream, folder, _sink_writer(
+        f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict="discard")))
+    return _read_batches(spark, f"{folder}/sink", RATED_SCHEMA)
 
 
 def stream_pending_records(spark: SparkSession, movie_source: str, rating_source: str,
-                           folder: str, **source) -> DataFrame:
+                           folder: str, engine: str = "micro_batch", **source) -> DataFrame:
     """Run the pairing stream, then read its waiting records from the checkpoint."""
-    stream_match_once(spark, movie_source, rating_source, folder, **source)
-    return (ps.waiting_state(spark, f"{folder}/checkpoint")
+    stream_match_once(spark, movie_source, rating_source, folder, engine=engine, **source)
+    if engine == "state_store":
+        return (ps.waiting_state(spark, f"{folder}/checkpoint")
+                .select("key", "side", "ts", "partition", "offset"))
+    return (read_waiting(spark, folder)
             .select("key", "side", "ts", "partition", "offset"))
 
 
+def read_waiting(spark: SparkSession, folder: str) -> DataFrame:
+    """The waiting records after the last committed micro-batch."""
+    root = f"{folder}/checkpoint/waiting"
+    last = _latest_batch(spark, root)
+    if last is None:
+        return spark.createDataFrame([], ", ".join(
+            f"{c} {t}" for c, t in WAITING_COLUMNS))
+    return spark.read.parquet(f"{root}/batch={last}")
+
+
+WAITING_COLUMNS = [("key", "string"), ("side", "string"), ("is_tombstone", "boolean"),
+                   ("title", "string"), ("rating", "int"), ("movie_id", "string"),
+                   ("score", "int"), ("ts", "timestamp"), ("partition", "int"),
+                   ("offset", "bigint"),
+                   ("headers", "array<struct<key:string,value:binary>>")]
+
+
 def daily_counts(events: DataFrame, threshold: int = 50) -> DataFrame:
     """Per UTC day: pairs, passed, censored and conflicts among pairing events."""
     pair = F.col("event") == ps.PAIR
@@ -81,31 +184,38 @@ def daily_counts(events: DataFrame, threshold: int = 50) -> DataFrame:
                  F.count_if(F.col("event") == ps.CONFLICT).alias("conflicts")))
 
 
+def _rebuild_day_table(spark: SparkSession, deltas: str, table: str) -> None:
+    (spark.read.schema(DAILY_SCHEMA).parquet(deltas)
+     .groupBy("day").agg(*[F.sum(c).cast("long").alias(c)
+                           for c in ("pairs", "passed", "censored", "conflicts")])
+     .write.mode("overwrite").parquet(table))
+
+
 def stream_daily_match_stats(spark: SparkSession, movie_source: str, rating_source: str,
-                             folder: str, **source) -> DataFrame:
+                             folder: str, engine: str = "micro_batch",
+                             **source) -> DataFrame:
     """Daily monitoring counts, updated after each micro-batch of the pairing stream.
 
     Each batch writes its own per-day counts under its batch id (a replayed
     batch overwrites its own counts), then the day table is rebuilt from all
     batches' counts, so the table is exactly-once across restarts.
     """
-    events = ps.pairing_events(log_stream(spark, movie_source, rating_source, **source))
+    stream = log_stream(spark, movie_source, rating_source, **source)
     deltas = f"{folder}/deltas"
     table = f"{folder}/table"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        daily_counts(batch).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
-        (batch.sparkSession.read.schema(DAILY_SCHEMA).parquet(deltas)
-         .groupBy("day").agg(*[F.sum(c).cast("long").alias(c)
-                               for c in ("pairs", "passed", "censored", "conflicts")])
-         .write.mode("overwrite").parquet(table))
-
-    q = (events.writeStream.foreachBatch(per_batch)
-         .option("checkpointLocation", f"{folder}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    if engine == "state_store":
+        def per_events(batch: DataFrame, batch_id: int) -> None:
+            daily_counts(batch).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+            _rebuild_day_table(batch.sparkSession, deltas, table)
+        _await(ps.pairing_events(stream).writeStream.foreachBatch(per_events)
+               .option("checkpointLocation", f"{folder}/checkpoint")
+               .trigger(availableNow=True).start())
+    else:
+        def per_arrivals(arr: DataFrame, batch_id: int) -> None:
+            (pairing.daily_match_stats(arr).select(*DAILY_SCHEMA.fieldNames())
+             .write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}"))
+            _rebuild_day_table(arr.sparkSession, deltas, table)
+        micro_batch_pairing(stream, folder, per_arrivals)
     return spark.read.schema(DAILY_SCHEMA).parquet(table).where(
         (F.col("pairs") > 0) | (F.col("conflicts") > 0))
 
@@ -141,30 +251,42 @@ def stream_decode_records(spark: SparkSession, wire_source: str, registry: DataF
 
 def stream_wire_rated_movies(spark: SparkSession, wire_source: str, registry: DataFrame,
                              folder: str, **source) -> DataFrame:
-    """Framed records in, framed rated movies out, bad frames to a side output."""
+    """Framed records in, framed rated movies out, bad frames to a side output.
+
+    Each micro-batch classifies its frames, writes the bad ones to the
+    quarantine, pairs the good ones after the waiting records of the batch
+    before, and writes the framed output, all under its batch id.
+    """
     out_id, out_spec = avro.latest_schemas(
         registry, [wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
     )[wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
+    stream = logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA,
+                              source.get("max_files_per_trigger"))
+    waiting_root = f"{folder}/checkpoint/waiting"
 
-    def frames_stream() -> DataFrame:
-        stream = logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA,
-                                  source.get("max_files_per_trigger"))
-        return wire.classify_frames(stream, registry, dedupe=False)
-
-    bad = (frames_stream().where(~F.col("status").isin("ok", "tombstone"))
-           .select("topic", "partition", "offset", "ts", F.col("status").alias("reason"),
-                   "schema_id"))
-    ps.run_to_sink(bad, f"{folder}/quarantine", f"{folder}/quarantine_checkpoint")
-
-    good = frames_stream().where(F.col("topic").isin(wire.MOVIES_TOPIC, wire.RATINGS_TOPIC)
-                                 & F.col("status").isin("ok", "tombstone"))
-    events = ps.pairing_events(wire.wire_records(good))
-    rated = events.where((F.col("event") == ps.PAIR) & (F.col("score") > 50))
-    frame = avro.encode_record(out_id, out_spec, {"title": F.col("title"),
-                                                  "rating": F.col("score")})
-    out = rated.select(F.encode(F.col("key"), "UTF-8").alias("key"), frame.alias("value"),
-                       "side", "partition", "offset",
-                       F.timestamp_micros("ts_us").alias("ts"),
-                       F.from_json("headers_json", logs.HEADERS_TYPE).alias("headers"))
-    ps.run_to_sink(out, f"{folder}/sink", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/sink")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        bs = batch.sparkSession
+        frames = wire.classify_frames(batch, registry)
+        (frames.where(~F.col("status").isin("ok", "tombstone"))
+         .select("topic", "partition", "offset", "ts", F.col("status").alias("reason"),
+                 "schema_id")
+         .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}"))
+        good = frames.where(F.col("topic").isin(wire.MOVIES_TOPIC, wire.RATINGS_TOPIC)
+                            & F.col("status").isin("ok", "tombstone"))
+        waiting = None
+        if batch_id > 0:
+            waiting = _read_if_exists(bs, f"{waiting_root}/batch={batch_id - 1}")
+        recs = wire.wire_records(good).drop("key_bytes")
+        arr, _ = runs.run_step(bs, recs, waiting, f"{waiting_root}/batch={batch_id}",
+                               carried_first=True)
+        rated = pairing.pairs(arr).where(F.col("pair_score") > pairing.THRESHOLD)
+        frame = avro.encode_record(out_id, out_spec, {"title": F.col("pair_title"),
+                                                      "rating": F.col("pair_score")})
+        (rated.select(F.encode(F.col("key"), "UTF-8").alias("key"), frame.alias("value"),
+                      "side", "partition", "offset", "ts", "headers")
+         .write.mode("overwrite").parquet(f"{folder}/sink/batch={batch_id}"))
+
+    _await(stream.writeStream.foreachBatch(per_batch)
+           .option("checkpointLocation", f"{folder}/checkpoint/query")
+           .trigger(availableNow=True).start())
+    return spark.read.parquet(f"{folder}/sink").drop("batch")
