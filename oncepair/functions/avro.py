@@ -146,6 +146,7 @@ DECODED_TYPE = T.StructType([
     T.StructField("rating", T.IntegerType()),
     T.StructField("movie_id", T.StringType()),
     T.StructField("score", T.IntegerType()),
+    T.StructField("other_fields", T.MapType(T.StringType(), T.StringType())),
 ])
 
 # Reader field names by writer field name.
@@ -154,9 +155,14 @@ READER_FIELDS = {"title": "title", "rating": "rating", "movieId": "movie_id", "s
 
 @F.pandas_udf(DECODED_TYPE)
 def decode_bodies(body: pd.Series, spec: pd.Series) -> pd.DataFrame:
-    """Decode framed bodies (header stripped) by their writer field specs."""
+    """Decode framed bodies (header stripped) by their writer field specs.
+
+    Reader fields come out typed; other writer fields (kept for re-encoding)
+    come out as text in ``other_fields``.
+    """
     parsed: dict[str, list[tuple[str, str, bool]]] = {}
-    cols: dict[str, list] = {"ok": [], "title": [], "rating": [], "movie_id": [], "score": []}
+    cols: dict[str, list] = {"ok": [], "title": [], "rating": [], "movie_id": [], "score": [],
+                             "other_fields": []}
     for b, s in zip(body, spec):
         rec = None
         if b is not None and s is not None:
@@ -169,12 +175,16 @@ def decode_bodies(body: pd.Series, spec: pd.Series) -> pd.DataFrame:
             cols[c].append(vals.get(c))
         for c in ("rating", "score"):
             cols[c].append(vals.get(c))
+        other = {k: None if v is None else str(v)
+                 for k, v in (rec or {}).items() if k not in READER_FIELDS}
+        cols["other_fields"].append(other or None)
     return pd.DataFrame({
         "ok": cols["ok"],
         "title": cols["title"],
         "rating": pd.array(cols["rating"], dtype="Int32"),
         "movie_id": cols["movie_id"],
         "score": pd.array(cols["score"], dtype="Int32"),
+        "other_fields": cols["other_fields"],
     })
 
 

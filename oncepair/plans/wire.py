@@ -59,6 +59,7 @@ def classify_frames(wire_log: DataFrame, registry: DataFrame, dedupe: bool = Tru
             .withColumn("rating", F.when(ok, F.col("_dec.rating")))
             .withColumn("movie_id", F.when(ok, F.col("_dec.movie_id")))
             .withColumn("score", F.when(ok, F.col("_dec.score")))
+            .withColumn("other_fields", F.when(ok, F.col("_dec.other_fields")))
             .drop("_problem", "_sid", "_spec", "_dec"))
 
 
@@ -132,6 +133,15 @@ def encode_records(movie_log: DataFrame, rating_log: DataFrame,
         framed(rating_log, RATINGS_TOPIC, rating_frame))
 
 
+def _with_other_fields(values: dict[str, Column], spec: str) -> dict[str, Column]:
+    """Add the target schema's other fields, by name, from the decoded extras."""
+    out = dict(values)
+    for name, kind, _ in avro.parse_spec(spec):
+        if name not in out:
+            out[name] = F.col("other_fields")[name].cast(kind)
+    return out
+
+
 def reencode_frames(wire_log: DataFrame, registry: DataFrame) -> DataFrame:
     """Frames rewritten under the latest version of their subject, values kept."""
     subjects = {MOVIES_TOPIC: subject(MOVIES_TOPIC, MOVIE_RECORD),
@@ -141,10 +151,10 @@ def reencode_frames(wire_log: DataFrame, registry: DataFrame) -> DataFrame:
     m_id, m_spec = latest[subjects[MOVIES_TOPIC]]
     r_id, r_spec = latest[subjects[RATINGS_TOPIC]]
     is_movie = F.col("topic") == MOVIES_TOPIC
-    m_frame = avro.encode_record(m_id, m_spec, {"title": F.col("title"),
-                                                "rating": F.col("rating")})
-    r_frame = avro.encode_record(r_id, r_spec, {"movieId": F.col("movie_id"),
-                                                "score": F.col("score")})
+    m_frame = avro.encode_record(m_id, m_spec, _with_other_fields(
+        {"title": F.col("title"), "rating": F.col("rating")}, m_spec))
+    r_frame = avro.encode_record(r_id, r_spec, _with_other_fields(
+        {"movieId": F.col("movie_id"), "score": F.col("score")}, r_spec))
     tomb = F.col("value").isNull()
     new_id = F.when(is_movie, F.lit(m_id)).otherwise(F.lit(r_id))
     return frames.select(
