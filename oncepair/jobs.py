@@ -15,6 +15,7 @@ from oncepair.operators import consume_once as co
 from oncepair.plans import log_quality, pairing, runs, wire
 from oncepair.sources import logs
 from oncepair.streaming import runs as streaming_runs
+from oncepair.streaming import topics
 
 
 def _logs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -35,6 +36,13 @@ def scan_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return logs.scan_ratings(logs.read_rating_log(spark, tables))
 
 
+def drop_null_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of both logs that the pairing consumes: keyed, one per position."""
+    recs = co.drop_null_keys(logs.log_records(*_logs(spark, tables)))
+    return logs.distinct_positions(recs, ["side", "partition", "offset"]).select(
+        "key", "side", "is_tombstone", "ts", "partition", "offset")
+
+
 # Pairing -----------------------------------------------------------------------
 
 def match_once(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,6 +57,11 @@ def match_on_rating(spark: SparkSession, tables: str) -> DataFrame:
     return pairing.match_on_rating(_arrivals(spark, tables))
 
 
+def merge_matches(spark: SparkSession, tables: str) -> DataFrame:
+    arr = _arrivals(spark, tables)
+    return pairing.merge_matches(pairing.match_on_movie(arr), pairing.match_on_rating(arr))
+
+
 def enrich_rating(spark: SparkSession, tables: str) -> DataFrame:
     return pairing.enrich_rating(_arrivals(spark, tables))
 
@@ -277,7 +290,15 @@ def stream_wire_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
         session.run_folder(spark, "stream_wire_rated_movies"))
 
 
+def topic_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """The broker job replayed from the landed copy of both topics."""
+    return topics.topic_rated_movies(
+        spark, logs.read_schema_registry(spark, tables),
+        session.run_folder(spark, "topic_rated_movies"),
+        landed_topics=logs.table_path(tables, "wire_log"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "annotations", "co", "session",
                             "log_quality", "pairing", "runs", "wire", "logs",
-                            "streaming_runs")]
+                            "streaming_runs", "topics")]

@@ -111,6 +111,15 @@ def _hot_key_chunks(keyed: DataFrame, first: Column, split_rows: int,
     return spark.createDataFrame(data, schema)
 
 
+def drop_null_keys(records: DataFrame) -> DataFrame:
+    """Records that can take part in pairing: keyless records never touch state.
+
+    An empty string is a key like any other. Applied before the key shuffle,
+    so Parquet scans get the ``IsNotNull(key)`` filter pushed down.
+    """
+    return records.where(F.col("key").isNotNull())
+
+
 def annotate_arrivals(records: DataFrame,
                       order_by: Sequence[str] = DEFAULT_ORDER,
                       carry: Sequence[str] = DEFAULT_CARRY,
@@ -135,7 +144,7 @@ def annotate_arrivals(records: DataFrame,
     order_by = list(order_by)
     carry = [c for c in carry if c not in ("side", "is_tombstone")]
     lagged = ["side", "is_tombstone", *carry]
-    keyed = records.where(F.col("key").isNotNull())
+    keyed = drop_null_keys(records)
 
     first = _order_value(keyed, order_by[0])
     hot = None

@@ -79,6 +79,17 @@ def match_on_rating(arr: DataFrame) -> DataFrame:
     return _match_completed_by(arr, logs.RIGHT)
 
 
+def merge_matches(on_movie: DataFrame, on_rating: DataFrame) -> DataFrame:
+    """Bag union of the pairs completed by movies and by ratings, duplicates kept.
+
+    The two inputs come from one shared state, so no pair is in both.
+    """
+    return (on_movie.withColumn("side", F.lit(logs.LEFT))
+            .unionByName(on_rating.withColumn("side", F.lit(logs.RIGHT)))
+            .select("key", "title", "score", "side", "partition", "offset", "ts",
+                    "partner_partition", "partner_offset"))
+
+
 def enrich_rating(arr: DataFrame) -> DataFrame:
     """Each matched movie with the score as its rating, and the rating it came with."""
     return pairs(arr).select(

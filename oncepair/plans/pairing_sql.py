@@ -100,6 +100,10 @@ SELECT key, pair_title AS title, pair_score AS score, side, "partition", "offset
 FROM pairs
 """
 
+DROP_NULL_KEYS_SQL = ARRIVALS_CTE + """
+SELECT key, side, is_tombstone, ts, "partition", "offset" FROM records WHERE key IS NOT NULL
+"""
+
 MATCH_ON_MOVIE_SQL = ARRIVALS_CTE + """
 SELECT key, pair_title AS title, pair_score AS score, "partition", "offset", ts,
        p_partition AS partner_partition, p_offset AS partner_offset

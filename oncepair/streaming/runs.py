@@ -249,19 +249,18 @@ def stream_decode_records(spark: SparkSession, wire_source: str, registry: DataF
     return spark.read.parquet(f"{folder}/decoded").drop("batch")
 
 
-def stream_wire_rated_movies(spark: SparkSession, wire_source: str, registry: DataFrame,
-                             folder: str, **source) -> DataFrame:
-    """Framed records in, framed rated movies out, bad frames to a side output.
+def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, folder: str,
+                 write_output: Callable[[DataFrame, int], None]) -> None:
+    """The byte-level flagship over a stream of framed records of both topics.
 
     Each micro-batch classifies its frames, writes the bad ones to the
-    quarantine, pairs the good ones after the waiting records of the batch
-    before, and writes the framed output, all under its batch id.
+    quarantine under its batch id, pairs the good ones after the waiting
+    records of the batch before, and hands the framed rated movies (key,
+    value, side, partition, offset, ts, headers) to ``write_output``.
     """
     out_id, out_spec = avro.latest_schemas(
         registry, [wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
     )[wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
-    stream = logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA,
-                              source.get("max_files_per_trigger"))
     waiting_root = f"{folder}/checkpoint/waiting"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -276,17 +275,31 @@ def stream_wire_rated_movies(spark: SparkSession, wire_source: str, registry: Da
         waiting = None
         if batch_id > 0:
             waiting = _read_if_exists(bs, f"{waiting_root}/batch={batch_id - 1}")
+            if waiting is None:
+                raise RuntimeError(f"waiting records of batch {batch_id - 1} are missing")
         recs = wire.wire_records(good).drop("key_bytes")
         arr, _ = runs.run_step(bs, recs, waiting, f"{waiting_root}/batch={batch_id}",
                                carried_first=True)
         rated = pairing.pairs(arr).where(F.col("pair_score") > pairing.THRESHOLD)
         frame = avro.encode_record(out_id, out_spec, {"title": F.col("pair_title"),
                                                       "rating": F.col("pair_score")})
-        (rated.select(F.encode(F.col("key"), "UTF-8").alias("key"), frame.alias("value"),
-                      "side", "partition", "offset", "ts", "headers")
-         .write.mode("overwrite").parquet(f"{folder}/sink/batch={batch_id}"))
+        write_output(rated.select(F.encode(F.col("key"), "UTF-8").alias("key"),
+                                  frame.alias("value"), "side", "partition", "offset", "ts",
+                                  "headers"), batch_id)
 
     _await(stream.writeStream.foreachBatch(per_batch)
            .option("checkpointLocation", f"{folder}/checkpoint/query")
            .trigger(availableNow=True).start())
+
+
+def stream_wire_rated_movies(spark: SparkSession, wire_source: str, registry: DataFrame,
+                             folder: str, **source) -> DataFrame:
+    """Framed records in, framed rated movies out, bad frames to a side output."""
+    stream = logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA,
+                              source.get("max_files_per_trigger"))
+
+    def write(out: DataFrame, batch_id: int) -> None:
+        out.write.mode("overwrite").parquet(f"{folder}/sink/batch={batch_id}")
+
+    wire_pairing(spark, stream, registry, folder, write)
     return spark.read.parquet(f"{folder}/sink").drop("batch")

@@ -20,7 +20,9 @@ TABLES = ["movie_log", "rating_log", "wire_log", "schema_registry"]
 CHECKS = {
     "scan_movies": (jobs.scan_movies, ps.SCAN_MOVIES_SQL),
     "scan_ratings": (jobs.scan_ratings, ps.SCAN_RATINGS_SQL),
+    "drop_null_keys": (jobs.drop_null_keys, ps.DROP_NULL_KEYS_SQL),
     "match_once": (jobs.match_once, ps.MATCH_ONCE_SQL),
+    "merge_matches": (jobs.merge_matches, ps.MATCH_ONCE_SQL),
     "match_on_movie": (jobs.match_on_movie, ps.MATCH_ON_MOVIE_SQL),
     "match_on_rating": (jobs.match_on_rating, ps.MATCH_ON_RATING_SQL),
     "enrich_rating": (jobs.enrich_rating, ps.ENRICH_RATING_SQL),

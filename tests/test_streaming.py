@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oncepair.plans import pairing, wire
 from oncepair.sources import logs
-from oncepair.streaming import runs
+from oncepair.streaming import runs, topics
 
 CUTS = [dt.datetime(2026, 2, d, tzinfo=dt.timezone.utc) for d in (8, 15, 22)]
 
@@ -94,3 +94,16 @@ def test_wire_streams_equal_batch(spark, sf0001, scratch):
     framed = runs.stream_wire_rated_movies(spark, src, reg, f"{scratch}/rated",
                                            max_files_per_trigger=1)
     assert rows(framed) == rows(wire.wire_rated_movies(wl, reg, on_bad_frame="quarantine"))
+
+
+def test_topic_replay_publishes_each_rated_movie_with_its_origin(spark, sf0001, scratch):
+    wl, reg = logs.read_wire_log(spark, sf0001), logs.read_schema_registry(spark, sf0001)
+    src = f"{scratch}/wire"
+    land_in_slices(wl, src)
+    published = topics.topic_rated_movies(spark, reg, f"{scratch}/topic", landed_topics=src)
+    batch = wire.wire_rated_movies(wl, reg, on_bad_frame="quarantine")
+    assert rows(published, ["key", "value"]) == rows(batch, ["key", "value"])
+    origins = [dict((h.key, bytes(h.value)) for h in r.headers)[topics.ORIGIN_HEADER]
+               for r in published.collect()]
+    assert len(set(origins)) == len(origins) == batch.count()
+    assert {r.topic for r in published.collect()} == {"rated_movies"}
