@@ -156,7 +156,8 @@ def annotate_arrivals(records: DataFrame,
         staged = (keyed.join(F.broadcast(hot), "key", "left")
                   .withColumn("_chunk", F.when(
                       F.col("_lo").isNull(), F.lit(0).cast("long"))
-                      .otherwise(1 + F.floor((first - F.col("_lo")) / F.col("_width")))
+                      .otherwise(F.coalesce(
+                          1 + F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(1)))
                       .cast("long"))
                   .drop("_lo", "_width"))
 

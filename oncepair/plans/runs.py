@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,13 +159,14 @@ def run_day(spark: SparkSession, records: DataFrame, day: dt.date, folder: str,
     return rated
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(conf).exists(p):
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there."""
+    try:
         return spark.read.parquet(path)
-    return None
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
 
 
 def daily_rated_movies(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame,
@@ -228,7 +230,7 @@ def sink_rated_movies(spark: SparkSession, movie_log: DataFrame, rating_log: Dat
 def idempotent_append(spark: SparkSession, rows: DataFrame, table: str,
                       key: list[str]) -> None:
     """Append rows whose ``key`` is not yet in ``table``."""
-    existing = _read_if_exists(spark, table)
+    existing = read_if_exists(spark, table)
     new = rows if existing is None else (
         rows.join(existing.select(*key), key, "left_anti").select(*rows.columns))
     new.write.mode("append").parquet(table)

@@ -7,6 +7,7 @@ long-running deployment (swap the trigger) and a bounded replay.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,23 +50,13 @@ def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
         logs.read_stream(spark, rating_source, logs.RATING_LOG_SCHEMA, max_files_per_trigger))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.read.parquet(path)
-    return None
-
-
 def _latest_batch(spark: SparkSession, root: str) -> int | None:
-    """The highest ``batch=N`` folder under ``root`` (one listing of batch folders)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    """The highest ``batch=N`` folder under ``root``, from the table's file list."""
+    table = runs.read_if_exists(spark, root)
+    if table is None:
         return None
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-           if st.getPath().getName().startswith("batch=")]
+    ids = [int(m.group(1)) for f in table.inputFiles()
+           if (m := re.search(r"/batch=(\d+)/", f))]
     return max(ids) if ids else None
 
 
@@ -92,7 +83,7 @@ def micro_batch_pairing(stream: DataFrame, folder: str,
         spark = batch.sparkSession
         waiting = None
         if batch_id > 0:
-            waiting = _read_if_exists(spark, f"{waiting_root}/batch={batch_id - 1}")
+            waiting = runs.read_if_exists(spark, f"{waiting_root}/batch={batch_id - 1}")
             if waiting is None:
                 raise RuntimeError(f"waiting records of batch {batch_id - 1} are missing")
         arr, _ = runs.run_step(spark, batch, waiting, f"{waiting_root}/batch={batch_id}",
@@ -274,7 +265,7 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
                             & F.col("status").isin("ok", "tombstone"))
         waiting = None
         if batch_id > 0:
-            waiting = _read_if_exists(bs, f"{waiting_root}/batch={batch_id - 1}")
+            waiting = runs.read_if_exists(bs, f"{waiting_root}/batch={batch_id - 1}")
             if waiting is None:
                 raise RuntimeError(f"waiting records of batch {batch_id - 1} are missing")
         recs = wire.wire_records(good).drop("key_bytes")
