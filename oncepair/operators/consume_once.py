@@ -23,9 +23,9 @@ shuffle on the key, one sort, no Python.
 Hot keys
 --------
 A single key is processed in key order, so a key holding a large share of the
-rows would become one long task. Keys with more than ``split_rows`` records are
-cut into contiguous chunks of their first order column and each chunk is a
-window partition of its own. Row numbers and the running maximum are prefix
+rows would become one long task. Keys with more than ``split_rows`` records
+(found on a sample) are cut into contiguous chunks of their first order
+column, and each chunk is a window partition of its own. Row numbers and the running maximum are prefix
 sums and prefix maxima, so each chunk is stitched to the ones before it by a
 small per-chunk carry table (count, last record, last non-flip position). The
 table has one row per hot chunk, its size is bounded before it is broadcast,
@@ -78,17 +78,29 @@ def _order_value(df: DataFrame, name: str) -> Column | None:
     return None
 
 
+# Sampled rows expected from a key holding exactly ``split_rows`` records.
+SAMPLE_PER_SPLIT = 256
+
+
 def _hot_key_chunks(keyed: DataFrame, first: Column, split_rows: int,
                     max_hot_keys: int, max_chunks: int) -> DataFrame | None:
-    """Per hot key: its first-order-column range and chunk count, or None.
-
-    Brings at most ``max_hot_keys`` rows to the driver; the threshold is raised
-    until the hot keys fit, so the table is bounded whatever the data.
+    """Per hot key: its first-order-column range and chunk width, or None.
+
+    Hot keys are found on a Bernoulli sample sized so that a key at the split
+    threshold shows about ``SAMPLE_PER_SPLIT`` sampled rows; the sample is
+    aggregated map-side, so only sampled keys are shuffled. Finding the
+    hot keys only balances the work: any chunking that rises with the first
+    order column gives the exact result, so a missed or extra key changes
+    task sizes, never rows. At most ``max_hot_keys`` rows reach the driver;
+    the threshold is raised until the hot keys fit.
     """
-    stats = (keyed.groupBy("key")
+    fraction = min(1.0, SAMPLE_PER_SPLIT / split_rows)
+    sample = keyed.sample(fraction=fraction, seed=17) if fraction < 1.0 else keyed
+    stats = (sample.groupBy("key")
              .agg(F.count(F.lit(1)).alias("_n"),
                   F.min(first).alias("_lo"), F.max(first).alias("_hi")))
-    threshold = split_rows
+    # Keys near the threshold are kept too, as sampling varies.
+    threshold = split_rows * fraction * (0.75 if fraction < 1.0 else 1.0)
     while True:
         rows = stats.where(F.col("_n") > threshold).limit(max_hot_keys + 1).collect()
         if len(rows) <= max_hot_keys:
@@ -96,18 +108,19 @@ def _hot_key_chunks(keyed: DataFrame, first: Column, split_rows: int,
         threshold *= 4
     if not rows:
         return None
-    total = sum(r["_n"] for r in rows)
-    chunk_rows = max(threshold, math.ceil(total / max_chunks))
+    estimated = {r["key"]: r["_n"] / fraction for r in rows}
+    chunk_rows = max(split_rows, math.ceil(sum(estimated.values()) / max_chunks))
     spark = keyed.sparkSession
     schema = T.StructType([
         T.StructField("key", T.StringType()),
         T.StructField("_lo", T.LongType()),
         T.StructField("_width", T.DoubleType()),
+        T.StructField("_k", T.LongType()),
     ])
     data = []
     for r in rows:
-        k = max(1, math.ceil(r["_n"] / chunk_rows))
-        data.append((r["key"], r["_lo"], (r["_hi"] - r["_lo"] + 1) / k))
+        k = max(1, math.ceil(estimated[r["key"]] / chunk_rows))
+        data.append((r["key"], r["_lo"], (r["_hi"] - r["_lo"] + 1) / k, k))
     return spark.createDataFrame(data, schema)
 
 
@@ -156,10 +169,10 @@ def annotate_arrivals(records: DataFrame,
         staged = (keyed.join(F.broadcast(hot), "key", "left")
                   .withColumn("_chunk", F.when(
                       F.col("_lo").isNull(), F.lit(0).cast("long"))
-                      .otherwise(F.coalesce(
-                          1 + F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(1)))
+                      .otherwise(1 + F.least(F.col("_k") - 1, F.greatest(F.lit(0), F.coalesce(
+                          F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(0)))))
                       .cast("long"))
-                  .drop("_lo", "_width"))
+                  .drop("_lo", "_width", "_k"))
 
     wc = Window.partitionBy("key", "_chunk").orderBy(*order_by)
     if dedupe_positions:

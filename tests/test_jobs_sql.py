@@ -116,3 +116,15 @@ def test_job_equals_reference_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(DAILY))
 def test_daily_runs_equal_reference_sql(spark, sf0001, name):
     assert_same(spark, sf0001, *DAILY[name])
+
+
+@pytest.mark.parametrize("split_rows", [300, 40])
+def test_split_hot_keys_equal_reference_sql(spark, sf001, split_rows):
+    # Small thresholds make many keys hot: sampled detection at 300, exact at 40.
+    from oncepair.plans import pairing
+    from oncepair.sources import logs
+
+    def run(spark, folder):
+        ml, rl = logs.read_movie_log(spark, folder), logs.read_rating_log(spark, folder)
+        return pairing.match_once(pairing.arrivals(ml, rl, split_rows=split_rows))
+    assert_same(spark, sf001, run, ps.MATCH_ONCE_SQL)
