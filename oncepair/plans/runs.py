@@ -25,6 +25,9 @@ from oncepair.sources import logs
 
 RECORD_COLUMNS = ["key", "side", "is_tombstone", "title", "rating", "movie_id", "score",
                   "ts", "partition", "offset", "headers"]
+RECORD_SCHEMA = ("key string, side string, is_tombstone boolean, title string, rating int, "
+                 "movie_id string, score int, ts timestamp, partition int, offset bigint, "
+                 "headers array<struct<key:string,value:binary>>")
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str,
@@ -55,16 +58,18 @@ def _ts_between(lo: dt.datetime | None, hi: dt.datetime | None) -> F.Column:
 
 
 def run_step(spark: SparkSession, records: DataFrame, waiting: DataFrame | None,
-             waiting_path: str, carried_first: bool = False,
+             step_path: str, carried_first: bool = False,
              **engine) -> tuple[DataFrame, DataFrame]:
     """Pair one step's records after the waiting records of the step before.
 
-    Returns the step's arrivals (saved waiting records excluded) and the
-    waiting records it leaves, already written to ``waiting_path``. With
-    ``carried_first``, the saved waiting records precede the step's records
-    whatever their timestamps (arrival order between steps, as in a stream);
-    otherwise all are ordered by timestamp, which is the same when steps are
-    cut by time.
+    The step runs the engine once and writes one table at ``step_path``,
+    partitioned by ``kind``: ``event`` rows are the step's paired and
+    conflicting arrivals (with every arrival column), ``waiting`` rows the
+    records it leaves waiting. Returns both, read back from that table; the
+    next step starts from ``waiting_of(step_path)``. With ``carried_first``,
+    the saved waiting records precede the step's records whatever their
+    timestamps (arrival order between steps, as in a stream); otherwise all
+    are ordered by timestamp, which is the same when steps are cut by time.
     """
     step = records.select(*RECORD_COLUMNS).withColumn("from_waiting", F.lit(False))
     if waiting is not None:
@@ -80,12 +85,25 @@ def run_step(spark: SparkSession, records: DataFrame, waiting: DataFrame | None,
             F.col("from_waiting"), F.lit(start)).otherwise(F.unix_micros("ts")))
         engine = {"order_by": ["arrival_key", "side", "offset", "partition"], **engine}
     arr = co.annotate_arrivals(step, **engine)
-    left = write_table(spark, co.pending_of(arr).select(*RECORD_COLUMNS), waiting_path,
-                       mode="overwrite")
-    arr = arr.where(~F.col("from_waiting")).drop("from_waiting")
+    waits = F.col("is_last") & F.col("outcome").isin(co.STORED, co.REPLACED)
+    kept = (arr.where(waits | F.col("outcome").isin(co.PAIRED, co.CONFLICT))
+            .withColumn("kind", F.when(waits, F.lit("waiting")).otherwise(F.lit("event"))))
+    kept.write.mode("overwrite").partitionBy("kind").parquet(step_path)
+    events = read_if_exists(spark, f"{step_path}/kind=event")
+    if events is None:
+        events = arr.limit(0)
+    events = events.where(~F.col("from_waiting")).drop("from_waiting")
     if carried_first:
-        arr = arr.drop("arrival_key")
-    return arr, left
+        events = events.drop("arrival_key")
+    return events, waiting_of(spark, step_path)
+
+
+def waiting_of(spark: SparkSession, step_path: str) -> DataFrame:
+    """The records a step left waiting (empty if none)."""
+    left = read_if_exists(spark, f"{step_path}/kind=waiting")
+    if left is None:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return left.select(*RECORD_COLUMNS)
 
 
 def sliced_runs(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame,
@@ -102,7 +120,7 @@ def sliced_runs(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame
     for i in range(len(bounds) - 1):
         run = i + 1
         part = records.where(_ts_between(bounds[i], bounds[i + 1]))
-        arr, waiting = run_step(spark, part, waiting, f"{folder}/waiting/run={run}", **engine)
+        arr, waiting = run_step(spark, part, waiting, f"{folder}/steps/run={run}", **engine)
         output(arr).write.mode("overwrite").parquet(f"{folder}/output/run={run}")
     return spark.read.parquet(f"{folder}/output")
 
@@ -151,9 +169,9 @@ def run_day(spark: SparkSession, records: DataFrame, day: dt.date, folder: str,
     lo, hi = _day_bounds(day)
     waiting = None
     if previous_day is not None:
-        waiting = spark.read.parquet(f"{folder}/waiting/day={previous_day.isoformat()}")
+        waiting = waiting_of(spark, f"{folder}/steps/day={previous_day.isoformat()}")
     arr, _ = run_step(spark, records.where(_ts_between(lo, hi)), waiting,
-                      f"{folder}/waiting/day={day.isoformat()}", **engine)
+                      f"{folder}/steps/day={day.isoformat()}", **engine)
     rated = pairing.rated_movies(arr, on_conflict="discard")
     rated.write.mode("overwrite").parquet(f"{folder}/output/run_date={day.isoformat()}")
     return rated
@@ -199,7 +217,7 @@ def upsert_pending_store(spark: SparkSession, movie_log: DataFrame, rating_log:
         touched = todays.select("key").distinct()
         carried = None if store is None else store.join(touched, "key", "left_semi")
         arr, waiters = run_step(spark, todays, carried,
-                                f"{folder}/changes/day={day.isoformat()}", **engine)
+                                f"{folder}/steps/day={day.isoformat()}", **engine)
         kept = (None if store is None
                 else store.join(touched, "key", "left_anti").select(*RECORD_COLUMNS))
         merged = waiters if kept is None else kept.unionByName(waiters)

@@ -60,6 +60,15 @@ def _latest_batch(spark: SparkSession, root: str) -> int | None:
     return max(ids) if ids else None
 
 
+def _previous_waiting(spark: SparkSession, steps: str, batch_id: int) -> DataFrame | None:
+    """The waiting records that batch ``batch_id - 1`` left; None before the first batch."""
+    if batch_id == 0:
+        return None
+    if runs.read_if_exists(spark, f"{steps}/batch={batch_id - 1}") is None:
+        raise RuntimeError(f"the step table of batch {batch_id - 1} is missing")
+    return runs.waiting_of(spark, f"{steps}/batch={batch_id - 1}")
+
+
 def _await(q) -> None:
     q.awaitTermination()
     if q.exception():
@@ -77,16 +86,12 @@ def micro_batch_pairing(stream: DataFrame, folder: str,
     own outputs: the sink content is exactly-once. ``on_batch`` receives the
     batch's arrivals and its id and writes whatever the job emits.
     """
-    waiting_root = f"{folder}/checkpoint/waiting"
+    steps = f"{folder}/checkpoint/steps"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        waiting = None
-        if batch_id > 0:
-            waiting = runs.read_if_exists(spark, f"{waiting_root}/batch={batch_id - 1}")
-            if waiting is None:
-                raise RuntimeError(f"waiting records of batch {batch_id - 1} are missing")
-        arr, _ = runs.run_step(spark, batch, waiting, f"{waiting_root}/batch={batch_id}",
+        waiting = _previous_waiting(spark, steps, batch_id)
+        arr, _ = runs.run_step(spark, batch, waiting, f"{steps}/batch={batch_id}",
                                carried_first=True, **engine)
         on_batch(arr, batch_id)
 
@@ -150,19 +155,11 @@ def stream_pending_records(spark: SparkSession, movie_source: str, rating_source
 
 def read_waiting(spark: SparkSession, folder: str) -> DataFrame:
     """The waiting records after the last committed micro-batch."""
-    root = f"{folder}/checkpoint/waiting"
-    last = _latest_batch(spark, root)
+    steps = f"{folder}/checkpoint/steps"
+    last = _latest_batch(spark, steps)
     if last is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in WAITING_COLUMNS))
-    return spark.read.parquet(f"{root}/batch={last}")
-
-
-WAITING_COLUMNS = [("key", "string"), ("side", "string"), ("is_tombstone", "boolean"),
-                   ("title", "string"), ("rating", "int"), ("movie_id", "string"),
-                   ("score", "int"), ("ts", "timestamp"), ("partition", "int"),
-                   ("offset", "bigint"),
-                   ("headers", "array<struct<key:string,value:binary>>")]
+        return spark.createDataFrame([], runs.RECORD_SCHEMA)
+    return runs.waiting_of(spark, f"{steps}/batch={last}")
 
 
 def daily_counts(events: DataFrame, threshold: int = 50) -> DataFrame:
@@ -252,7 +249,7 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
     out_id, out_spec = avro.latest_schemas(
         registry, [wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
     )[wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
-    waiting_root = f"{folder}/checkpoint/waiting"
+    steps = f"{folder}/checkpoint/steps"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
@@ -263,13 +260,9 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
          .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}"))
         good = frames.where(F.col("topic").isin(wire.MOVIES_TOPIC, wire.RATINGS_TOPIC)
                             & F.col("status").isin("ok", "tombstone"))
-        waiting = None
-        if batch_id > 0:
-            waiting = runs.read_if_exists(bs, f"{waiting_root}/batch={batch_id - 1}")
-            if waiting is None:
-                raise RuntimeError(f"waiting records of batch {batch_id - 1} are missing")
+        waiting = _previous_waiting(bs, steps, batch_id)
         recs = wire.wire_records(good).drop("key_bytes")
-        arr, _ = runs.run_step(bs, recs, waiting, f"{waiting_root}/batch={batch_id}",
+        arr, _ = runs.run_step(bs, recs, waiting, f"{steps}/batch={batch_id}",
                                carried_first=True)
         rated = pairing.pairs(arr).where(F.col("pair_score") > pairing.THRESHOLD)
         frame = avro.encode_record(out_id, out_spec, {"title": F.col("pair_title"),
