@@ -26,9 +26,22 @@ def subject(topic: str, record: str) -> str:
     return f"{topic}-{record}"
 
 
+# Most registered schemas broadcast to every task; beyond this the join shuffles.
+MAX_BROADCAST_SCHEMAS = 100_000
+
+
 def _registry_specs(registry: DataFrame) -> DataFrame:
-    return registry.select(F.col("schema_id").alias("_sid"),
-                           avro.field_spec(F.col("schema_json")).alias("_spec"))
+    """Schema id and field spec per registered schema, broadcast when provably small.
+
+    The registry holds schemas, not data, so it is tiny; its size is still
+    checked (at most ``MAX_BROADCAST_SCHEMAS`` + 1 rows are counted) before
+    it is broadcast.
+    """
+    specs = registry.select(F.col("schema_id").alias("_sid"),
+                            avro.field_spec(F.col("schema_json")).alias("_spec"))
+    if registry.limit(MAX_BROADCAST_SCHEMAS + 1).count() <= MAX_BROADCAST_SCHEMAS:
+        return F.broadcast(specs)
+    return specs
 
 
 def classify_frames(wire_log: DataFrame, registry: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -43,11 +56,13 @@ def classify_frames(wire_log: DataFrame, registry: DataFrame, dedupe: bool = Tru
         recs = logs.distinct_positions(wire_log, ["topic", "partition", "offset"])
     recs = (recs.withColumn("schema_id", avro.frame_schema_id(F.col("value")))
             .withColumn("_problem", avro.header_problem(F.col("value"))))
-    recs = recs.join(F.broadcast(_registry_specs(registry)),
-                     F.col("schema_id") == F.col("_sid"), "left")
+    recs = recs.join(_registry_specs(registry), F.col("schema_id") == F.col("_sid"), "left")
     body = F.when(F.col("_problem").isNull() & F.col("_spec").isNotNull(),
                   F.expr(f"substring(value, {avro.HEADER_BYTES + 1})"))
-    recs = recs.withColumn("_dec", avro.decode_bodies(body, F.col("_spec")))
+    # Marked non-deterministic so that filters on the status are not pushed
+    # below it, which would run the decoder once per filter and projection.
+    recs = recs.withColumn("_dec", avro.decode_bodies.asNondeterministic()(
+        body, F.col("_spec")))
     status = (F.when(F.col("value").isNull(), F.lit("tombstone"))
               .when(F.col("_problem").isNotNull(), F.col("_problem"))
               .when(F.col("_spec").isNull(), F.lit(avro.UNKNOWN_SCHEMA))
@@ -180,9 +195,11 @@ def wire_rated_movies(wire_log: DataFrame, registry: DataFrame,
                       **engine) -> DataFrame:
     """The flagship job from framed records to framed rated movies."""
     out_schema = avro.latest_schemas(registry, [subject(OUTPUT_TOPIC, MOVIE_RECORD)])
-    frames = _good(classify_frames(wire_log, registry).where(
+    # Copies of a frame share key and timestamp, so the engine drops them in its
+    # own key shuffle; no separate de-duplication shuffle is needed.
+    frames = _good(classify_frames(wire_log, registry, dedupe=False).where(
         F.col("topic").isin(MOVIES_TOPIC, RATINGS_TOPIC)), on_bad_frame)
-    arr = co.annotate_arrivals(wire_records(frames), dedupe_positions=None, **engine)
+    arr = co.annotate_arrivals(wire_records(frames), **engine)
     rated = pairing.pairs(arr).where(F.col("pair_score") > threshold)
     frame = _encode({"title": F.col("pair_title"), "rating": F.col("pair_score")},
                     out_schema[subject(OUTPUT_TOPIC, MOVIE_RECORD)])
