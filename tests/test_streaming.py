@@ -107,3 +107,19 @@ def test_topic_replay_publishes_each_rated_movie_with_its_origin(spark, sf0001,
                for r in published.collect()]
     assert len(set(origins)) == len(origins) == batch.count()
     assert {r.topic for r in published.collect()} == {"rated_movies"}
+
+
+@pytest.mark.parametrize("engine", ["micro_batch", "state_store"])
+def test_edge_cases_stream_as_in_batch(spark, scratch, engine):
+    from conftest import build_logs
+    from test_engine import EDGE_CASES
+    cases = {name: arr for name, (arr, _, _) in EDGE_CASES.items()}
+    ml, rl = build_logs(spark, cases)
+    # Each arrival index lands in its own file, so every micro-batch advances
+    # every key by one record.
+    for n in range(1, 6):
+        ml.where(F.col("offset") == n).write.mode("append").parquet(f"{scratch}/m")
+        rl.where(F.col("offset") == n).write.mode("append").parquet(f"{scratch}/r")
+    got = runs.stream_match_once(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
+                                 engine=engine, max_files_per_trigger=1)
+    assert rows(got) == rows(pairing.match_once(pairing.arrivals(ml, rl)))
