@@ -120,8 +120,8 @@ def rated_movies(arr: DataFrame, threshold: int = THRESHOLD,
 
     The rating is the matched score; timestamp, position and headers are the
     completing record's. The threshold applies after pairing, as a low score
-    still uses up both records. With ``on_conflict='error'`` the run fails at
-    the first tombstone conflict, as the source system does.
+    still uses up both records. With ``on_conflict='error'`` (the default,
+    strict setting) the run fails at the first tombstone conflict.
     """
     return (pairs(arr, on_conflict)
             .where(F.col("pair_score") > threshold)

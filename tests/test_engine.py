@@ -73,7 +73,7 @@ def test_edge_cases(spark, split_rows):
         assert left.get(name) == waits, name
 
 
-def test_reference_scenario(spark):
+def test_three_movies_then_their_ratings(spark):
     # Three unrated movies, then their ratings: only scores above 50 come out.
     cases = {"A-ClassMovie": ["M:Best Movie Ever Made", "R:100"],
              "B-ClassMovie": ["M:Your Average Action Movie", "R:65"],
