@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAGIC = 0
+# A frame header: the zero magic byte and a 4-byte schema id.
 HEADER_BYTES = 5
 
 # Bad-frame reasons, in the order they are checked.

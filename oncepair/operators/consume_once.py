@@ -62,10 +62,6 @@ DEFAULT_MAX_HOT_KEYS = 20_000
 DEFAULT_MAX_CHUNKS = 50_000
 
 
-class TombstoneConflict(RuntimeError):
-    """A tombstone met a waiting record of the other side."""
-
-
 def _order_value(df: DataFrame, name: str) -> Column | None:
     """A long that rises with the first order column, or None if unsupported."""
     dtype = df.schema[name].dataType

@@ -130,15 +130,22 @@ def stream_match_once(spark: SparkSession, movie_source: str, rating_source: str
 
 
 def stream_rated_movies(spark: SparkSession, movie_source: str, rating_source: str,
-                        folder: str, engine: str = "micro_batch", **source) -> DataFrame:
-    """The flagship job as a stream: rated movies appended as pairs complete."""
+                        folder: str, engine: str = "micro_batch",
+                        on_conflict: str = "discard", **source) -> DataFrame:
+    """The flagship job as a stream: rated movies appended as pairs complete.
+
+    With ``on_conflict='error'`` (micro-batch engine) a micro-batch holding a
+    tombstone conflict fails, which stops the query before that batch commits.
+    """
     stream = log_stream(spark, movie_source, rating_source, **source)
     if engine == "state_store":
+        if on_conflict != "discard":
+            raise ValueError("the state_store engine discards conflicts")
         events = ps.pairing_events(stream)
         ps.run_to_sink(ps.rated_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
         return ps.read_sink(spark, f"{folder}/sink", RATED_SCHEMA)
     micro_batch_pairing(stream, folder, _sink_writer(
-        f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict="discard")))
+        f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict=on_conflict)))
     return _read_batches(spark, f"{folder}/sink", RATED_SCHEMA)
 
 

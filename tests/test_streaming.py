@@ -123,3 +123,13 @@ def test_edge_cases_stream_as_in_batch(spark, scratch, engine):
     got = runs.stream_match_once(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
                                  engine=engine, max_files_per_trigger=1)
     assert rows(got) == rows(pairing.match_once(pairing.arrivals(ml, rl)))
+
+
+def test_strict_stream_stops_at_a_conflict(spark, scratch):
+    from conftest import build_logs
+    ml, rl = build_logs(spark, {"ok": ["M:a", "R:80"], "clash": ["R:80", "M:-"]})
+    ml.write.parquet(f"{scratch}/m")
+    rl.write.parquet(f"{scratch}/r")
+    with pytest.raises(Exception, match="tombstone conflict"):
+        runs.stream_rated_movies(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
+                                 on_conflict="error")
