@@ -98,7 +98,8 @@ def _hot_key_chunks(keyed: DataFrame, first: Column, split_rows: int,
     # Keys near the threshold are kept too, as sampling varies.
     threshold = split_rows * fraction * (0.75 if fraction < 1.0 else 1.0)
     while True:
-        rows = stats.where(F.col("_n") > threshold).limit(max_hot_keys + 1).collect()
+        rows = (stats.where(F.col("_n") > threshold)
+                .orderBy(F.col("_n").desc(), "key").limit(max_hot_keys + 1).collect())
         if len(rows) <= max_hot_keys:
             break
         threshold *= 4
