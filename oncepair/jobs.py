@@ -139,6 +139,11 @@ def record_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return pairing.record_outcomes(pairing.arrivals(ml, rl), ml, rl)
 
 
+def outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
+    ml, rl = _logs(spark, tables)
+    return pairing.outcome_counts(pairing.record_outcomes(pairing.arrivals(ml, rl), ml, rl))
+
+
 # Monitoring ------------------------------------------------------------------------
 
 def match_latency(spark: SparkSession, tables: str) -> DataFrame:

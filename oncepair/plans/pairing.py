@@ -195,6 +195,17 @@ def record_outcomes(arr: DataFrame, movie_log: DataFrame, rating_log: DataFrame)
     return arr.select(*cols, "outcome").unionByName(keyless)
 
 
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Records per side, UTC day and arrival outcome, keyless records included.
+
+    A monitoring view of the pairing: a rise in conflicts, withdrawals or
+    replaced waiters shows up on the day it happens. One aggregation,
+    combined map-side.
+    """
+    return (outcomes.groupBy("side", logs.utc_day("ts").alias("day"), "outcome")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def _total_order() -> list[Column]:
     return [F.col("ts"), F.col("side"), F.col("partition"), F.col("offset")]
 

@@ -204,6 +204,16 @@ UNION ALL
 SELECT side, "partition", "offset", key, ts, 'no_key' FROM records WHERE key IS NULL
 """
 
+OUTCOME_COUNTS_SQL = ARRIVALS_CTE + """,
+outcomes AS (
+    SELECT side, ts, outcome FROM arrivals
+    UNION ALL
+    SELECT side, ts, 'no_key' FROM records WHERE key IS NULL
+)
+SELECT side, CAST(timezone('UTC', ts) AS DATE) AS day, outcome, count(*) AS records
+FROM outcomes GROUP BY ALL
+"""
+
 MATCH_LATENCY_SQL = ARRIVALS_CTE + """
 SELECT side, "partition", "offset", key,
        CAST((epoch_us(ts) - epoch_us(p_ts)) // 1000 AS BIGINT) AS waited_ms

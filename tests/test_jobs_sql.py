@@ -41,6 +41,7 @@ CHECKS = {
     "retract_tombstones": (jobs.retract_tombstones, ps.RETRACT_TOMBSTONES_SQL),
     "tombstone_conflicts": (jobs.tombstone_conflicts, ps.TOMBSTONE_CONFLICTS_SQL),
     "record_outcomes": (jobs.record_outcomes, ps.RECORD_OUTCOMES_SQL),
+    "outcome_counts": (jobs.outcome_counts, ps.OUTCOME_COUNTS_SQL),
     "match_latency": (jobs.match_latency, ps.MATCH_LATENCY_SQL),
     "daily_match_stats": (jobs.daily_match_stats, ps.DAILY_MATCH_STATS_SQL),
     "key_match_counts": (jobs.key_match_counts, ps.KEY_MATCH_COUNTS_SQL),

@@ -59,8 +59,10 @@ def _java_decode(spark, schema_json: str, body: bytes):
     return out
 
 
-def test_decoding_matches_the_avro_library(spark, sf0001):
-    wl, reg = logs.read_wire_log(spark, sf0001), logs.read_schema_registry(spark, sf0001)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decoding_matches_the_avro_library(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    wl, reg = logs.read_wire_log(spark, base), logs.read_schema_registry(spark, base)
     schemas = {r.schema_id: r.schema_json for r in reg.collect()}
     rows = wire.classify_frames(wl, reg).select(
         "value", "schema_id", "status", "title", "rating", "movie_id", "score").collect()
