@@ -74,7 +74,8 @@ def test_edge_cases(spark, split_rows):
 
 
 def test_three_movies_then_their_ratings(spark):
-    # Three unrated movies, then their ratings: only scores above 50 come out.
+    # Three unrated movies (made-up titles), then their ratings: only scores
+    # above 50 come out.
     cases = {"A-ClassMovie": ["M:Best Movie Ever Made", "R:100"],
              "B-ClassMovie": ["M:Your Average Action Movie", "R:65"],
              "Z-ClassMovie": ["M:Complete Trash", "R:12"]}
