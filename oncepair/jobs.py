@@ -9,6 +9,7 @@ streaming checkpoints) do so under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oncepair import session
 from oncepair.operators import consume_once as co
@@ -144,6 +145,14 @@ def pending_backlog_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return pairing.pending_backlog_by_day(_arrivals(spark, tables))
 
 
+def pending_age_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Waiting records per side and age bucket at the logs' latest timestamp."""
+    ml, rl = _logs(spark, tables)
+    latest = (ml.select("ts").unionByName(rl.select("ts"))
+              .agg(F.max(F.unix_micros("ts"))).first()[0])
+    return pairing.pending_age_histogram(pairing.arrivals(ml, rl), latest)
+
+
 def retract_tombstones(spark: SparkSession, tables: str) -> DataFrame:
     """What each keyed tombstone did: withdrew, nothing or conflict."""
     return pairing.retract_tombstones(_arrivals(spark, tables))
@@ -356,5 +365,5 @@ def topic_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "annotations", "co", "session",
-                            "log_quality", "pairing", "runs", "wire", "logs",
+                            "log_quality", "pairing", "runs", "wire", "logs", "F",
                             "streaming_runs", "topics")]

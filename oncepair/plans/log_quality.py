@@ -57,6 +57,7 @@ def hot_keys(movie_log: DataFrame, rating_log: DataFrame, n: int = 10) -> DataFr
     tops = None
     for side in (logs.LEFT, logs.RIGHT):
         top = counts.where(F.col("side") == side).orderBy(*order).limit(n)
+        # The ranking window sees only the ``n`` rows the top-k left.
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
         tops = ranked if tops is None else tops.unionByName(ranked)
     return (tops.join(F.broadcast(totals), "side")

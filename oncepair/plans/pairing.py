@@ -213,6 +213,7 @@ def _total_order() -> list[Column]:
 def oldest_pending(arr: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` waiting records that have waited longest, ranked."""
     top = pending_records(arr).orderBy(*_total_order()).limit(n)
+    # The ranking window sees only the ``n`` rows the top-k left.
     return top.select(
         F.row_number().over(Window.orderBy(*_total_order())).cast("int").alias("rank"),
         "key", "side", "ts", "partition", "offset")
@@ -225,6 +226,25 @@ def pending_backlog_by_day(arr: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("waiting")))
 
 
+AGE_BUCKETS = (("under_1h", 3_600), ("1h_to_1d", 86_400), ("1d_to_7d", 7 * 86_400),
+               ("7d_or_more", None))
+
+
+def pending_age_histogram(arr: DataFrame, as_of_us: int) -> DataFrame:
+    """Waiting records per side and age bucket at ``as_of_us`` (epoch microseconds,
+    the logs' latest ts).
+
+    Shows how long the state has been holding records: a growing tail of old
+    waiters means keys whose partner never comes.
+    """
+    age = (F.lit(as_of_us) - F.unix_micros("ts")) / 1_000_000
+    bucket = F.when(F.lit(False), F.lit(None))
+    for name, limit in AGE_BUCKETS:
+        bucket = bucket.when(age < limit, F.lit(name)) if limit else bucket.otherwise(F.lit(name))
+    return (pending_records(arr).groupBy("side", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("waiting"), F.min("ts").alias("oldest_ts")))
+
+
 def current_rated_movies(rated: DataFrame) -> DataFrame:
     """Per key, the latest rated movie emitted, and how many were emitted.
 
@@ -284,5 +304,6 @@ def top_rated_keys(rated: DataFrame, n: int = 20) -> DataFrame:
     order = [F.col("rated").desc(), F.col("key").asc()]
     top = (rated.groupBy("key").agg(F.count(F.lit(1)).alias("rated"))
            .orderBy(*order).limit(n))
+    # The ranking window sees only the ``n`` rows the top-k left.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "key", "rated")

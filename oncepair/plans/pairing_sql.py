@@ -188,6 +188,19 @@ SELECT side, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS waiting
 FROM pending GROUP BY ALL
 """
 
+PENDING_AGE_HISTOGRAM_SQL = ARRIVALS_CTE + """,
+latest AS (SELECT max(ts) AS as_of FROM records),
+aged AS (
+    SELECT side, ts, epoch(as_of) - epoch(ts) AS age
+    FROM pending, latest
+)
+SELECT side,
+       CASE WHEN age < 3600 THEN 'under_1h' WHEN age < 86400 THEN '1h_to_1d'
+            WHEN age < 604800 THEN '1d_to_7d' ELSE '7d_or_more' END AS bucket,
+       count(*) AS waiting, min(ts) AS oldest_ts
+FROM aged GROUP BY ALL
+"""
+
 RETRACT_TOMBSTONES_SQL = ARRIVALS_CTE + """
 SELECT side, "partition", "offset", key, ts, outcome FROM arrivals WHERE is_tombstone
 """

@@ -38,6 +38,7 @@ CHECKS = {
     "pending_ratings": (jobs.pending_ratings, ps.PENDING_RATINGS_SQL),
     "oldest_pending": (jobs.oldest_pending, ps.OLDEST_PENDING_SQL),
     "pending_backlog_by_day": (jobs.pending_backlog_by_day, ps.PENDING_BACKLOG_BY_DAY_SQL),
+    "pending_age_histogram": (jobs.pending_age_histogram, ps.PENDING_AGE_HISTOGRAM_SQL),
     "retract_tombstones": (jobs.retract_tombstones, ps.RETRACT_TOMBSTONES_SQL),
     "tombstone_conflicts": (jobs.tombstone_conflicts, ps.TOMBSTONE_CONFLICTS_SQL),
     "record_outcomes": (jobs.record_outcomes, ps.RECORD_OUTCOMES_SQL),
