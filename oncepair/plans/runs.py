@@ -111,18 +111,22 @@ def sliced_runs(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame
                 output: Callable[[DataFrame], DataFrame], **engine) -> DataFrame:
     """Run the pairing over consecutive ts slices split at ``cuts``.
 
-    Each slice's output rows get ``run`` (1-based) and are written to the
-    slice's own partition of the output table; the table is returned.
+    Each slice persists its step table (its pairs and the records it leaves
+    waiting) and the next slice starts from those waiting records. Returns
+    the union of the slices' output rows, each with ``run`` (1-based), read
+    from the persisted step tables.
     """
     records = logs.log_records(movie_log, rating_log)
     bounds = [None, *cuts, None]
     waiting = None
+    outputs = None
     for i in range(len(bounds) - 1):
         run = i + 1
         part = records.where(_ts_between(bounds[i], bounds[i + 1]))
         arr, waiting = run_step(spark, part, waiting, f"{folder}/steps/run={run}", **engine)
-        output(arr).write.mode("overwrite").parquet(f"{folder}/output/run={run}")
-    return spark.read.parquet(f"{folder}/output")
+        out = output(arr).withColumn("run", F.lit(run))
+        outputs = out if outputs is None else outputs.unionByName(out)
+    return outputs
 
 
 def resume_match_once(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame,
