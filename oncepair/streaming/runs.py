@@ -79,9 +79,10 @@ def micro_batch_pairing(stream: DataFrame, folder: str,
                         on_batch: Callable[[DataFrame, int], None], **engine) -> None:
     """Pair each micro-batch with the batch engine, carrying waiting records.
 
-    The waiting records are the state: after batch N they are written to
-    ``checkpoint/waiting/batch=N``, and batch N starts from those of batch
-    N-1, placed before its own records. Snapshots are immutable, so a batch
+    The waiting records are the state: batch N writes its step table,
+    ``checkpoint/steps/batch=N``, holding its pairs and the records it leaves
+    waiting, and starts from the waiting records of batch N-1, placed before
+    its own records. Batch N never changes the table of batch N-1, so a batch
     replayed after a failure recomputes the same arrivals and overwrites its
     own outputs: the sink content is exactly-once. ``on_batch`` receives the
     batch's arrivals and its id and writes whatever the job emits.
