@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from oncepair.plans import pairing
+from oncepair.plans import log_quality, pairing, runs
 from oncepair.sources import logs
 
 
@@ -33,3 +33,19 @@ def test_hot_keys_are_split_behind_broadcasts(spark, sf001):
     assert "Exchange hashpartitioning(key#" in plan
     assert "_chunk" in plan
     assert plan.count("BroadcastHashJoin") == 3
+
+
+def test_quality_report_is_jvm_only_and_reads_needed_columns(spark, sf001):
+    ml, rl = logs.read_movie_log(spark, sf001), logs.read_rating_log(spark, sf001)
+    plan = plan_of(log_quality.log_quality_report(ml, rl))
+    for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas"):
+        assert python_node not in plan
+    assert "headers" not in plan
+
+
+def test_interleaved_pairing_is_two_hash_shuffles(spark, sf001):
+    ml, rl = logs.read_movie_log(spark, sf001), logs.read_rating_log(spark, sf001)
+    plan = plan_of(pairing.rated_movies(runs.interleaved_arrivals(ml, rl),
+                                        on_conflict="discard"))
+    assert plan.count("Exchange hashpartitioning(side") >= 1
+    assert plan.count("Exchange hashpartitioning(key") == 1
