@@ -163,6 +163,7 @@ def annotate_arrivals(records: DataFrame,
     if hot is None:
         staged = keyed.withColumn("_chunk", F.lit(0).cast("long"))
     else:
+        # At most ``max_hot_keys`` rows, enforced when they were collected.
         staged = (keyed.join(F.broadcast(hot), "key", "left")
                   .withColumn("_chunk", F.when(
                       F.col("_lo").isNull(), F.lit(0).cast("long"))
@@ -201,6 +202,7 @@ def annotate_arrivals(records: DataFrame,
             staged = staged.withColumn(c, F.lit(None))
     else:
         fix = _chunk_carry(staged.where(F.col("_chunk") > 0), lagged)
+        # One row per hot chunk: at most ``max_chunks`` plus one per hot key.
         staged = staged.join(F.broadcast(fix), ["key", "_chunk"], "left")
 
     off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long"))

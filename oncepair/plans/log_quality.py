@@ -60,6 +60,7 @@ def hot_keys(movie_log: DataFrame, rating_log: DataFrame, n: int = 10) -> DataFr
         # The ranking window sees only the ``n`` rows the top-k left.
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
         tops = ranked if tops is None else tops.unionByName(ranked)
+    # ``totals`` has one row per side: two rows at most.
     return (tops.join(F.broadcast(totals), "side")
             .select("side", "rank", "key", "records",
                     (F.col("records") / F.col("_total")).cast("double").alias("share")))
@@ -106,6 +107,7 @@ def approx_hot_keys(movie_log: DataFrame, rating_log: DataFrame,
     est = (recs.mapInPandas(_misra_gries(counters), schema)
            .groupBy("side", "key").agg(F.sum("records").alias("records")))
     totals = recs.groupBy("side").agg(F.count(F.lit(1)).alias("_n"))
+    # ``totals`` has one row per side: two rows at most.
     return (est.join(F.broadcast(totals), "side")
             .where(F.col("records") >= F.col("_n") * report_share)
             .select("side", "key", F.col("records").cast("long")))
