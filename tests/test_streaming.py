@@ -133,3 +133,28 @@ def test_strict_stream_stops_at_a_conflict(spark, scratch):
     with pytest.raises(Exception, match="tombstone conflict"):
         runs.stream_rated_movies(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
                                  on_conflict="error")
+
+
+def test_crash_between_output_and_commit_repeats_nothing(spark, landed):
+    ml, rl, msrc, rsrc, scratch = landed
+    sink = f"{scratch}/crash/sink"
+    # Made-up failure: the writer raises once, after batch 1's output is written.
+    failed = []
+
+    def write(arr, batch_id):
+        pairing.rated_movies(arr, on_conflict="discard").write.mode("overwrite").parquet(
+            f"{sink}/batch={batch_id}")
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated crash before commit")
+
+    def run():
+        runs.micro_batch_pairing(runs.log_stream(spark, msrc, rsrc, max_files_per_trigger=1),
+                                 f"{scratch}/crash", write)
+
+    with pytest.raises(Exception, match="simulated crash"):
+        run()
+    run()
+    got = spark.read.parquet(sink).drop("batch")
+    want = pairing.rated_movies(pairing.arrivals(ml, rl), on_conflict="discard")
+    assert rows(got) == rows(want)
