@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,9 +93,16 @@ def micro_batch_pairing(stream: DataFrame, folder: str,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         waiting = _previous_waiting(spark, steps, batch_id)
-        arr, _ = runs.run_step(spark, batch, waiting, f"{steps}/batch={batch_id}",
-                               carried_first=True, **engine)
-        on_batch(arr, batch_id)
+        # The step reads the batch several times (its first timestamp, the
+        # hot-key sample, the pairing); keep it instead of re-reading the
+        # source. Lost blocks are recomputed from the batch's lineage.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            arr, _ = runs.run_step(spark, batch, waiting, f"{steps}/batch={batch_id}",
+                                   carried_first=True, **engine)
+            on_batch(arr, batch_id)
+        finally:
+            batch.unpersist()
 
     _await(stream.writeStream.foreachBatch(per_batch)
            .option("checkpointLocation", f"{folder}/checkpoint/query")
@@ -261,6 +269,13 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pair_batch(bs, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def pair_batch(bs: SparkSession, batch: DataFrame, batch_id: int) -> None:
         frames = wire.classify_frames(batch, registry)
         (frames.where(~F.col("status").isin("ok", "tombstone"))
          .select("topic", "partition", "offset", "ts", F.col("status").alias("reason"),
