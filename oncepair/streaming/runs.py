@@ -7,7 +7,6 @@ long-running deployment (swap the trigger) and a bounded replay.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -51,14 +50,18 @@ def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
         logs.read_stream(spark, rating_source, logs.RATING_LOG_SCHEMA, max_files_per_trigger))
 
 
-def _latest_batch(spark: SparkSession, root: str) -> int | None:
-    """The highest ``batch=N`` folder under ``root``, from the table's file list."""
-    table = runs.read_if_exists(spark, root)
-    if table is None:
+def _mark_completed(spark: SparkSession, steps: str, batch_id: int) -> None:
+    """Record ``batch_id`` as the last micro-batch whose outputs are all written."""
+    (spark.createDataFrame([(batch_id,)], "batch_id long")
+     .write.mode("overwrite").parquet(f"{steps}/_completed"))
+
+
+def _latest_batch(spark: SparkSession, steps: str) -> int | None:
+    """The last completed micro-batch, from its one-row marker (None before any)."""
+    marker = runs.read_if_exists(spark, f"{steps}/_completed")
+    if marker is None:
         return None
-    ids = [int(m.group(1)) for f in table.inputFiles()
-           if (m := re.search(r"/batch=(\d+)/", f))]
-    return max(ids) if ids else None
+    return marker.first()["batch_id"]
 
 
 def _previous_waiting(spark: SparkSession, steps: str, batch_id: int) -> DataFrame | None:
@@ -103,6 +106,7 @@ def micro_batch_pairing(stream: DataFrame, folder: str,
             on_batch(arr, batch_id)
         finally:
             batch.unpersist()
+        _mark_completed(spark, steps, batch_id)
 
     _await(stream.writeStream.foreachBatch(per_batch)
            .option("checkpointLocation", f"{folder}/checkpoint/query")
@@ -274,6 +278,7 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
             pair_batch(bs, batch, batch_id)
         finally:
             batch.unpersist()
+        _mark_completed(bs, steps, batch_id)
 
     def pair_batch(bs: SparkSession, batch: DataFrame, batch_id: int) -> None:
         frames = wire.classify_frames(batch, registry)
