@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncepair.llm import mixing, sharding
+from oncepair.llm import mixing, sharding, simhash
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -38,3 +38,9 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.shuffle_into_shards(docs, "doc_id", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, by SimHash of 3-word shingles within 3 bits."""
+    found = simhash.near_duplicates(_read(spark, sf_dir, "documents"), shingle=3, max_bits=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
