@@ -6,10 +6,10 @@ one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncepair.llm import mixing, sharding, simhash
+from oncepair.llm import language, mixing, sharding, simhash, toxicity
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -44,3 +44,27 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document, by SimHash of 3-word shingles within 3 bits."""
     found = simhash.near_duplicates(_read(spark, sf_dir, "documents"), shingle=3, max_bits=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of several folds, by a checksum of its id."""
+    digits = F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")
+    return F.crc32(digits) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on four fifths of the labelled ones."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_on(docs.join(labels.where(~_in_fold("doc_id", 5, 0)), "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", _in_fold("doc_id", 5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document by trees counted on three quarters of them."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text", F.col("lang").alias("label"))
+    model = language.fit_on(docs.where(~_in_fold("doc_id", 4, 2)))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", _in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
