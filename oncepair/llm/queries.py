@@ -6,10 +6,12 @@ one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncepair.llm import language, mixing, sharding, simhash, toxicity
+from oncepair.llm import language, mixing, packing, sharding, simhash, toxicity
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -19,6 +21,11 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
+def vocabulary() -> str:
+    """Path of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def repeating_weights(sources: list[str | None]) -> list[float]:
     """Weights 5, 2 and 1 in turn."""
     return [MIX_WEIGHTS[i % len(MIX_WEIGHTS)] for i in range(len(sources))]
@@ -68,3 +75,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit_on(docs.where(~_in_fold("doc_id", 4, 2)))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", _in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack(_read(spark, sf_dir, "documents"), vocabulary())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
