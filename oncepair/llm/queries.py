@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncepair.llm import language, mixing, packing, sharding, simhash, toxicity
+from oncepair.llm import credentials, language, mixing, packing, sharding, simhash, toxicity
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -82,3 +82,15 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack(_read(spark, sf_dir, "documents"), vocabulary())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    found = credentials.scan(_read(spark, sf_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in credentials.KINDS),
+        F.sha2(listed(F.filter("secrets", lambda x: x["kind"] != credentials.LEARNED)), 256)
+        .alias("base_sha256"), listed("secrets").alias("spans"))
