@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncepair.llm import credentials, language, mixing, packing, sharding, simhash, toxicity
+from oncepair.llm import (
+    attribution, credentials, language, mixing, nearest, packing, sharding, simhash, toxicity)
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -94,3 +95,16 @@ def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind in credentials.KINDS),
         F.sha2(listed(F.filter("secrets", lambda x: x["kind"] != credentials.LEARNED)), 256)
         .alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 5 best partners of every 50th vector, by inner product of the rounded vectors."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _read(spark, sf_dir, "embeddings").where(usable).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return nearest.top_k(vectors, "vec_id % 50 = 0", k=5)
+
+
+def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of tokens of every line of every document."""
+    return attribution.section_tokens(_read(spark, sf_dir, "documents"), vocabulary())
