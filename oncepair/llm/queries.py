@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncepair.llm import (
-    attribution, credentials, language, mixing, nearest, packing, sharding, simhash, toxicity)
+    attribution, credentials, digests, language, mixing, nearest, packing, sharding, simhash, toxicity)
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -108,3 +108,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens of every line of every document."""
     return attribution.section_tokens(_read(spark, sf_dir, "documents"), vocabulary())
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and their likeness."""
+    return digests.compare_with_edits(_read(spark, sf_dir, "documents"))
