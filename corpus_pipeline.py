@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely harmless than toxic, by a model of all labelled ones."""
     docs = docs.select(*COLUMNS)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_on(docs, labels)
     return toxicity.score(docs, model, name="toxicity").where("toxicity < 0.5").drop("toxicity")
 
 

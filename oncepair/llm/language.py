@@ -112,10 +112,13 @@ def fit(texts: dict[str, list[bytes]]) -> LanguageModel:
     return LanguageModel(languages, bytes(symbols), shorter.astype(np.int32), bits.reshape(-1, len(languages)))
 
 
-def fit_on(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most `per_language` texts of each language; `docs` has doc_id, text and label."""
+def fit_on(docs: DataFrame, labels: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on at most `per_language` texts of each language.
+
+    `docs` has the columns doc_id and text, `labels` doc_id and label.
+    """
     texts: dict[str, list[bytes]] = {}
-    for lang, text in labelled_sample(docs, per_language):
+    for lang, text in labelled_sample(docs, labels, per_language):
         texts.setdefault(lang, []).append(text)
     return fit(texts)
 

@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document by a model fitted on four fifths of the labelled ones."""
     docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
     labels = _read(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_on(docs.join(labels.where(~_in_fold("doc_id", 5, 0)), "doc_id"))
+    model = toxicity.fit_on(docs, labels.where(~_in_fold("doc_id", 5, 0)))
     return toxicity.score(docs, model).select(
         "doc_id", _in_fold("doc_id", 5, 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -72,9 +72,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document by trees counted on three quarters of them."""
-    docs = _read(spark, sf_dir, "documents").select("doc_id", "text", F.col("lang").alias("label"))
-    model = language.fit_on(docs.where(~_in_fold("doc_id", 4, 2)))
-    return language.identify(docs.select("doc_id", "text"), model).select(
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, sf_dir, "documents").select("doc_id", F.col("lang").alias("label"))
+    model = language.fit_on(docs, labels.where(~_in_fold("doc_id", 4, 2)))
+    return language.identify(docs, model).select(
         "doc_id", _in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
 
 

@@ -8,22 +8,30 @@ from pyspark.sql import functions as F
 LONGEST_TEXT = 20_000
 
 
-def labelled_sample(docs: DataFrame, per_label: int,
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int,
                     longest: int = LONGEST_TEXT) -> list[tuple[object, bytes]]:
     """Labels and UTF-8 texts of at most `per_label` documents of each label.
 
-    `docs` has the columns doc_id, text and label. The sample is the same in
-    every run: documents come in the order of a hash of their id. Only ids are
-    ranked, and only the chosen texts are read. Rows without label or text, and
-    texts of over `longest` bytes, are left out, so the sample has at most
-    labels x per_label x longest bytes.
+    `docs` has the columns doc_id and text, `labels` doc_id and label. The
+    sample is the same in every run: documents come in the order of a hash of
+    their id. Only ids are ranked, and only the chosen texts are read. Rows
+    without label or text, and texts of over `longest` bytes, are left out, so
+    the sample has at most labels x per_label x longest bytes.
     """
+    spark = docs.sparkSession
+    labels = labels.where("label is not null").withColumn("hash", F.xxhash64("doc_id"))
+    counts = labels.groupBy("label").count().collect()
+    if not counts:
+        return []
+    # Of a common label, only ids with small hashes are ranked: about twice as many as wanted.
+    floor = [-2**63 + min(2**64 - 1, int(2**64 * (2 * per_label + 100) / r["count"])) for r in counts]
+    known = spark.createDataFrame([(r["label"], f) for r, f in zip(counts, floor)],
+                                  labels.select("label", "hash").schema).withColumnRenamed("hash", "most")
     rank = F.row_number().over(Window.partitionBy("label").orderBy("hash", "doc_id"))
-    chosen = (docs.where("label is not null")
-              .select("doc_id", "label", F.xxhash64("doc_id").alias("hash"))
+    chosen = (labels.join(F.broadcast(known), "label").where("hash <= most")
               .withColumn("rank", rank).where(F.col("rank") <= per_label)
               .select("doc_id", "label").distinct())
-    rows = (docs.join(F.broadcast(chosen), ["doc_id", "label"])
+    rows = (docs.join(F.broadcast(chosen), "doc_id")
             .where(F.octet_length("text").between(1, longest))
             .select("label", F.col("text").cast("binary").alias("text")).collect())
     return sorted((r["label"], bytes(r["text"])) for r in rows)

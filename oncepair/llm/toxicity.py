@@ -126,9 +126,12 @@ def fit(texts: list[bytes], toxic: list[bool], features: int = FEATURES) -> Toxi
     return ToxicityModel(names[kept], weights[:-1] * ratio, float(weights[-1]))
 
 
-def fit_on(docs: DataFrame, per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Fit on at most `per_label` texts of each label; `docs` has doc_id, text and label (0 or 1)."""
-    sample = labelled_sample(docs.where("label in (0, 1)"), per_label)
+def fit_on(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
+    """Fit on at most `per_label` texts of each label.
+
+    `docs` has the columns doc_id and text, `labels` doc_id and label (0 or 1).
+    """
+    sample = labelled_sample(docs, labels.where("label in (0, 1)"), per_label)
     return fit([text for _, text in sample], [label == 1 for label, _ in sample])
 
 
