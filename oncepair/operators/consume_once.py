@@ -24,17 +24,16 @@ Hot keys
 --------
 A single key is processed in key order, so a key holding a large share of the
 rows would become one long task. Keys with more than ``split_rows`` records
-(found on a sample) are cut into contiguous chunks of their first order
-column, and each chunk is a window partition of its own. Row numbers and the running maximum are prefix
-sums and prefix maxima, so each chunk is stitched to the ones before it by a
-small per-chunk carry table (count, last record, last non-flip position). The
-table has one row per hot chunk, its size is bounded before it is broadcast,
-and the result is exactly that of an unsplit run.
+(found on a sample) are cut into contiguous chunks at quantiles of their
+sampled records, so bursts and stray timestamps leave the chunks even, and each
+chunk is a window partition of its own. Row numbers and the running maximum are
+prefix sums and prefix maxima, so each chunk is stitched to the ones before it
+by a per-chunk carry table (count, last record, last non-flip position) that is
+partitioned like the chunks, and the result is exactly that of an unsplit run.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,67 +57,59 @@ CONFLICT = "conflict"
 NO_KEY = "no_key"
 
 DEFAULT_SPLIT_ROWS = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 20_000
-DEFAULT_MAX_CHUNKS = 50_000
-
-
-def _order_value(df: DataFrame, name: str) -> Column | None:
-    """A long that rises with the first order column, or None if unsupported."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("long")
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.col(name).cast("long")
-    return None
 
 
 # Sampled rows expected from a key holding exactly ``split_rows`` records.
 SAMPLE_PER_SPLIT = 256
 
 
-def _hot_key_chunks(keyed: DataFrame, first: Column, split_rows: int,
-                    max_hot_keys: int, max_chunks: int) -> DataFrame | None:
-    """Per hot key: its first-order-column range and chunk width, or None.
+# Cuts are searched in two steps, so that a row is compared with few of them.
+CUTS_PER_GROUP = 256
+
+
+def _hot_key_cuts(keyed: DataFrame, order_by: list[str], split_rows: int) -> DataFrame | None:
+    """Per hot key, the records where its chunks begin, in order; None without hot keys.
 
     Hot keys are found on a Bernoulli sample sized so that a key at the split
-    threshold shows about ``SAMPLE_PER_SPLIT`` sampled rows; the sample is
-    aggregated map-side, so only sampled keys are shuffled. Finding the
-    hot keys only balances the work: any chunking that rises with the first
-    order column gives the exact result, so a missed or extra key changes
-    task sizes, never rows. At most ``max_hot_keys`` rows reach the driver;
-    the threshold is raised until the hot keys fit.
+    threshold shows about ``SAMPLE_PER_SPLIT`` sampled rows; every so many of
+    them there is a cut. This only balances the work: any cuts give the exact
+    result, so a missed or extra key changes task sizes, never rows. The driver
+    gets one small row for each ``split_rows`` records of hot keys, and the
+    table's size is known to Spark, which picks the join by it.
     """
     fraction = min(1.0, SAMPLE_PER_SPLIT / split_rows)
     sample = keyed.sample(fraction=fraction, seed=17) if fraction < 1.0 else keyed
-    stats = (sample.groupBy("key")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.min(first).alias("_lo"), F.max(first).alias("_hi")))
+    per_chunk = max(1, round(split_rows * fraction))
     # Keys near the threshold are kept too, as sampling varies.
-    threshold = split_rows * fraction * (0.75 if fraction < 1.0 else 1.0)
-    while True:
-        rows = (stats.where(F.col("_n") > threshold)
-                .orderBy(F.col("_n").desc(), "key").limit(max_hot_keys + 1).collect())
-        if len(rows) <= max_hot_keys:
-            break
-        threshold *= 4
-    if not rows:
+    threshold = per_chunk * (0.75 if fraction < 1.0 else 1.0)
+    place = F.struct(*order_by)
+    in_key = Window.partitionBy("key")
+    cuts = (sample.select("key", place.alias("place"))
+            .withColumn("n", F.count(F.lit(1)).over(in_key)).where(F.col("n") > threshold)
+            .withColumn("i", F.row_number().over(in_key.orderBy("place")))
+            .where(F.col("i") % per_chunk == 0))
+    by_key: dict[str, list] = {}
+    for row in cuts.select("key", "i", "place").collect():
+        by_key.setdefault(row["key"], []).append((row["i"], row["place"]))
+    if not by_key:
         return None
-    estimated = {r["key"]: r["_n"] / fraction for r in rows}
-    chunk_rows = max(split_rows, math.ceil(sum(estimated.values()) / max_chunks))
-    spark = keyed.sparkSession
     schema = T.StructType([
         T.StructField("key", T.StringType()),
-        T.StructField("_lo", T.LongType()),
-        T.StructField("_width", T.DoubleType()),
-        T.StructField("_k", T.LongType()),
+        T.StructField("_cuts", T.ArrayType(sample.select(place.alias("place")).schema["place"].dataType)),
     ])
-    data = []
-    for r in rows:
-        k = max(1, math.ceil(estimated[r["key"]] / chunk_rows))
-        data.append((r["key"], r["_lo"], (r["_hi"] - r["_lo"] + 1) / k, k))
-    return spark.createDataFrame(data, schema)
+    data = [(key, [p for _, p in sorted(found, key=lambda x: x[0])]) for key, found in by_key.items()]
+    return keyed.sparkSession.createDataFrame(data, schema)
+
+
+def _chunk_number(order_by: list[str]) -> Column:
+    """1 + the number of cuts at or before the row; 0 for keys without cuts."""
+    place = F.struct(*order_by)
+    passed = lambda cuts: F.size(F.filter(cuts, lambda c: c <= place))
+    heads = F.transform(F.sequence(F.lit(1), F.size("_cuts"), F.lit(CUTS_PER_GROUP)),
+                        lambda i: F.element_at("_cuts", i))
+    group = F.greatest(passed(heads) - 1, F.lit(0)) * CUTS_PER_GROUP
+    return F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+        1 + group + passed(F.slice("_cuts", group + 1, F.lit(CUTS_PER_GROUP)))).cast("long")
 
 
 def drop_null_keys(records: DataFrame) -> DataFrame:
@@ -134,9 +125,7 @@ def annotate_arrivals(records: DataFrame,
                       order_by: Sequence[str] = DEFAULT_ORDER,
                       carry: Sequence[str] = DEFAULT_CARRY,
                       dedupe_positions: Sequence[str] | None = ("side", "partition", "offset"),
-                      split_rows: int = DEFAULT_SPLIT_ROWS,
-                      max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                      max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
+                      split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Annotate every keyed record with what its arrival did.
 
     ``records`` needs ``key``, ``side`` ('L' or 'R'), ``is_tombstone`` and the
@@ -156,21 +145,12 @@ def annotate_arrivals(records: DataFrame,
     lagged = ["side", "is_tombstone", *carry]
     keyed = drop_null_keys(records)
 
-    first = _order_value(keyed, order_by[0])
-    hot = None
-    if first is not None and split_rows:
-        hot = _hot_key_chunks(keyed, first, split_rows, max_hot_keys, max_chunks)
+    hot = _hot_key_cuts(keyed, order_by, split_rows) if split_rows else None
     if hot is None:
         staged = keyed.withColumn("_chunk", F.lit(0).cast("long"))
     else:
-        # At most ``max_hot_keys`` rows, enforced when they were collected.
-        staged = (keyed.join(F.broadcast(hot), "key", "left")
-                  .withColumn("_chunk", F.when(
-                      F.col("_lo").isNull(), F.lit(0).cast("long"))
-                      .otherwise(1 + F.least(F.col("_k") - 1, F.greatest(F.lit(0), F.coalesce(
-                          F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(0)))))
-                      .cast("long"))
-                  .drop("_lo", "_width", "_k"))
+        staged = (keyed.join(hot, "key", "left")
+                  .withColumn("_chunk", _chunk_number(order_by)).drop("_cuts"))
 
     wc = Window.partitionBy("key", "_chunk").orderBy(*order_by)
     if dedupe_positions:
@@ -202,8 +182,8 @@ def annotate_arrivals(records: DataFrame,
             staged = staged.withColumn(c, F.lit(None))
     else:
         fix = _chunk_carry(staged.where(F.col("_chunk") > 0), lagged)
-        # One row per hot chunk: at most ``max_chunks`` plus one per hot key.
-        staged = staged.join(F.broadcast(fix), ["key", "_chunk"], "left")
+        # Both sides are partitioned by chunk, so the rows are not shuffled again.
+        staged = staged.join(fix, ["key", "_chunk"], "left")
 
     off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long"))
     g_first = F.coalesce(F.col("_g_first").cast("boolean"), F.lit(False))

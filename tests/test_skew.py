@@ -31,12 +31,27 @@ def skewed_records(spark, n=30_000):
     )
 
 
-def test_hot_key_is_cut_into_chunks(spark):
+def chunk_sizes(records, split_rows):
+    order = list(co.DEFAULT_ORDER)
+    cuts = co._hot_key_cuts(records, order, split_rows)
+    return [r["count"] for r in records.join(cuts, "key")
+            .groupBy("key", co._chunk_number(order).alias("chunk")).count().collect()]
+
+
+def test_hot_key_is_cut_into_even_chunks(spark):
     recs = co.drop_null_keys(skewed_records(spark))
-    hot = co._hot_key_chunks(recs, F.unix_micros("ts"), split_rows=1000,
-                             max_hot_keys=100, max_chunks=1000).collect()
-    assert [r.key for r in hot] == ["hot"]
-    assert hot[0]._k >= 5
+    sizes = chunk_sizes(recs, 1000)
+    assert sum(sizes) == 10_000 and max(sizes) < 1500
+
+
+def test_uneven_timestamps_leave_chunks_even(spark):
+    recs = co.drop_null_keys(skewed_records(spark)).where("key = 'hot'")
+    long_ago = recs.withColumn("ts", F.when(F.col("offset") == 0, F.timestamp_seconds(F.lit(0)))
+                               .otherwise(F.col("ts")))
+    burst = recs.withColumn("ts", F.when(F.col("offset") % 2 == 0, F.timestamp_seconds(F.lit(1_770_000_000)))
+                            .otherwise(F.col("ts")))
+    for uneven in (long_ago, burst):
+        assert max(chunk_sizes(uneven, 1000)) < 1500
 
 
 def test_split_run_equals_unsplit_run(spark):
