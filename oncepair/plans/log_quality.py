@@ -6,12 +6,8 @@ copies of one record and count once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from oncepair.operators import log_order
 from oncepair.sources import logs
@@ -66,49 +62,20 @@ def hot_keys(movie_log: DataFrame, rating_log: DataFrame, n: int = 10) -> DataFr
                     (F.col("records") / F.col("_total")).cast("double").alias("share")))
 
 
-MG_COUNTERS = 4000
-
-
-def _misra_gries(counters: int):
-    """Per partition, a Misra-Gries summary of key counts with ``counters`` slots.
-
-    Each estimate undercounts by at most (records seen) / (counters + 1), and
-    summaries of disjoint parts add up with the errors adding up, so the sum
-    over partitions undercounts by at most n / (counters + 1). Memory is one
-    Arrow batch plus the counters.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[tuple[str, str], int] = {}
-        for pdf in batches:
-            for (side, key), c in pdf.groupby(["side", "key"], sort=False).size().items():
-                summary[(side, key)] = summary.get((side, key), 0) + int(c)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {k: v - cut for k, v in summary.items() if v > cut}
-        yield pd.DataFrame({
-            "side": [k[0] for k in summary], "key": [k[1] for k in summary],
-            "records": pd.Series(list(summary.values()), dtype="int64")})
-    return summarize
-
-
 def approx_hot_keys(movie_log: DataFrame, rating_log: DataFrame,
-                    report_share: float = 0.0075, counters: int = MG_COUNTERS) -> DataFrame:
-    """Heavy-hitter keys per side, from mergeable bounded-memory summaries.
-
-    Keys whose summed estimate reaches ``report_share`` of the side's keyed
-    records are reported. With 4000 counters the undercount is below
-    0.00025 n, so every key holding 1% is reported, none under 0.5% is,
-    and each estimate is within 0.001 n of the truth.
+                    report_share: float = 0.0075, most_keys: int = 200,
+                    counters: int = 10_000) -> DataFrame:
+    """Heavy-hitter keys per side, from one mergeable bounded-memory sketch each.
+
+    Keys whose estimate reaches ``report_share`` of the side's keyed records
+    are reported; at most 1 / ``report_share`` keys can. An estimate is off by
+    at most the side's records / ``counters``, so every key holding 1% is
+    reported and none under 0.5% is.
     """
-    recs = _keyed_records(movie_log, rating_log).select("side", "key")
-    schema = T.StructType([T.StructField("side", T.StringType()),
-                           T.StructField("key", T.StringType()),
-                           T.StructField("records", T.LongType())])
-    est = (recs.mapInPandas(_misra_gries(counters), schema)
-           .groupBy("side", "key").agg(F.sum("records").alias("records")))
-    totals = recs.groupBy("side").agg(F.count(F.lit(1)).alias("_n"))
-    # ``totals`` has one row per side: two rows at most.
-    return (est.join(F.broadcast(totals), "side")
+    tops = (_keyed_records(movie_log, rating_log).groupBy("side")
+            .agg(F.expr(f"approx_top_k(key, {most_keys}, {counters})").alias("_top"),
+                 F.count(F.lit(1)).alias("_n")))
+    return (tops.select("side", "_n", F.inline("_top").alias("key", "records"))
             .where(F.col("records") >= F.col("_n") * report_share)
             .select("side", "key", F.col("records").cast("long")))
 
@@ -133,12 +100,11 @@ def _mismatch_kind() -> F.Column:
 
 def movie_id_mismatch(rating_log: DataFrame) -> DataFrame:
     """Ratings whose movieId differs from the record key, which pairing ignores."""
-    recs = logs.distinct_positions(rating_log).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull())
-    return (recs.select("partition", "offset", "key",
-                        F.col("value.movieId").alias("movie_id"), "ts")
-            .where(F.col("movie_id") != F.col("key"))
-            .withColumn("kind", _mismatch_kind()))
+    # Copies are equal in every column, so the few mismatches can be found first.
+    found = (rating_log.select("partition", "offset", "key",
+                               F.col("value.movieId").alias("movie_id"), "ts")
+             .where(F.col("movie_id") != F.col("key")))
+    return logs.distinct_positions(found).withColumn("kind", _mismatch_kind())
 
 
 QUALITY_RULES_LEFT = ["repeated_row", "null_key", "empty_key", "tombstone", "late",
