@@ -65,16 +65,18 @@ def field_spec(schema_json: Column) -> Column:
     fields = F.from_json(schema_json, _FIELDS_TYPE)["fields"]
     def one(f: Column) -> Column:
         t = F.regexp_replace(f["type"], r'[\s"\[\]]', "")
-        kind = (F.when(t.startswith("null,"), F.concat(F.lit("?"), F.substring(t, 6, 100)))
-                .otherwise(t))
+        kind = F.regexp_replace(t, "^null,", "?")
         return F.concat(f["name"], F.lit(":"), kind)
     return F.array_join(F.transform(fields, one), ",")
 
 
 def parse_spec(spec: str) -> list[tuple[str, str, bool]]:
+    """Name, type and whether it may be null of each field; other types than the two fail."""
     out = []
     for part in spec.split(","):
-        name, kind = part.split(":", 1)
+        name, _, kind = part.partition(":")
+        if kind.lstrip("?") not in ("string", "int"):
+            raise ValueError(f"field {name!r} of spec {spec!r} is neither a string nor an int")
         out.append((name, kind.lstrip("?"), kind.startswith("?")))
     return out
 
@@ -85,8 +87,7 @@ def spec_of_json(schema_json: str) -> str:
     for f in json.loads(schema_json)["fields"]:
         t = f["type"]
         if isinstance(t, list):
-            inner = [x for x in t if x != "null"][0]
-            parts.append(f"{f['name']}:?{inner}")
+            parts.append(f"{f['name']}:{','.join(t).replace('null,', '?', 1)}")
         else:
             parts.append(f"{f['name']}:{t}")
     return ",".join(parts)
@@ -115,7 +116,7 @@ def _varint(buf: bytes, pos: int) -> tuple[int, int]:
 
 
 def decode_body(body: bytes, spec: list[tuple[str, str, bool]]) -> dict[str, object] | None:
-    """Decode one body by its field spec; None if it ends before the last field."""
+    """Decode one body by its field spec; None if it is cut short or has an int of over 32 bits."""
     pos = 0
     out: dict[str, object] = {}
     try:
@@ -129,6 +130,8 @@ def decode_body(body: bytes, spec: list[tuple[str, str, bool]]) -> dict[str, obj
                     raise _Truncated
             if kind == "int":
                 out[name], pos = _varint(body, pos)
+                if not -2**31 <= out[name] < 2**31:
+                    raise _Truncated
             else:
                 n, pos = _varint(body, pos)
                 if n < 0 or pos + n > len(body):

@@ -1,7 +1,7 @@
 """Jobs between raw framed broker records and typed rows.
 
-The schema registry holds one row per registered schema; it is small by
-nature (schemas, not data) and joins to the frames as a broadcast.
+The schema registry holds one row per registered schema. Spark knows the
+table's size and broadcasts it to the frames when it is small.
 """
 
 from __future__ import annotations
@@ -26,22 +26,10 @@ def subject(topic: str, record: str) -> str:
     return f"{topic}-{record}"
 
 
-# Most registered schemas broadcast to every task; beyond this the join shuffles.
-MAX_BROADCAST_SCHEMAS = 100_000
-
-
 def _registry_specs(registry: DataFrame) -> DataFrame:
-    """Schema id and field spec per registered schema, broadcast when provably small.
-
-    The registry holds schemas, not data, so it is tiny; its size is still
-    checked (at most ``MAX_BROADCAST_SCHEMAS`` + 1 rows are counted) before
-    it is broadcast.
-    """
-    specs = registry.select(F.col("schema_id").alias("_sid"),
-                            avro.field_spec(F.col("schema_json")).alias("_spec"))
-    if registry.limit(MAX_BROADCAST_SCHEMAS + 1).count() <= MAX_BROADCAST_SCHEMAS:
-        return F.broadcast(specs)
-    return specs
+    """Schema id and field spec per registered schema."""
+    return registry.select(F.col("schema_id").alias("_sid"),
+                           avro.field_spec(F.col("schema_json")).alias("_spec"))
 
 
 def classify_frames(wire_log: DataFrame, registry: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -158,7 +146,7 @@ def _with_other_fields(values: dict[str, Column], spec: str) -> dict[str, Column
 
 
 def reencode_frames(wire_log: DataFrame, registry: DataFrame) -> DataFrame:
-    """Frames rewritten under the latest version of their subject, values kept."""
+    """Frames rewritten under the latest version of their subject; current ones stay as they are."""
     subjects = {MOVIES_TOPIC: subject(MOVIES_TOPIC, MOVIE_RECORD),
                 RATINGS_TOPIC: subject(RATINGS_TOPIC, RATING_RECORD)}
     latest = avro.latest_schemas(registry, list(subjects.values()))
@@ -174,7 +162,8 @@ def reencode_frames(wire_log: DataFrame, registry: DataFrame) -> DataFrame:
     new_id = F.when(is_movie, F.lit(m_id)).otherwise(F.lit(r_id))
     return frames.select(
         "topic", "partition", "offset", "key",
-        F.when(~tomb, F.when(is_movie, m_frame).otherwise(r_frame)).alias("value"),
+        F.when(~tomb, F.when(F.col("schema_id") == new_id, F.col("value"))
+               .when(is_movie, m_frame).otherwise(r_frame)).alias("value"),
         F.when(~tomb, F.col("schema_id")).alias("old_schema_id"),
         F.when(~tomb, new_id).cast("int").alias("new_schema_id"))
 
