@@ -81,18 +81,17 @@ def read_table(spark: SparkSession, base: str, name: str,
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder, or one Parquet file, as a stream from its earliest file.
+    """A landed table as a stream from its earliest file.
 
-    A file stream watches a folder; a single landed file is read by watching
-    its folder with a filter on its name.
+    The table may be one Parquet file or a folder of part files. A file stream
+    does not take a single file's path, but it takes a pattern, and one that
+    matches only the table's own name covers both.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
-        return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(path)
+    return reader.parquet(f"{folder}/[{name[0]}]{name[1:]}")
 
 
 def read_movie_log(spark: SparkSession, base: str, streaming: bool = False) -> DataFrame:

@@ -1,8 +1,9 @@
 """Continuous jobs: streaming sources, stateful pairing, checkpointed sinks.
 
-Every job here runs its query over everything available (``availableNow``)
-and returns the committed sink content, so the same code serves a
-long-running deployment (swap the trigger) and a bounded replay.
+The ``stream_*`` jobs run their query over everything available
+(``availableNow``) and return the committed sink content.
+``start_rated_movies`` starts the flagship job and leaves it running, with the
+trigger it is given; both continue from the same checkpoint.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from oncepair.functions import avro
 from oncepair.plans import pairing, runs, wire
@@ -51,26 +53,53 @@ def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
 
 
 def _mark_completed(spark: SparkSession, steps: str, batch_id: int) -> None:
-    """Record ``batch_id`` as the last micro-batch whose outputs are all written."""
-    (spark.createDataFrame([(batch_id,)], "batch_id long")
-     .write.mode("overwrite").parquet(f"{steps}/_completed"))
+    """Record that all outputs of ``batch_id`` are written; earlier marks stay."""
+    (spark.createDataFrame([(batch_id,)], "completed long")
+     .write.mode("overwrite").parquet(f"{steps}/_marks/mark={batch_id}"))
 
 
 def _latest_batch(spark: SparkSession, steps: str) -> int | None:
-    """The last completed micro-batch, from its one-row marker (None before any)."""
-    marker = runs.read_if_exists(spark, f"{steps}/_completed")
-    if marker is None:
-        return None
-    return marker.first()["batch_id"]
+    """The last completed micro-batch (None before any)."""
+    marks = runs.read_if_exists(spark, f"{steps}/_marks")
+    return None if marks is None else marks.agg(F.max("completed")).first()[0]
+
+
+def _step_table(steps: str, batch_id: int) -> str:
+    """Two tables take turns: a batch reads the one before it and replaces the one before that."""
+    return f"{steps}/turn={batch_id % 2}"
 
 
 def _previous_waiting(spark: SparkSession, steps: str, batch_id: int) -> DataFrame | None:
     """The waiting records that batch ``batch_id - 1`` left; None before the first batch."""
     if batch_id == 0:
         return None
-    if runs.read_if_exists(spark, f"{steps}/batch={batch_id - 1}") is None:
+    if runs.read_if_exists(spark, _step_table(steps, batch_id - 1)) is None:
         raise RuntimeError(f"the step table of batch {batch_id - 1} is missing")
-    return runs.waiting_of(spark, f"{steps}/batch={batch_id - 1}")
+    return runs.waiting_of(spark, _step_table(steps, batch_id - 1))
+
+
+def first_deliveries(batch: DataFrame, positions: str, batch_id: int, log: str = "side") -> DataFrame:
+    """The batch without records whose log position an earlier batch had.
+
+    A source that delivers at least once may land a record again, or late, after
+    higher offsets. Each batch's positions are kept as a narrow table, and a
+    batch is compared with those from its own lowest offsets on, which Parquet
+    finds by its statistics; so a batch at the end of the logs reads little of
+    what came before. A batch that runs again replaces its own positions.
+    """
+    spark, place = batch.sparkSession, [log, "partition", "offset"]
+    # One row for each partition of each log.
+    lowest = batch.groupBy(log, "partition").agg(F.min("offset").alias("offset")).collect()
+    seen = runs.read_if_exists(spark, positions)
+    new = batch
+    if seen is not None and lowest:
+        near = F.lit(False)
+        for row in lowest:
+            near = near | ((F.col(log) == row[log]) & (F.col("partition") == row["partition"])
+                           & (F.col("offset") >= row["offset"]))
+        new = batch.join(seen.where((F.col("batch") < batch_id) & near).select(*place), place, "left_anti")
+    batch.select(*place).distinct().write.mode("overwrite").parquet(f"{positions}/batch={batch_id}")
+    return new.select(*batch.columns)
 
 
 def _await(q) -> None:
@@ -79,14 +108,14 @@ def _await(q) -> None:
         raise q.exception()
 
 
-def micro_batch_pairing(stream: DataFrame, folder: str,
-                        on_batch: Callable[[DataFrame, int], None], **engine) -> None:
-    """Pair each micro-batch with the batch engine, carrying waiting records.
+def start_pairing(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None],
+                  trigger: dict[str, str | bool], **engine) -> StreamingQuery:
+    """Start pairing each micro-batch with the batch engine, carrying waiting records.
 
-    The waiting records are the state: batch N writes its step table,
-    ``checkpoint/steps/batch=N``, holding its pairs and the records it leaves
+    The waiting records are the state: batch N writes its step table under
+    ``checkpoint/steps``, holding its pairs and the records it leaves
     waiting, and starts from the waiting records of batch N-1, placed before
-    its own records. Batch N never changes the table of batch N-1, so a batch
+    its own records. Records that an earlier batch had are left out. Batch N never changes the table of batch N-1, so a batch
     replayed after a failure recomputes the same arrivals and overwrites its
     own outputs: the sink content is exactly-once. ``on_batch`` receives the
     batch's arrivals and its id and writes whatever the job emits.
@@ -101,16 +130,23 @@ def micro_batch_pairing(stream: DataFrame, folder: str,
         # source. Lost blocks are recomputed from the batch's lineage.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            arr, _ = runs.run_step(spark, batch, waiting, f"{steps}/batch={batch_id}",
+            new = first_deliveries(batch, f"{folder}/checkpoint/positions", batch_id)
+            arr, _ = runs.run_step(spark, new, waiting, _step_table(steps, batch_id),
                                    carried_first=True, **engine)
             on_batch(arr, batch_id)
         finally:
             batch.unpersist()
         _mark_completed(spark, steps, batch_id)
 
-    _await(stream.writeStream.foreachBatch(per_batch)
-           .option("checkpointLocation", f"{folder}/checkpoint/query")
-           .trigger(availableNow=True).start())
+    return (stream.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", f"{folder}/checkpoint/query")
+            .trigger(**trigger).start())
+
+
+def micro_batch_pairing(stream: DataFrame, folder: str,
+                        on_batch: Callable[[DataFrame, int], None], **engine) -> None:
+    """Pair everything available, as ``start_pairing`` does, and wait for the end."""
+    _await(start_pairing(stream, folder, on_batch, {"availableNow": True}, **engine))
 
 
 def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -162,6 +198,20 @@ def stream_rated_movies(spark: SparkSession, movie_source: str, rating_source: s
     return _read_batches(spark, f"{folder}/sink", RATED_SCHEMA)
 
 
+def start_rated_movies(spark: SparkSession, movie_source: str, rating_source: str, folder: str,
+                       trigger: dict[str, str | bool], on_conflict: str = "error",
+                       **source) -> StreamingQuery:
+    """Start the flagship job and return the running query; it goes on until it is stopped.
+
+    ``trigger`` holds the arguments of the stream writer's trigger, for example
+    ``{"processingTime": "1 minute"}``. Rated movies are appended under
+    ``folder/sink``. Started again with the same folder, the job carries on.
+    """
+    stream = log_stream(spark, movie_source, rating_source, **source)
+    return start_pairing(stream, folder, _sink_writer(
+        f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict=on_conflict)), trigger)
+
+
 def stream_pending_records(spark: SparkSession, movie_source: str, rating_source: str,
                            folder: str, engine: str = "micro_batch", **source) -> DataFrame:
     """Run the pairing stream, then read its waiting records from the checkpoint."""
@@ -179,7 +229,7 @@ def read_waiting(spark: SparkSession, folder: str) -> DataFrame:
     last = _latest_batch(spark, steps)
     if last is None:
         return spark.createDataFrame([], runs.RECORD_SCHEMA)
-    return runs.waiting_of(spark, f"{steps}/batch={last}")
+    return runs.waiting_of(spark, _step_table(steps, last))
 
 
 def daily_counts(events: DataFrame, threshold: int = 50) -> DataFrame:
@@ -239,7 +289,8 @@ def stream_decode_records(spark: SparkSession, wire_source: str, registry: DataF
                               source.get("max_files_per_trigger"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        frames = wire.classify_frames(batch, registry)
+        new = first_deliveries(batch, f"{folder}/positions", batch_id, "topic")
+        frames = wire.classify_frames(new, registry)
         good = frames.where(F.col("status").isin("ok", "tombstone"))
         wire.decoded_rows(good).write.mode("overwrite").parquet(
             f"{folder}/decoded/batch={batch_id}")
@@ -273,15 +324,16 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        new = first_deliveries(batch, f"{folder}/checkpoint/positions", batch_id, "topic")
+        # Everything below reads the decoded frames, which are kept instead of the raw ones.
+        frames = wire.classify_frames(new, registry).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            pair_batch(bs, batch, batch_id)
+            pair_frames(bs, frames, batch_id)
         finally:
-            batch.unpersist()
+            frames.unpersist()
         _mark_completed(bs, steps, batch_id)
 
-    def pair_batch(bs: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        frames = wire.classify_frames(batch, registry)
+    def pair_frames(bs: SparkSession, frames: DataFrame, batch_id: int) -> None:
         (frames.where(~F.col("status").isin("ok", "tombstone"))
          .select("topic", "partition", "offset", "ts", F.col("status").alias("reason"),
                  "schema_id")
@@ -290,12 +342,11 @@ def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, fo
                             & F.col("status").isin("ok", "tombstone"))
         waiting = _previous_waiting(bs, steps, batch_id)
         recs = wire.wire_records(good).drop("key_bytes")
-        arr, _ = runs.run_step(bs, recs, waiting, f"{steps}/batch={batch_id}",
-                               carried_first=True)
+        arr, _ = runs.run_step(bs, recs, waiting, _step_table(steps, batch_id), carried_first=True)
         rated = pairing.pairs(arr).where(F.col("pair_score") > pairing.THRESHOLD)
         frame = avro.encode_record(out_id, out_spec, {"title": F.col("pair_title"),
                                                       "rating": F.col("pair_score")})
-        write_output(rated.select(F.encode(F.col("key"), "UTF-8").alias("key"),
+        write_output(rated.select(F.col("key").cast("binary").alias("key"),
                                   frame.alias("value"), "side", "partition", "offset", "ts",
                                   "headers"), batch_id)
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import build_logs
 from oncepair.plans import pairing, wire
 from oncepair.sources import logs
 from oncepair.streaming import runs, topics
@@ -111,7 +112,6 @@ def test_topic_replay_publishes_each_rated_movie_with_its_origin(spark, sf0001,
 
 @pytest.mark.parametrize("engine", ["micro_batch", "state_store"])
 def test_edge_cases_stream_as_in_batch(spark, scratch, engine):
-    from conftest import build_logs
     from test_engine import EDGE_CASES
     cases = {name: arr for name, (arr, _, _) in EDGE_CASES.items()}
     ml, rl = build_logs(spark, cases)
@@ -126,7 +126,6 @@ def test_edge_cases_stream_as_in_batch(spark, scratch, engine):
 
 
 def test_strict_stream_stops_at_a_conflict(spark, scratch):
-    from conftest import build_logs
     ml, rl = build_logs(spark, {"ok": ["M:a", "R:80"], "clash": ["R:80", "M:-"]})
     ml.write.parquet(f"{scratch}/m")
     rl.write.parquet(f"{scratch}/r")
@@ -158,3 +157,35 @@ def test_crash_between_output_and_commit_repeats_nothing(spark, landed):
     got = spark.read.parquet(sink).drop("batch")
     want = pairing.rated_movies(pairing.arrivals(ml, rl), on_conflict="discard")
     assert rows(got) == rows(want)
+
+
+def test_copies_and_late_records_of_later_batches(spark, scratch):
+    ml, rl = build_logs(spark, {"a": ["M:one", "R:80", "M:two"], "b": ["M:x", "R:60"]})
+    # Made-up landings: the rating of "a" lands again after it, with the next
+    # movie; the rating of "b" lands late.
+    landings = [(ml.where("offset = 1"), rl.where("key = 'a'")), (ml.where("offset = 3"), rl.where("key = 'a'")),
+                (ml.where("offset = 3"), rl.where("key = 'b'"))]
+    for i, (movies, ratings) in enumerate(landings):
+        movies.coalesce(1).write.mode("append").parquet(f"{scratch}/movie_log.parquet")
+        ratings.coalesce(1).write.mode("append").parquet(f"{scratch}/rating_log.parquet")
+        got = runs.stream_match_once(spark, f"{scratch}/movie_log.parquet",
+                                     f"{scratch}/rating_log.parquet", f"{scratch}/out")
+    assert rows(got) == rows(pairing.match_once(pairing.arrivals(ml, rl)))
+    waiting = runs.read_waiting(spark, f"{scratch}/out").collect()
+    assert [(r.key, r.title) for r in waiting] == [("a", "two")]
+
+
+def test_job_runs_until_it_is_stopped(spark, scratch):
+    ml, rl = build_logs(spark, {"a": ["M:one", "R:80"], "b": ["R:70", "M:two"]})
+    ml.write.parquet(f"{scratch}/m")
+    rl.where("key = 'a'").write.parquet(f"{scratch}/r")
+    query = runs.start_rated_movies(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
+                                    {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        rl.where("key = 'b'").write.mode("append").parquet(f"{scratch}/r")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r.title for r in spark.read.parquet(f"{scratch}/out/sink").collect()) == ["one", "two"]
