@@ -49,8 +49,11 @@ def drop_null_keys(spark: SparkSession, tables: str) -> DataFrame:
 # Pairing -----------------------------------------------------------------------
 
 def match_once(spark: SparkSession, tables: str) -> DataFrame:
-    """Every consume-once pair: title, score, completing record, partner position."""
-    return pairing.match_once(_arrivals(spark, tables))
+    """Every consume-once pair: title, score, completing record, partner position.
+
+    Tombstone conflicts are discarded, and counted in the metrics of ``pairing``.
+    """
+    return pairing.match_once(pairing.count_conflicts(_arrivals(spark, tables)))
 
 
 def match_on_movie(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from oncepair.operators import consume_once as co
@@ -51,6 +51,16 @@ def pairs(arr: DataFrame, on_conflict: str = "discard") -> DataFrame:
             .withColumn("pair_score", pair_score()))
 
 
+def count_conflicts(arr: DataFrame, counter: Observation | str = "pairing") -> DataFrame:
+    """The same arrivals, counting tombstone conflicts as they pass.
+
+    The count costs no pass of its own: when a query over the result ends,
+    ``conflicts`` is among its observed metrics, in ``counter`` if that is an
+    ``Observation``, and in query listeners under its name.
+    """
+    return arr.observe(counter, F.count_if(F.col("outcome") == co.CONFLICT).alias("conflicts"))
+
+
 def match_once(arr: DataFrame, on_conflict: str = "discard") -> DataFrame:
     """One row per pair: the pair's title and score, completing record, partner position."""
     return pairs(arr, on_conflict).select(

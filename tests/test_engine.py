@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import T0, build_logs
@@ -84,6 +85,13 @@ def test_three_movies_then_their_ratings(spark):
                    "B-ClassMovie": ["Your Average Action Movie=65@2"]}
 
 
+def test_conflicts_are_counted_while_pairing(spark, sf001):
+    ml, rl = logs.read_movie_log(spark, sf001), logs.read_rating_log(spark, sf001)
+    arr, counter = pairing.arrivals(ml, rl), Observation("conflicts")
+    pairing.match_once(pairing.count_conflicts(arr, counter)).collect()
+    assert counter.get["conflicts"] == pairing.tombstone_conflicts(arr).count() > 0
+
+
 @pytest.mark.parametrize("case", ["movie tombstone conflict", "rating tombstone conflict"])
 def test_conflict_fails_by_default(spark, case):
     ml, rl = build_logs(spark, {case: EDGE_CASES[case][0]})
