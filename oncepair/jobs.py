@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oncepair import session
 from oncepair.operators import consume_once as co
-from oncepair.plans import log_quality, pairing, runs, wire
+from oncepair.plans import audits, log_quality, pairing, runs, wire
 from oncepair.sources import logs
 from oncepair.streaming import runs as streaming_runs
 from oncepair.streaming import topics
@@ -172,6 +172,21 @@ def record_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return pairing.record_outcomes(pairing.arrivals(ml, rl), ml, rl)
 
 
+def key_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    """Every keyed record in its key's order, with the waiting record before and after it."""
+    return audits.key_timeline(_arrivals(spark, tables))
+
+
+def copies_across_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic, the log positions that land again in a later landing."""
+    return audits.copies_across_batches(logs.read_landed_log(spark, tables))
+
+
+def copartition_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys spread over partition numbers, and the pairs lost if partitions are kept apart."""
+    return audits.copartition_check(logs.read_landed_log(spark, tables))
+
+
 def outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Records per side, UTC day and arrival outcome."""
     ml, rl = _logs(spark, tables)

@@ -53,6 +53,17 @@ WIRE_LOG_SCHEMA = T.StructType([
     T.StructField("headers", HEADERS_TYPE),
 ])
 
+LANDED_LOG_SCHEMA = T.StructType([
+    T.StructField("landing", T.IntegerType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StructType([*MOVIE_TYPE.fields, *RATING_TYPE.fields])),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("headers", HEADERS_TYPE),
+])
+
 SCHEMA_REGISTRY_SCHEMA = T.StructType([
     T.StructField("schema_id", T.IntegerType()),
     T.StructField("subject", T.StringType()),
@@ -106,6 +117,10 @@ def read_wire_log(spark: SparkSession, base: str, streaming: bool = False) -> Da
     return read_table(spark, base, "wire_log", WIRE_LOG_SCHEMA, streaming)
 
 
+def read_landed_log(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "landed_log", LANDED_LOG_SCHEMA)
+
+
 def read_schema_registry(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "schema_registry", SCHEMA_REGISTRY_SCHEMA)
 
