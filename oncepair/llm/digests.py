@@ -10,7 +10,7 @@ texts are as alike as the bits that their filters share beyond chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -27,8 +27,10 @@ POPULAR = 0.25
 FILTER_BITS, HASHES, FEATURES_PER_FILTER = 1024, 5, 64
 FILTER_HEX = FILTER_BITS // 4
 ROWS_PER_RANGE, MOST_RANGES = 500, 10_000
+# Shorter texts have too few windows of their own.
+SHORT_TEXT = 4 * WINDOW
 _BLOCK = 1 << 20
-_BATCH_ROWS = 1_000
+_LEVEL_BLOCK, _PLACE_BITS = 1 << 16, 17
 
 _COUNTS = np.arange(WINDOW + 1)
 # Steps of k * log2(k), in whole numbers so that sums are exact.
@@ -36,65 +38,77 @@ _STEPS = np.diff(np.round(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * 2**20).ast
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def entropy_levels(data: np.ndarray) -> np.ndarray:
-    """Entropy of the bytes in every window, from 0 to LEVELS for 0 to 6 bits."""
+def _block_levels(data: np.ndarray) -> np.ndarray:
     count = len(data) - WINDOW + 1
-    order = np.argsort(data, kind="stable")
-    place = data[order].astype(np.int64) * (len(data) + WINDOW) + order
+    here = np.arange(len(data), dtype=np.int32)
+    place = np.sort(data.astype(np.int32) << _PLACE_BITS | here)  # equal bytes follow each other
     # How often a byte comes again, or came before, within a window's length.
-    later, earlier = np.ones(len(data), np.int8), np.ones(len(data), np.int8)
-    here = np.arange(len(data) - 1)
+    again, before = np.ones((2, len(data)), np.uint8)
     for step in range(1, WINDOW):
-        here = here[:np.searchsorted(here, len(data) - step)]
-        here = here[place[here + step] - place[here] < WINDOW]
-        if not len(here):
+        near = place[step:] - place[:-step] < WINDOW
+        if not near.any():
             break
-        later[order[here]] += 1
-        earlier[order[here + step]] += 1
-    first = _STEPS.cumsum()[np.bincount(data[:WINDOW])].sum()
-    moved = _STEPS[earlier[WINDOW:]] - _STEPS[later[:count - 1]]
-    sums = first + np.concatenate([[0], np.cumsum(moved)])
-    return np.round((6 - sums / (2**20 * WINDOW)) * LEVELS / 6).astype(np.int64)
+        again[:-step] += near
+        before[step:] += near
+    order = place & (1 << _PLACE_BITS) - 1
+    later, earlier = np.empty((2, len(data)), np.uint8)
+    later[order], earlier[order] = again, before
+    sums = np.empty(count, np.int64)
+    sums[0] = _STEPS.cumsum()[np.bincount(data[:WINDOW])].sum()
+    sums[1:] = _STEPS[earlier[WINDOW:]] - _STEPS[later[:count - 1]]
+    return np.round(LEVELS - np.cumsum(sums) * (LEVELS / (6 * 2**20 * WINDOW))).astype(np.int16)
+
+
+def entropy_levels(data: bytes) -> np.ndarray:
+    """Entropy of the bytes in every window, from 0 to LEVELS for 0 to 6 bits."""
+    blocks = [_block_levels(block) for block in _blocks(data, _LEVEL_BLOCK, WINDOW - 1)]
+    return np.concatenate(blocks) if len(blocks) > 1 else blocks[0]
 
 
-def _blocks(data: bytes, overlap: int) -> Iterator[np.ndarray]:
-    for start in range(0, max(1, len(data) - overlap), _BLOCK):
-        yield np.frombuffer(data[start:start + _BLOCK + overlap], np.uint8)
+def _blocks(data: bytes, size: int, overlap: int) -> Iterator[np.ndarray]:
+    for start in range(0, max(1, len(data) - overlap), size):
+        yield np.frombuffer(data[start:start + size + overlap], np.uint8)
 
 
-def level_counts(data: bytes) -> np.ndarray:
-    """How many of the text's windows have each entropy level."""
-    counts = np.zeros(LEVELS + 1, np.int64)
-    if len(data) >= WINDOW:
-        for block in _blocks(data, WINDOW - 1):
-            counts += np.bincount(entropy_levels(block), minlength=LEVELS + 1)
-    return counts
+def with_levels(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Each text with the entropy levels of its windows.
+
+    Short texts get zero bytes in front, which give a window that ends at each
+    of their bytes. Texts are laid end to end first, as one long array takes far
+    less time than many short ones.
+    """
+    padded = [text if len(text) >= SHORT_TEXT else bytes(WINDOW - 1) + text for text in texts]
+    levels: list[np.ndarray] = [np.empty(0, np.int16)] * len(texts)
+    for short in (True, False):
+        own = [i for i, text in enumerate(texts) if text and (len(text) < SHORT_TEXT) == short]
+        found, start = entropy_levels(b"".join(padded[i] for i in own)) if own else None, 0
+        for i in own:
+            levels[i] = found[start:start + len(padded[i]) - WINDOW + 1]
+            start += len(padded[i])
+    return zip(padded, levels)
 
 
 def rarity_ranks(counts: np.ndarray) -> np.ndarray:
     """Rank of each level, the rarest first and plain windows last."""
     order = np.lexsort((np.arange(len(counts)), counts, np.arange(len(counts)) < PLAIN_LEVEL))
-    ranks = np.empty(len(counts), np.int64)
+    ranks = np.empty(len(counts), np.int32)
     ranks[order] = np.arange(len(counts))
     return ranks
 
 
-def features(data: bytes, ranks: np.ndarray) -> np.ndarray:
-    """Hashes of the selected windows in order.
-
-    Zero bytes before the text give a window that ends at each of its bytes, so
-    short texts have features too; in these, fewer neighbours are compared.
-    """
-    if not data:
-        return np.empty(0, np.uint64)
-    data, found = bytes(WINDOW - 1) + data, []
-    for block in _blocks(data, 2 * (WINDOW - 1)):
-        windows = ranks[entropy_levels(block)] << 32 | np.arange(len(block) - WINDOW + 1)
-        least, width = windows, 1
-        while 2 * width <= min(WINDOW, len(windows) // 4):
+def features(data: bytes, levels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Hashes of the selected windows in order; in short texts, fewer neighbours are compared."""
+    found = [np.empty(0, np.uint64)]
+    for start in range(0, len(levels), _BLOCK):
+        own = levels[start:start + _BLOCK + WINDOW - 1]
+        least, width = ranks[own] << 21 | np.arange(len(own), dtype=np.int32), 1
+        while 2 * width <= min(WINDOW, len(own) // 4):
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        chosen, runs = np.unique(least & 0xFFFFFFFF, return_counts=True)
-        chosen = chosen[runs >= width * POPULAR]
+        # The first of the rarest neighbours never moves back, so equal ones are in a row.
+        least &= (1 << 21) - 1
+        ends = np.append(np.flatnonzero(np.diff(least)), len(least) - 1)
+        chosen = least[ends[np.diff(ends, prepend=-1) >= width * POPULAR]]
+        block = np.frombuffer(data, np.uint8)[start:start + len(own) + WINDOW - 1]
         content = block[chosen[:, None] + np.arange(WINDOW)].astype(np.uint64)
         found.append((content * _FACTORS).sum(axis=1, dtype=np.uint64))
     hashes = np.concatenate(found)
@@ -102,9 +116,12 @@ def features(data: bytes, ranks: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def fingerprint(data: bytes, ranks: np.ndarray) -> np.ndarray:
-    """Chained Bloom filters of the text's features, one row of bytes each; at least one."""
-    hashes = features(data, ranks)
+def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
+    """Chained Bloom filters of each text's features, one row of bytes each; at least one."""
+    return [_chained_filters(features(data, levels, ranks)) for data, levels in with_levels(texts)]
+
+
+def _chained_filters(hashes: np.ndarray) -> np.ndarray:
     filters = np.zeros((max(1, -(-len(hashes) // FEATURES_PER_FILTER)), FILTER_BITS), bool)
     for i in range(HASHES):
         bit = (hashes >> np.uint64(10 * i)) % np.uint64(FILTER_BITS)
@@ -129,13 +146,25 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return float((best * bits).sum() / bits.sum())
 
 
+def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Lists of texts with about _BLOCK bytes each."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= _BLOCK:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def corpus_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Rarity ranks of entropy levels over all windows of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LEVELS + 1, np.int64)
-        for batch in batches:
-            for value in batch.column(0):
-                counts += level_counts(value.as_py() or b"")
+        for texts in _chunks(value.as_py() or b"" for batch in batches for value in batch.column(0)):
+            for _, levels in with_levels(texts):
+                counts += np.bincount(levels, minlength=LEVELS + 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS + 1)), pa.array(counts)], ["level", "windows"])
 
     rows = (docs.select(F.col(text).cast("binary").alias("text"))
@@ -192,27 +221,29 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
 
+    def compared(rows: list[tuple]) -> pa.RecordBatch:
+        """Results for all rows that have their next one after them."""
+        pairs = [i for i, (a, b) in enumerate(zip(rows, rows[1:])) if a[2] == b[2] and not a[3]]
+        texts = [row[1] for row in rows]
+        edited = [(texts[i][:len(texts[i]) - len(texts[i]) // 3] + texts[i + 1][:len(texts[i]) // 3]).encode()
+                  for i in pairs]
+        own, others = fingerprints([t.encode() for t in texts], ranks), fingerprints(edited, ranks)
+        found = [(None if rows[i][0] == -2**63 else rows[i][0], len(texts[i]), sha256(new).hexdigest(),
+                  own[i].tobytes().hex(), other.tobytes().hex(), likeness(own[i], other), likeness(own[i], own[i + 1]))
+                 for i, new, other in zip(pairs, edited, others)]
+        columns = zip(*found) if found else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = lambda found: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
-        found, last = [], None
+        held, size = [], 0
         for row in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
-            doc, content, part, guest = row
-            own = None
-            if last and last[2] == part and not last[3]:
-                own = fingerprint(content.encode(), ranks)
-                before, size = last[1], len(last[1])
-                edited = (before[:size - size // 3] + content[:size // 3]).encode()
-                other = fingerprint(edited, ranks)
-                mine = last[4] if last[4] is not None else fingerprint(before.encode(), ranks)
-                found.append((None if last[0] == -2**63 else last[0], size, sha256(edited).hexdigest(),
-                              mine.tobytes().hex(), other.tobytes().hex(),
-                              likeness(mine, other), likeness(mine, own)))
-                if len(found) >= _BATCH_ROWS:
-                    yield made(found)
-                    found = []
-            last = (*row, own)
-        if found:
-            yield made(found)
+            held.append(row)
+            size += len(row[1])
+            if size >= _BLOCK and len(held) > 1:
+                yield compared(held)
+                held, size = held[-1:], len(row[1])
+        if held:
+            yield compared(held)
 
     return (_in_ranges(rows).repartition("range")
             .sortWithinPartitions("range", "guest", F.desc("doc_id"), F.xxhash64("text"))

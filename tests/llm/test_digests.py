@@ -13,12 +13,15 @@ def made_up_text(seed: int, length: int) -> bytes:
     return " ".join(words)[:length].encode()
 
 
-RANKS = digests.rarity_ranks(digests.level_counts(made_up_text(0, 50_000)))
+RANKS = digests.rarity_ranks(np.bincount(digests.entropy_levels(made_up_text(0, 50_000)), minlength=digests.LEVELS + 1))
 
 
 def test_entropy_of_every_window():
-    data = np.frombuffer(made_up_text(1, 400) + b"a" * 100 + made_up_text(2, 100), np.uint8)
-    for i, level in enumerate(digests.entropy_levels(data)):
+    text = made_up_text(1, 70_000) + b"a" * 100 + made_up_text(2, 100)
+    data, levels = np.frombuffer(text, np.uint8), digests.entropy_levels(text)
+    assert len(levels) == len(text) - digests.WINDOW + 1
+    for i in [*range(0, 70_000, 101), *range(65_500, 65_600), *range(69_900, len(levels))]:
+        level = levels[i]
         share = np.unique(data[i:i + digests.WINDOW], return_counts=True)[1] / digests.WINDOW
         assert abs(level + (share * np.log2(share)).sum() * digests.LEVELS / 6) <= 0.51
 
@@ -27,11 +30,11 @@ def test_likeness_follows_the_shared_part():
     for length in (40, 300, 3_000, 60_000):
         one, other = made_up_text(3, length), made_up_text(4, length)
         mixed = one[:length * 2 // 3] + other[:length // 3]
-        a, b, c = (digests.fingerprint(x, RANKS) for x in (one, other, mixed))
+        a, b, c = digests.fingerprints([one, other, mixed], RANKS)
         assert digests.likeness(a, a) == 1
         assert 0.35 < digests.likeness(a, c) <= (0.95 if length > 40 else 1)
         assert digests.likeness(a, b) < 0.25
-    empty = digests.fingerprint(b"", RANKS)
+    empty, = digests.fingerprints([b""], RANKS)
     assert digests.likeness(empty, empty) == 1 and digests.likeness(empty, a) == 0
 
 
