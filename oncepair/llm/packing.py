@@ -23,8 +23,10 @@ from oncepair.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-_BATCH_BYTES = 16 << 20
-_MOST_CELLS = 4_000_000
+# What a task holds at a time besides the batch it was given.
+_BATCH_BYTES = 4 << 20
+_BATCH_ROWS = 1_000
+_MOST_CELLS = 500_000
 
 
 class Rounds:
@@ -148,11 +150,9 @@ def pack(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_TOKENS, doc_id
     queued = tokenized.join(bases, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _BATCH_ROWS) for b in batches for i in range(0, b.num_rows, _BATCH_ROWS)):
             doc, start, tokens, ids = (batch.column(i) for i in (0, 2, 3, 4))
             own = np.array([number[s] for s in batch.column(1).to_pylist()])
-            if not len(own):
-                continue
             which, first, size, place = rounds.pieces(own, start.to_numpy(), tokens.to_numpy())
             # The pieces follow each other as the ids do, so these are cut by offsets alone.
             bounds = np.concatenate([[0], np.cumsum(size) * 4]).astype(np.int64)

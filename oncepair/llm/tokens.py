@@ -15,7 +15,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # White space to Python's expressions, but not to the tokenizer's.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_LONGEST_KEPT, _MOST_KEPT = 40, 300_000
+_LONGEST_KEPT, _MOST_KEPT = 40, 200_000
 
 
 class Encoder(dict):
