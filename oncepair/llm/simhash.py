@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     prints = saved(fingerprints(docs, doc_id, text, shingle), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(links(classes.select("fingerprint"), max_bits))
+    roots = connected_components(saved(links(classes.select("fingerprint"), max_bits), "links"))
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
