@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oncepair import session
 from oncepair.operators import consume_once as co
-from oncepair.plans import audits, log_quality, pairing, runs, wire
+from oncepair.plans import audits, landings, log_quality, pairing, runs, wire
 from oncepair.sources import logs
 from oncepair.streaming import runs as streaming_runs
 from oncepair.streaming import topics
@@ -291,6 +291,17 @@ def upsert_pending_store(spark: SparkSession, tables: str) -> DataFrame:
                                      session.run_folder(spark, "upsert_pending_store"))
 
 
+def run_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """The flagship job as one batch run per landing, with what each run did."""
+    return landings.run_ledger(spark, tables, session.run_folder(spark, "run_ledger"))
+
+
+def correct_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """Changes that bring the output of late and reordered landings into timestamp order."""
+    return landings.correct_rated_movies(spark, logs.read_landed_log(spark, tables),
+                                         session.run_folder(spark, "correct_rated_movies"))
+
+
 # Wire format --------------------------------------------------------------------------
 
 def _wire(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -347,6 +358,18 @@ def stream_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
         spark, *_log_sources(tables), session.run_folder(spark, "stream_rated_movies"))
 
 
+def stream_record_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """What each record's arrival did, written with every micro-batch."""
+    return streaming_runs.stream_record_outcomes(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_record_outcomes"))
+
+
+def stream_interleaved_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """The flagship job as a stream in log-reader order."""
+    return streaming_runs.stream_interleaved_rated_movies(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_interleaved_rated_movies"))
+
+
 def stream_pending_records(spark: SparkSession, tables: str) -> DataFrame:
     """The waiting records the pairing stream holds, read from its checkpoint."""
     return streaming_runs.stream_pending_records(
@@ -383,5 +406,5 @@ def topic_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "annotations", "co", "session",
-                            "log_quality", "pairing", "runs", "wire", "logs", "F",
+                            "landings", "log_quality", "pairing", "runs", "wire", "logs", "F",
                             "streaming_runs", "topics")]

@@ -34,21 +34,6 @@ def copies_across_batches(landed_log: DataFrame) -> DataFrame:
         F.max("gap").cast("long").alias("longest_gap"))
 
 
-def first_landings(landed_log: DataFrame) -> DataFrame:
-    """Keyed pairing records of both topics, each as it landed first, with its landing."""
-    value = F.col("value")
-    place = ("topic", "partition", "offset")
-    # The position never changes between landings, but any other column may.
-    rest = F.struct("landing", "key", "ts", "value", "headers")
-    first = (landed_log.groupBy(*place).agg(F.min_by(rest, "landing").alias("_first"))
-             .select(*place, "_first.*"))
-    return co.drop_null_keys(first).select(
-        "key", F.when(F.col("topic") == "movies", F.lit(logs.LEFT)).otherwise(F.lit(logs.RIGHT)).alias("side"),
-        value.isNull().alias("is_tombstone"), value["title"].alias("title"), value["rating"].alias("rating"),
-        value["movieId"].alias("movie_id"), value["score"].alias("score"),
-        "ts", "partition", "offset", "headers", "landing")
-
-
 def copartition_check(landed_log: DataFrame, threshold: int = pairing.THRESHOLD) -> DataFrame:
     """Keys in several partition numbers, with their rated movies under two rules.
 
@@ -56,7 +41,7 @@ def copartition_check(landed_log: DataFrame, threshold: int = pairing.THRESHOLD)
     ``source_rated`` when only those of the same partition number do, as in a
     system that keeps its waiting records per partition.
     """
-    records = first_landings(landed_log)
+    records = co.drop_null_keys(logs.first_landings(logs.landed_records(landed_log)))
 
     def rated(recs: DataFrame, name: str) -> DataFrame:
         arr = co.annotate_arrivals(recs, order_by=["landing", *co.DEFAULT_ORDER],

@@ -59,6 +59,7 @@ def _ts_between(lo: dt.datetime | None, hi: dt.datetime | None) -> F.Column:
 
 def run_step(spark: SparkSession, records: DataFrame, waiting: DataFrame | None,
              step_path: str, carried_first: bool = False,
+             order_by: Sequence[str] = co.DEFAULT_ORDER, every_arrival: bool = False,
              **engine) -> tuple[DataFrame, DataFrame]:
     """Pair one step's records after the waiting records of the step before.
 
@@ -70,32 +71,32 @@ def run_step(spark: SparkSession, records: DataFrame, waiting: DataFrame | None,
     the saved waiting records precede the step's records whatever their
     timestamps (arrival order between steps, as in a stream); otherwise all
     are ordered by timestamp, which is the same when steps are cut by time.
+    Columns of ``order_by`` that only ``records`` has are kept in the events.
+    With ``every_arrival``, the events are all of the step's records, those that
+    wait, find nothing or have no key included.
     """
-    step = records.select(*RECORD_COLUMNS).withColumn("from_waiting", F.lit(False))
+    further = [c for c in order_by if c not in RECORD_COLUMNS]
+    step = records.select(*RECORD_COLUMNS, *further).withColumn("from_waiting", F.lit(False))
     if waiting is not None:
-        step = step.unionByName(waiting.select(*RECORD_COLUMNS)
-                                .withColumn("from_waiting", F.lit(True)))
-    if carried_first:
-        # A key holds at most one carried record; stamping it just before the
-        # step's earliest record sorts it first and keeps the order column a
-        # compact timestamp range, which the hot-key split cuts on.
-        first = records.agg(F.min(F.unix_micros("ts"))).first()[0]
-        start = (first if first is not None else 0) - 1
-        step = step.withColumn("arrival_key", F.when(
-            F.col("from_waiting"), F.lit(start)).otherwise(F.unix_micros("ts")))
-        engine = {"order_by": ["arrival_key", "side", "offset", "partition"], **engine}
-    arr = co.annotate_arrivals(step, **engine)
+        step = step.unionByName(waiting.select(*RECORD_COLUMNS).withColumn("from_waiting", F.lit(True)),
+                                allowMissingColumns=True)
+    # A key holds at most one carried record.
+    step = step.withColumn("is_new", ~F.col("from_waiting"))
+    arr = co.annotate_arrivals(step, order_by=["is_new", *order_by] if carried_first else order_by, **engine)
+    if every_arrival:
+        keyless = logs.distinct_positions(step.where(F.col("key").isNull()), ["side", "partition", "offset"])
+        arr = arr.unionByName(keyless.withColumn("outcome", F.lit(co.NO_KEY)), allowMissingColumns=True)
     waits = F.col("is_last") & F.col("outcome").isin(co.STORED, co.REPLACED)
-    kept = (arr.where(waits | F.col("outcome").isin(co.PAIRED, co.CONFLICT))
-            .withColumn("kind", F.when(waits, F.lit("waiting")).otherwise(F.lit("event"))))
+    kept = arr.withColumn("kind", F.when(waits, F.lit("waiting")).when(
+        F.col("outcome").isin(co.PAIRED, co.CONFLICT), F.lit("event")).otherwise(F.lit("other")))
+    if not every_arrival:
+        kept = kept.where(F.col("kind") != "other")
     kept.write.mode("overwrite").partitionBy("kind").parquet(step_path)
-    events = read_if_exists(spark, f"{step_path}/kind=event")
+    events = read_if_exists(spark, step_path if every_arrival else f"{step_path}/kind=event")
     if events is None:
         events = arr.limit(0)
-    events = events.where(~F.col("from_waiting")).drop("from_waiting")
-    if carried_first:
-        events = events.drop("arrival_key")
-    return events, waiting_of(spark, step_path)
+    return (events.where(~F.col("from_waiting")).drop("from_waiting", "is_new", "kind"),
+            waiting_of(spark, step_path))
 
 
 def waiting_of(spark: SparkSession, step_path: str) -> DataFrame:

@@ -169,6 +169,25 @@ def log_records(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     return movie_records(movie_log).unionByName(rating_records(rating_log))
 
 
+def landed_records(landed_log: DataFrame) -> DataFrame:
+    """Rows of both topics as pairing records, with the landing that delivered them."""
+    value = F.col("value")
+    return landed_log.select(
+        "key", F.when(F.col("topic") == "movies", F.lit(LEFT)).otherwise(F.lit(RIGHT)).alias("side"),
+        value.isNull().alias("is_tombstone"), value["title"].alias("title"), value["rating"].alias("rating"),
+        value["movieId"].alias("movie_id"), value["score"].alias("score"),
+        "ts", "partition", "offset", "headers", "landing")
+
+
+def first_landings(records: DataFrame) -> DataFrame:
+    """One row per log position, with the values of its earliest landing."""
+    place = ["side", "partition", "offset"]
+    # The position never changes between landings, but any other column may.
+    rest = F.struct(*[c for c in records.columns if c not in place])
+    return (records.groupBy(*place).agg(F.min_by(rest, "landing").alias("_first"))
+            .select(*place, "_first.*").select(*records.columns))
+
+
 def scan_movies(movie_log: DataFrame) -> DataFrame:
     """Typed movie records, one row per log position, tombstones and keyless kept."""
     return distinct_positions(movie_log).select(

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from oncepair.functions import avro
-from oncepair.plans import pairing, runs, wire
+from oncepair.operators import log_order
+from oncepair.plans import landings, pairing, runs, wire
 from oncepair.sources import logs
 from oncepair.streaming import pairing_stream as ps
 
@@ -37,6 +38,12 @@ RATED_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("headers", logs.HEADERS_TYPE),
 ])
 
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("side", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("key", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("outcome", T.StringType()),
+])
+
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("pairs", T.LongType()),
     T.StructField("passed", T.LongType()), T.StructField("censored", T.LongType()),
@@ -109,30 +116,34 @@ def _await(q) -> None:
 
 
 def start_pairing(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None],
-                  trigger: dict[str, str | bool], **engine) -> StreamingQuery:
+                  trigger: dict[str, str | bool],
+                  prepare: Callable[[DataFrame, int], DataFrame] = lambda new, _: new,
+                  **step) -> StreamingQuery:
     """Start pairing each micro-batch with the batch engine, carrying waiting records.
 
     The waiting records are the state: batch N writes its step table under
     ``checkpoint/steps``, holding its pairs and the records it leaves
     waiting, and starts from the waiting records of batch N-1, placed before
-    its own records. Records that an earlier batch had are left out. Batch N never changes the table of batch N-1, so a batch
-    replayed after a failure recomputes the same arrivals and overwrites its
-    own outputs: the sink content is exactly-once. ``on_batch`` receives the
-    batch's arrivals and its id and writes whatever the job emits.
+    its own records. Records that an earlier batch had are left out. Batch N
+    never changes the table of batch N-1, so a batch replayed after a failure
+    recomputes the same arrivals and overwrites its own outputs: the sink
+    content is exactly-once. ``on_batch`` receives the batch's arrivals and its
+    id and writes whatever the job emits; ``prepare`` may change the batch's
+    new records before they are paired. ``step`` goes to ``runs.run_step``.
     """
     steps = f"{folder}/checkpoint/steps"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         waiting = _previous_waiting(spark, steps, batch_id)
-        # The step reads the batch several times (its first timestamp, the
-        # hot-key sample, the pairing); keep it instead of re-reading the
-        # source. Lost blocks are recomputed from the batch's lineage.
+        # The step reads the batch several times (the positions, the hot-key
+        # sample, the pairing); keep it instead of re-reading the source. Lost
+        # blocks are recomputed from the batch's lineage.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new = first_deliveries(batch, f"{folder}/checkpoint/positions", batch_id)
+            new = prepare(first_deliveries(batch, f"{folder}/checkpoint/positions", batch_id), batch_id)
             arr, _ = runs.run_step(spark, new, waiting, _step_table(steps, batch_id),
-                                   carried_first=True, **engine)
+                                   carried_first=True, **step)
             on_batch(arr, batch_id)
         finally:
             batch.unpersist()
@@ -144,9 +155,9 @@ def start_pairing(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame,
 
 
 def micro_batch_pairing(stream: DataFrame, folder: str,
-                        on_batch: Callable[[DataFrame, int], None], **engine) -> None:
+                        on_batch: Callable[[DataFrame, int], None], **settings) -> None:
     """Pair everything available, as ``start_pairing`` does, and wait for the end."""
-    _await(start_pairing(stream, folder, on_batch, {"availableNow": True}, **engine))
+    _await(start_pairing(stream, folder, on_batch, {"availableNow": True}, **settings))
 
 
 def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -212,6 +223,68 @@ def start_rated_movies(spark: SparkSession, movie_source: str, rating_source: st
         f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict=on_conflict)), trigger)
 
 
+def stream_record_outcomes(spark: SparkSession, movie_source: str, rating_source: str,
+                           folder: str, **source) -> DataFrame:
+    """What the arrival of every record did, appended to a sink with its micro-batch."""
+    micro_batch_pairing(
+        log_stream(spark, movie_source, rating_source, **source), folder,
+        _sink_writer(f"{folder}/sink", lambda arr: arr.select(*OUTCOME_SCHEMA.fieldNames())),
+        every_arrival=True)
+    return _read_batches(spark, f"{folder}/sink", OUTCOME_SCHEMA)
+
+
+def running_clock(clocks: str) -> Callable[[DataFrame, int], DataFrame]:
+    """A step that adds ``order_ts``: the largest timestamp of a log partition up to the record.
+
+    The largest timestamp of every partition so far is one small row, kept under
+    ``clocks`` from batch to batch.
+    """
+    def add(new: DataFrame, batch_id: int) -> DataFrame:
+        spark, place = new.sparkSession, ["side", "partition"]
+        latest = new.groupBy(*place).agg(F.max("ts").alias("clock"))
+        before = runs.read_if_exists(spark, _step_table(clocks, batch_id - 1)) if batch_id else None
+        if before is not None:
+            latest = latest.unionByName(before).groupBy(*place).agg(F.max("clock").alias("clock"))
+        latest.write.mode("overwrite").parquet(_step_table(clocks, batch_id))
+        timed = log_order.running_max_ts(new)
+        if before is None:
+            return timed
+        return (timed.join(F.broadcast(before), place, "left")
+                .withColumn("order_ts", F.greatest("order_ts", "clock")))
+    return add
+
+
+def stream_interleaved_rated_movies(spark: SparkSession, movie_source: str, rating_source: str,
+                                    folder: str, **source) -> DataFrame:
+    """The flagship job as a stream in log-reader order, for logs whose timestamps go back."""
+    micro_batch_pairing(
+        log_stream(spark, movie_source, rating_source, **source), folder,
+        _sink_writer(f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict="discard")),
+        prepare=running_clock(f"{folder}/checkpoint/clocks"),
+        order_by=["order_ts", "side", "offset", "partition"], dedupe_positions=None)
+    return _read_batches(spark, f"{folder}/sink", RATED_SCHEMA)
+
+
+def start_live_rated_movies(spark: SparkSession, source: str, folder: str,
+                            trigger: dict[str, str | bool]) -> StreamingQuery:
+    """Start the flagship job over a folder where both topics land, at least once and in any order.
+
+    The folder may still be missing. The query goes on until it is stopped, and
+    carries on when it is started again with the same ``folder``; its output is
+    read with ``read_live_rated_movies``. A record counts as it landed first.
+    """
+    stream = logs.landed_records(logs.read_stream(spark, source, logs.LANDED_LOG_SCHEMA))
+    return start_pairing(
+        stream, folder, _sink_writer(f"{folder}/sink", landings.rated_movies), trigger,
+        prepare=lambda new, _: logs.first_landings(new), order_by=landings.LANDING_ORDER)
+
+
+def read_live_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """What the live job has written so far; empty before the first landing."""
+    rows = runs.read_if_exists(spark, f"{folder}/sink")
+    return spark.createDataFrame([], landings.RATED_SCHEMA) if rows is None else rows.drop("batch")
+
+
 def stream_pending_records(spark: SparkSession, movie_source: str, rating_source: str,
                            folder: str, engine: str = "micro_batch", **source) -> DataFrame:
     """Run the pairing stream, then read its waiting records from the checkpoint."""
