@@ -11,6 +11,9 @@ import tiktoken
 
 # How the vocabulary's texts are split before merging; a token never crosses a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The token that the vocabulary has besides those of its file, numbered after them.
+# It stands for itself in texts: they are split at it before anything else.
+ADDED = "<|endoftext|>"
 # The same splits where white space is concerned, with the rest of a word kept together.
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # White space to Python's expressions, but not to the tokenizer's.
@@ -26,7 +29,9 @@ class Encoder(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self._ids = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.lengths = array("I", [0] * (max(ranks.values()) + 1))
+        added = max(ranks.values()) + 1
+        self._added = array("I", [added]).tobytes()
+        self.lengths = array("I", [0] * added + [len(ADDED)])
         for token, i in ranks.items():
             self.lengths[i] = len(token)
 
@@ -40,6 +45,8 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit numbers."""
+        if ADDED in text:
+            return self._added.join(map(self.encode, text.split(ADDED)))
         if _SEPARATORS.search(text):
             return array("I", self._ids.encode_ordinary(text)).tobytes()
         return b"".join(map(self.__getitem__, _WORDS.findall(text)))

@@ -27,5 +27,12 @@ def test_counts_add_up_to_the_whole_encoding(docs, vocabulary):
             assert "".join(text[s["start"]:s["end"]] for s in sections) == text
 
 
+def test_added_token_is_one_token_of_its_line(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "one <|endoftext|>\n<|endoftext|> two")], "doc_id long, text string")
+    rows = attribution.section_tokens(docs, vocabulary).orderBy("section").collect()
+    # "one", " ", the added token and the line feed; then the added token and " two".
+    assert [(r["end"], r["tokens"]) for r in rows] == [(18, 4), (35, 2)]
+
+
 def test_empty_table(no_docs, vocabulary):
     assert attribution.section_tokens(no_docs, vocabulary).collect() == []

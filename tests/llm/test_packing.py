@@ -13,14 +13,14 @@ from oncepair.llm.tokens import encoder
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_encoder_equals_the_tokenizer(vocabulary, tokenizer, docs):
     texts = [r["text"] or "" for r in docs.collect()]
-    texts += ["a  \n b \n\n\n c  d　　e \x1c\x1d f", "it's   they'll\t\tgo 12345 ", " ", "<|endoftext|>", "\r\n" * 9]
+    texts += ["a  \n b \n\n\n c  d　　e \x1c\x1d f", "it's   they'll\t\tgo 12345 ", " ", "\r\n" * 9]
+    texts += ["<|endoftext|>", "one <|endoftext|> two", "<|endoftext|><|endoftext|>\n\n a<|endoftext|",
+              "a \x1c<|endoftext|> \x1d b  "]
     for text in texts:
         ids = np.frombuffer(encoder(vocabulary).encode(text), np.uint32).tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
