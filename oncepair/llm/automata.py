@@ -21,6 +21,8 @@ class Automaton:
         self.count: list[dict[str, int]] = [{}]
         self.ends, self.seen = [0], [0]
         self.slack = sqrt(0.5 * log(2 / doubt))
+        # How far frequencies may be off with so many examples.
+        self.error = self.slack / sqrt(max(1, len(examples)))
         for text in examples:
             self._add(text)
         self._merge_states()

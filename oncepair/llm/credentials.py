@@ -23,15 +23,14 @@ from oncepair.llm.automata import Automaton
 KINDS = ("assign", "access", "hex")
 LEARNED = "format"
 EXAMPLES_PER_KIND = 500
-# With fewer examples, an automaton says little about a format.
-FEWEST_EXAMPLES = 50
 LONGEST_EXAMPLE = 100
 # Values that the patterns find have so many characters at least.
 LEAST_LENGTH = 6
 # Strings from this length on are scored for every format, shorter ones only for formats as short.
 LONG = 16
 _MOST_KEPT = 200_000
-# How much likelier (as a logarithm) a credential must be than an ordinary string.
+# How much likelier (as a logarithm) a credential must be than an ordinary string,
+# besides what its automaton may be off at each character with so few examples.
 MARGIN = 7.0
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -108,13 +107,13 @@ class Formats(dict):
         super().__init__()
         self.ordinary = {kind: Automaton(examples.get(kind, [])) for kind in ("long", "short")}
         self.learned = [(Automaton(values), min(LONG, *map(len, values)))
-                        for kind, values in sorted(examples.items())
-                        if kind in KINDS and len(values) >= FEWEST_EXAMPLES]
+                        for kind, values in sorted(examples.items()) if kind in KINDS]
         self.least = min((least for _, least in self.learned), default=LONG)
 
     def __missing__(self, value: str) -> bool:
-        usual = self.ordinary["long" if len(value) >= LONG else "short"].log_likelihood(value)
-        fits = any(len(value) >= least and a.log_likelihood(value) > usual + MARGIN for a, least in self.learned)
+        usual = self.ordinary["long" if len(value) >= LONG else "short"].log_likelihood(value) + MARGIN
+        fits = any(len(value) >= least and a.log_likelihood(value) > usual + len(value) * a.error
+                   for a, least in self.learned)
         if len(value) <= LONGEST_EXAMPLE:
             if len(self) >= _MOST_KEPT:
                 self.clear()
@@ -135,9 +134,9 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     Kinds are those of the patterns and `format` for learned formats. Secrets
     are ordered by start, then by kind. Those of different kinds may overlap,
     but learned ones never overlap others. A null or empty text has none, and
-    repeated rows are scanned each time. A kind of which the whole table has
-    fewer than FEWEST_EXAMPLES different values teaches no format. The texts
-    are read twice, first for examples.
+    repeated rows are scanned each time. The fewer different values of a kind the
+    whole table has, the clearer others must have its format. The texts are read
+    twice, first for examples.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     formats = Formats(_examples(docs))
