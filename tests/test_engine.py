@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from conftest import T0, build_logs
+from log_cases import T0, build_logs
 from oncepair.operators import consume_once as co
 from oncepair.plans import pairing
 from oncepair.sources import logs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import build_logs
+from log_cases import build_logs
 from oncepair import jobs
 from oncepair.plans import landings, pairing, runs as batch_runs
 from oncepair.sources import logs

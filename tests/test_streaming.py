@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import build_logs
+from log_cases import build_logs
 from oncepair.plans import pairing, wire
 from oncepair.sources import logs
 from oncepair.streaming import runs, topics
