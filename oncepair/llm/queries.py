@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncepair.llm import (
-    attribution, credentials, digests, language, mixing, nearest, packing, sharding, simhash, toxicity)
+    attribution, credentials, digests, language, mixing, nearest, negatives, packing, repeated_lines,
+    resampling, sharding, simhash, toxicity)
 
 SHARDS = 40
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -98,12 +99,32 @@ def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         .alias("base_sha256"), listed("secrets").alias("spans"))
 
 
+def _rounded(embeddings: DataFrame) -> DataFrame:
+    """Embeddings as whole numbers in a column `vector`, without those that hold no finite numbers."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return embeddings.where(usable).withColumn(
+        "vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 best partners of every 50th vector, by inner product of the rounded vectors."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _read(spark, sf_dir, "embeddings").where(usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
-    return nearest.top_k(vectors, "vec_id % 50 = 0", k=5)
+    return nearest.top_k(_rounded(_read(spark, sf_dir, "embeddings")), "vec_id % 50 = 0", k=5)
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every 100th vector and its 5 best partners, the 10 best of other labels that are not too close."""
+    return negatives.hard_negatives(_rounded(embeddings), "vec_id % 100 = 0")
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's importance for a draw of 5 in 100 that resembles the benchmark's texts."""
+    return resampling.resample(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))
+
+
+def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines of every document go because many others have them, and a digest of the rest."""
+    kept = repeated_lines.drop_repeated_lines(_read(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
