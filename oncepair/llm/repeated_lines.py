@@ -50,28 +50,28 @@ def _lines(text: Column) -> Column:
 
 def _long_key(line: Column, least_chars: int) -> Column:
     """128-bit hash of a line's key; null for a short one."""
-    key = F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
+    key = F.btrim(line, F.lit(WHITE_SPACE))
+    # Where all is ASCII, the faster function does the same.
+    lower = F.when(F.octet_length(key) == F.char_length(key), F.lower(key)).otherwise(
+        F.translate(key, ascii_uppercase, ascii_lowercase))
     # The second hash starts from another state, so the two are independent.
-    both = F.struct(F.xxhash64(key).alias("one"), F.xxhash64(F.lit(1), key).alias("two"))
+    both = F.struct(F.xxhash64(lower).alias("one"), F.xxhash64(F.lit(1), lower).alias("two"))
     return F.when(F.char_length(key) >= least_chars, both)
 
 
-def _shared_lines(docs: DataFrame, least_chars: int, least_documents: int) -> DataFrame:
+def _shared_lines(docs: DataFrame, least_documents: int) -> DataFrame:
     """Each long line that enough documents have, how many do, and the largest id among them."""
-    keys = F.transform(_lines(F.col("text")), lambda line: _long_key(line, least_chars))
-    return (docs.select("doc_id", F.explode(F.array_distinct(F.array_compact(keys))).alias("line"))
+    return (docs.select("doc_id", F.explode(F.array_distinct(F.array_compact("keys"))).alias("line"))
             .groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
             .where(F.col("documents") >= least_documents))
 
 
-def _dropped_places(docs: DataFrame, shared: DataFrame, least_chars: int) -> DataFrame:
+def _dropped_places(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Positions of the shared lines in every document but the one that keeps them."""
     total = shared.agg(F.sum("documents")).first()[0] or 0
     is_common = F.col("documents") > total // COMMON_LINES
     common, others = F.broadcast(shared.where(is_common)), shared.where(~is_common)
-    places = (docs.select("doc_id", "row", F.posexplode(_lines(F.col("text"))).alias("place", "text"))
-              .select("doc_id", "row", "place", _long_key(F.col("text"), least_chars).alias("line"))
-              .where("line is not null"))
+    places = docs.select("doc_id", "row", F.posexplode("keys").alias("place", "line")).where("line is not null")
     found = places.join(common, "line").unionByName(
         places.join(common, "line", "left_anti").join(others, "line"))
     return (found.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
@@ -93,8 +93,9 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 40, least_documents:
     """
     row = F.struct("doc_id", F.xxhash64("text").alias("text"))
     docs = docs.select("doc_id", "text", row.alias("row"))
-    shared = saved(_shared_lines(docs, least_chars, least_documents), "shared_lines")
-    dropped = _dropped_places(docs, shared, least_chars)
+    keys = F.transform(_lines(F.col("text")), lambda line: _long_key(line, least_chars))
+    hashed = saved(docs.select("doc_id", "row", keys.alias("keys")), "line_keys")
+    dropped = _dropped_places(hashed, saved(_shared_lines(hashed, least_documents), "shared_lines"))
     # The lines are split before the join, so that they can be picked by position after it.
     split = docs.select("doc_id", "row", _lines(F.col("text")).alias("lines")).join(dropped, "row", "left")
     none = F.array().cast("array<int>")
