@@ -55,6 +55,7 @@ WITHDREW = "withdrew"
 NOTHING = "nothing"
 CONFLICT = "conflict"
 NO_KEY = "no_key"
+OUTCOMES = (PAIRED, STORED, REPLACED, WITHDREW, NOTHING, CONFLICT, NO_KEY)
 
 DEFAULT_SPLIT_ROWS = 2_000_000
 

@@ -3,25 +3,27 @@
 The ``stream_*`` jobs run their query over everything available
 (``availableNow``) and return the committed sink content.
 ``start_rated_movies`` starts the flagship job and leaves it running, with the
-trigger it is given; both continue from the same checkpoint.
+trigger it is given; both continue from the same checkpoint. Sinks are Spark's
+own file sinks, so a micro-batch that runs again after a failure adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from oncepair.functions import avro
-from oncepair.operators import log_order
+from oncepair.operators import consume_once as co
 from oncepair.plans import landings, pairing, runs, wire
+from oncepair.session import RECOMMENDED_CONF
 from oncepair.sources import logs
 from oncepair.streaming import pairing_stream as ps
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+NOW = {"availableNow": True}
+
 MATCH_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("score", T.IntegerType()), T.StructField("side", T.StringType()),
@@ -50,6 +52,13 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("conflicts", T.LongType()),
 ])
 
+FRAMED_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("side", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("headers", logs.HEADERS_TYPE),
+])
+
 
 def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,154 +68,45 @@ def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
         logs.read_stream(spark, rating_source, logs.RATING_LOG_SCHEMA, max_files_per_trigger))
 
 
-def _mark_completed(spark: SparkSession, steps: str, batch_id: int) -> None:
-    """Record that all outputs of ``batch_id`` are written; earlier marks stay."""
-    (spark.createDataFrame([(batch_id,)], "completed long")
-     .write.mode("overwrite").parquet(f"{steps}/_marks/mark={batch_id}"))
-
-
-def _latest_batch(spark: SparkSession, steps: str) -> int | None:
-    """The last completed micro-batch (None before any)."""
-    marks = runs.read_if_exists(spark, f"{steps}/_marks")
-    return None if marks is None else marks.agg(F.max("completed")).first()[0]
+def start(writer: DataStreamWriter, checkpoint: str, trigger: dict[str, str | bool]) -> StreamingQuery:
+    """Start a stateful query. Its state needs the RocksDB store, whatever the session's setting."""
+    spark = SparkSession.getActiveSession()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:  # a query keeps the settings it was started with
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
-def _step_table(steps: str, batch_id: int) -> str:
-    """Two tables take turns: a batch reads the one before it and replaces the one before that."""
-    return f"{steps}/turn={batch_id % 2}"
+def _append(rows: DataFrame, folder: str, trigger: dict[str, str | bool]) -> StreamingQuery:
+    """Append a stream's rows to ``folder/sink``."""
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/sink")
+    return start(writer, f"{folder}/checkpoint", trigger)
 
 
-def _previous_waiting(spark: SparkSession, steps: str, batch_id: int) -> DataFrame | None:
-    """The waiting records that batch ``batch_id - 1`` left; None before the first batch."""
-    if batch_id == 0:
-        return None
-    if runs.read_if_exists(spark, _step_table(steps, batch_id - 1)) is None:
-        raise RuntimeError(f"the step table of batch {batch_id - 1} is missing")
-    return runs.waiting_of(spark, _step_table(steps, batch_id - 1))
-
-
-def first_deliveries(batch: DataFrame, positions: str, batch_id: int, log: str = "side") -> DataFrame:
-    """The batch without records whose log position an earlier batch had.
-
-    A source that delivers at least once may land a record again, or late, after
-    higher offsets. Each batch's positions are kept as a narrow table, and a
-    batch is compared with those from its own lowest offsets on, which Parquet
-    finds by its statistics; so a batch at the end of the logs reads little of
-    what came before. A batch that runs again replaces its own positions.
-    """
-    spark, place = batch.sparkSession, [log, "partition", "offset"]
-    # One row for each partition of each log.
-    lowest = batch.groupBy(log, "partition").agg(F.min("offset").alias("offset")).collect()
-    seen = runs.read_if_exists(spark, positions)
-    new = batch
-    if seen is not None and lowest:
-        near = F.lit(False)
-        for row in lowest:
-            near = near | ((F.col(log) == row[log]) & (F.col("partition") == row["partition"])
-                           & (F.col("offset") >= row["offset"]))
-        new = batch.join(seen.where((F.col("batch") < batch_id) & near).select(*place), place, "left_anti")
-    batch.select(*place).distinct().write.mode("overwrite").parquet(f"{positions}/batch={batch_id}")
-    return new.select(*batch.columns)
-
-
-def _await(q) -> None:
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-
-
-def start_pairing(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None],
-                  trigger: dict[str, str | bool],
-                  prepare: Callable[[DataFrame, int], DataFrame] = lambda new, _: new,
-                  **step) -> StreamingQuery:
-    """Start pairing each micro-batch with the batch engine, carrying waiting records.
-
-    The waiting records are the state: batch N writes its step table under
-    ``checkpoint/steps``, holding its pairs and the records it leaves
-    waiting, and starts from the waiting records of batch N-1, placed before
-    its own records. Records that an earlier batch had are left out. Batch N
-    never changes the table of batch N-1, so a batch replayed after a failure
-    recomputes the same arrivals and overwrites its own outputs: the sink
-    content is exactly-once. ``on_batch`` receives the batch's arrivals and its
-    id and writes whatever the job emits; ``prepare`` may change the batch's
-    new records before they are paired. ``step`` goes to ``runs.run_step``.
-    """
-    steps = f"{folder}/checkpoint/steps"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        waiting = _previous_waiting(spark, steps, batch_id)
-        # The step reads the batch several times (the positions, the hot-key
-        # sample, the pairing); keep it instead of re-reading the source. Lost
-        # blocks are recomputed from the batch's lineage.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new = prepare(first_deliveries(batch, f"{folder}/checkpoint/positions", batch_id), batch_id)
-            arr, _ = runs.run_step(spark, new, waiting, _step_table(steps, batch_id),
-                                   carried_first=True, **step)
-            on_batch(arr, batch_id)
-        finally:
-            batch.unpersist()
-        _mark_completed(spark, steps, batch_id)
-
-    return (stream.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", f"{folder}/checkpoint/query")
-            .trigger(**trigger).start())
-
-
-def micro_batch_pairing(stream: DataFrame, folder: str,
-                        on_batch: Callable[[DataFrame, int], None], **settings) -> None:
-    """Pair everything available, as ``start_pairing`` does, and wait for the end."""
-    _await(start_pairing(stream, folder, on_batch, {"availableNow": True}, **settings))
-
-
-def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The rows of all committed batches of a sink written per batch id."""
-    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
-
-
-def _sink_writer(sink: str, emit: Callable[[DataFrame], DataFrame]):
-    def write(arr: DataFrame, batch_id: int) -> None:
-        emit(arr).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-    return write
+def _sink_after_all(spark: SparkSession, rows: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
+    """What the sink holds once everything available has gone through."""
+    _append(rows.select(*schema.fieldNames()), folder, NOW).awaitTermination()
+    return spark.read.schema(schema).parquet(f"{folder}/sink")
 
 
 def stream_match_once(spark: SparkSession, movie_source: str, rating_source: str,
-                      folder: str, engine: str = "micro_batch", **source) -> DataFrame:
-    """Pairs appended to a sink as they complete; returns the sink content.
-
-    ``engine='micro_batch'`` pairs each micro-batch in the JVM with a waiting
-    table; ``engine='state_store'`` keeps the waiting record per key in
-    Spark's state store and pairs in a Python state function (lower latency
-    per key, higher cost per record).
-    """
-    stream = log_stream(spark, movie_source, rating_source, **source)
-    if engine == "state_store":
-        events = ps.pairing_events(stream)
-        ps.run_to_sink(ps.match_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
-        return ps.read_sink(spark, f"{folder}/sink", MATCH_SCHEMA)
-    micro_batch_pairing(stream, folder, _sink_writer(f"{folder}/sink", pairing.match_once))
-    return _read_batches(spark, f"{folder}/sink", MATCH_SCHEMA)
+                      folder: str, **source) -> DataFrame:
+    """Pairs appended to a sink as they complete; returns the sink content."""
+    arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source))
+    return _sink_after_all(spark, pairing.match_once(arr), folder, MATCH_SCHEMA)
 
 
 def stream_rated_movies(spark: SparkSession, movie_source: str, rating_source: str,
-                        folder: str, engine: str = "micro_batch",
-                        on_conflict: str = "discard", **source) -> DataFrame:
+                        folder: str, on_conflict: str = "discard", **source) -> DataFrame:
     """The flagship job as a stream: rated movies appended as pairs complete.
 
-    With ``on_conflict='error'`` (micro-batch engine) a micro-batch holding a
-    tombstone conflict fails, which stops the query before that batch commits.
+    With ``on_conflict='error'`` a micro-batch holding a tombstone conflict
+    fails, which stops the query before that batch commits.
     """
-    stream = log_stream(spark, movie_source, rating_source, **source)
-    if engine == "state_store":
-        if on_conflict != "discard":
-            raise ValueError("the state_store engine discards conflicts")
-        events = ps.pairing_events(stream)
-        ps.run_to_sink(ps.rated_rows(events), f"{folder}/sink", f"{folder}/checkpoint")
-        return ps.read_sink(spark, f"{folder}/sink", RATED_SCHEMA)
-    micro_batch_pairing(stream, folder, _sink_writer(
-        f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict=on_conflict)))
-    return _read_batches(spark, f"{folder}/sink", RATED_SCHEMA)
+    arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source))
+    return _sink_after_all(spark, pairing.rated_movies(arr, on_conflict=on_conflict), folder, RATED_SCHEMA)
 
 
 def start_rated_movies(spark: SparkSession, movie_source: str, rating_source: str, folder: str,
@@ -218,51 +118,22 @@ def start_rated_movies(spark: SparkSession, movie_source: str, rating_source: st
     ``{"processingTime": "1 minute"}``. Rated movies are appended under
     ``folder/sink``. Started again with the same folder, the job carries on.
     """
-    stream = log_stream(spark, movie_source, rating_source, **source)
-    return start_pairing(stream, folder, _sink_writer(
-        f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict=on_conflict)), trigger)
+    arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source))
+    return _append(pairing.rated_movies(arr, on_conflict=on_conflict), folder, trigger)
 
 
 def stream_record_outcomes(spark: SparkSession, movie_source: str, rating_source: str,
                            folder: str, **source) -> DataFrame:
     """What the arrival of every record did, appended to a sink with its micro-batch."""
-    micro_batch_pairing(
-        log_stream(spark, movie_source, rating_source, **source), folder,
-        _sink_writer(f"{folder}/sink", lambda arr: arr.select(*OUTCOME_SCHEMA.fieldNames())),
-        every_arrival=True)
-    return _read_batches(spark, f"{folder}/sink", OUTCOME_SCHEMA)
-
-
-def running_clock(clocks: str) -> Callable[[DataFrame, int], DataFrame]:
-    """A step that adds ``order_ts``: the largest timestamp of a log partition up to the record.
-
-    The largest timestamp of every partition so far is one small row, kept under
-    ``clocks`` from batch to batch.
-    """
-    def add(new: DataFrame, batch_id: int) -> DataFrame:
-        spark, place = new.sparkSession, ["side", "partition"]
-        latest = new.groupBy(*place).agg(F.max("ts").alias("clock"))
-        before = runs.read_if_exists(spark, _step_table(clocks, batch_id - 1)) if batch_id else None
-        if before is not None:
-            latest = latest.unionByName(before).groupBy(*place).agg(F.max("clock").alias("clock"))
-        latest.write.mode("overwrite").parquet(_step_table(clocks, batch_id))
-        timed = log_order.running_max_ts(new)
-        if before is None:
-            return timed
-        return (timed.join(F.broadcast(before), place, "left")
-                .withColumn("order_ts", F.greatest("order_ts", "clock")))
-    return add
+    arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source), outcomes=co.OUTCOMES)
+    return _sink_after_all(spark, arr, folder, OUTCOME_SCHEMA)
 
 
 def stream_interleaved_rated_movies(spark: SparkSession, movie_source: str, rating_source: str,
                                     folder: str, **source) -> DataFrame:
     """The flagship job as a stream in log-reader order, for logs whose timestamps go back."""
-    micro_batch_pairing(
-        log_stream(spark, movie_source, rating_source, **source), folder,
-        _sink_writer(f"{folder}/sink", lambda arr: pairing.rated_movies(arr, on_conflict="discard")),
-        prepare=running_clock(f"{folder}/checkpoint/clocks"),
-        order_by=["order_ts", "side", "offset", "partition"], dedupe_positions=None)
-    return _read_batches(spark, f"{folder}/sink", RATED_SCHEMA)
+    arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source), running_clock=True)
+    return _sink_after_all(spark, pairing.rated_movies(arr, on_conflict="discard"), folder, RATED_SCHEMA)
 
 
 def start_live_rated_movies(spark: SparkSession, source: str, folder: str,
@@ -274,45 +145,26 @@ def start_live_rated_movies(spark: SparkSession, source: str, folder: str,
     read with ``read_live_rated_movies``. A record counts as it landed first.
     """
     stream = logs.landed_records(logs.read_stream(spark, source, logs.LANDED_LOG_SCHEMA))
-    return start_pairing(
-        stream, folder, _sink_writer(f"{folder}/sink", landings.rated_movies), trigger,
-        prepare=lambda new, _: logs.first_landings(new), order_by=landings.LANDING_ORDER)
+    arr = ps.arrivals(stream, turn="landing").withColumn("landing", F.col("turn").cast("int"))
+    return _append(landings.rated_movies(arr), folder, trigger)
 
 
 def read_live_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """What the live job has written so far; empty before the first landing."""
-    rows = runs.read_if_exists(spark, f"{folder}/sink")
-    return spark.createDataFrame([], landings.RATED_SCHEMA) if rows is None else rows.drop("batch")
+    rows = runs.read_if_exists(spark, f"{folder}/sink", landings.RATED_SCHEMA)
+    return spark.createDataFrame([], landings.RATED_SCHEMA) if rows is None else rows
 
 
 def stream_pending_records(spark: SparkSession, movie_source: str, rating_source: str,
-                           folder: str, engine: str = "micro_batch", **source) -> DataFrame:
+                           folder: str, **source) -> DataFrame:
     """Run the pairing stream, then read its waiting records from the checkpoint."""
-    stream_match_once(spark, movie_source, rating_source, folder, engine=engine, **source)
-    if engine == "state_store":
-        return (ps.waiting_state(spark, f"{folder}/checkpoint")
-                .select("key", "side", "ts", "partition", "offset"))
-    return (read_waiting(spark, folder)
-            .select("key", "side", "ts", "partition", "offset"))
+    stream_match_once(spark, movie_source, rating_source, folder, **source)
+    return read_waiting(spark, folder).select("key", "side", "ts", "partition", "offset")
 
 
 def read_waiting(spark: SparkSession, folder: str) -> DataFrame:
-    """The waiting records after the last committed micro-batch."""
-    steps = f"{folder}/checkpoint/steps"
-    last = _latest_batch(spark, steps)
-    if last is None:
-        return spark.createDataFrame([], runs.RECORD_SCHEMA)
-    return runs.waiting_of(spark, _step_table(steps, last))
-
-
-def daily_counts(events: DataFrame, threshold: int = 50) -> DataFrame:
-    """Per UTC day: pairs, passed, censored and conflicts among pairing events."""
-    pair = F.col("event") == ps.PAIR
-    return (events.groupBy(logs.utc_day(F.timestamp_micros("ts_us")).alias("day"))
-            .agg(F.count_if(pair).alias("pairs"),
-                 F.count_if(pair & (F.col("score") > threshold)).alias("passed"),
-                 F.count_if(pair & (F.col("score") <= threshold)).alias("censored"),
-                 F.count_if(F.col("event") == ps.CONFLICT).alias("conflicts")))
+    """The waiting records after the last committed micro-batch of a job."""
+    return ps.waiting_records(spark, f"{folder}/checkpoint")
 
 
 def _rebuild_day_table(spark: SparkSession, deltas: str, table: str) -> None:
@@ -323,32 +175,34 @@ def _rebuild_day_table(spark: SparkSession, deltas: str, table: str) -> None:
 
 
 def stream_daily_match_stats(spark: SparkSession, movie_source: str, rating_source: str,
-                             folder: str, engine: str = "micro_batch",
-                             **source) -> DataFrame:
+                             folder: str, **source) -> DataFrame:
     """Daily monitoring counts, updated after each micro-batch of the pairing stream.
 
     Each batch writes its own per-day counts under its batch id (a replayed
     batch overwrites its own counts), then the day table is rebuilt from all
     batches' counts, so the table is exactly-once across restarts.
     """
-    stream = log_stream(spark, movie_source, rating_source, **source)
-    deltas = f"{folder}/deltas"
-    table = f"{folder}/table"
-    if engine == "state_store":
-        def per_events(batch: DataFrame, batch_id: int) -> None:
-            daily_counts(batch).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
-            _rebuild_day_table(batch.sparkSession, deltas, table)
-        _await(ps.pairing_events(stream).writeStream.foreachBatch(per_events)
-               .option("checkpointLocation", f"{folder}/checkpoint")
-               .trigger(availableNow=True).start())
-    else:
-        def per_arrivals(arr: DataFrame, batch_id: int) -> None:
-            (pairing.daily_match_stats(arr).select(*DAILY_SCHEMA.fieldNames())
-             .write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}"))
-            _rebuild_day_table(arr.sparkSession, deltas, table)
-        micro_batch_pairing(stream, folder, per_arrivals)
-    return spark.read.schema(DAILY_SCHEMA).parquet(table).where(
-        (F.col("pairs") > 0) | (F.col("conflicts") > 0))
+    deltas, table = f"{folder}/deltas", f"{folder}/table"
+
+    def update(arr: DataFrame, batch_id: int) -> None:
+        (pairing.daily_match_stats(arr).select(*DAILY_SCHEMA.fieldNames())
+         .write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}"))
+        _rebuild_day_table(arr.sparkSession, deltas, table)
+
+    arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source))
+    start(arr.writeStream.foreachBatch(update), f"{folder}/checkpoint", NOW).awaitTermination()
+    return spark.read.schema(DAILY_SCHEMA).parquet(table)
+
+
+def classified_stream(spark: SparkSession, wire_source: str, registry: DataFrame, **source) -> DataFrame:
+    """A stream of framed records with their status and decoded fields, copies included."""
+    return wire.classify_frames(logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA, **source),
+                                registry, dedupe=False)
+
+
+def _quarantined(frames: DataFrame) -> DataFrame:
+    return frames.where(~F.col("status").isin("ok", "tombstone")).select(
+        "topic", "partition", "offset", "ts", F.col("status").alias("reason"), "schema_id")
 
 
 def stream_decode_records(spark: SparkSession, wire_source: str, registry: DataFrame,
@@ -358,84 +212,50 @@ def stream_decode_records(spark: SparkSession, wire_source: str, registry: DataF
     Each micro-batch writes both outputs under its batch id, so a replayed
     batch replaces its own output and every record lands once.
     """
-    stream = logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA,
-                              source.get("max_files_per_trigger"))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(batch, f"{folder}/positions", batch_id, "topic")
-        frames = wire.classify_frames(new, registry)
-        good = frames.where(F.col("status").isin("ok", "tombstone"))
-        wire.decoded_rows(good).write.mode("overwrite").parquet(
-            f"{folder}/decoded/batch={batch_id}")
-        (frames.where(~F.col("status").isin("ok", "tombstone"))
-         .select("topic", "partition", "offset", "ts", F.col("status").alias("reason"),
-                 "schema_id")
-         .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}"))
-
-    q = (stream.writeStream.foreachBatch(per_batch)
-         .option("checkpointLocation", f"{folder}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    stream = ps.first_deliveries(logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA, **source), "topic")
+    frames = wire.classify_frames(stream, registry, dedupe=False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs come from one pass over the micro-batch.
+        batch.persist()
+        try:
+            good = batch.where(F.col("status").isin("ok", "tombstone"))
+            wire.decoded_rows(good).write.mode("overwrite").parquet(f"{folder}/decoded/batch={batch_id}")
+            _quarantined(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    start(frames.writeStream.foreachBatch(write), f"{folder}/checkpoint", NOW).awaitTermination()
     return spark.read.parquet(f"{folder}/decoded").drop("batch")
 
 
-def wire_pairing(spark: SparkSession, stream: DataFrame, registry: DataFrame, folder: str,
-                 write_output: Callable[[DataFrame, int], None]) -> None:
-    """The byte-level flagship over a stream of framed records of both topics.
+def framed_rated_movies(frames: DataFrame, registry: DataFrame) -> DataFrame:
+    """The byte-level flagship over a stream of classified frames of both topics."""
+    subject = wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)
+    schema_id, spec = avro.latest_schemas(registry, [subject])[subject]
+    good = frames.where(F.col("topic").isin(wire.MOVIES_TOPIC, wire.RATINGS_TOPIC)
+                        & F.col("status").isin("ok", "tombstone"))
+    rated = pairing.pairs(ps.arrivals(wire.wire_records(good))).where(F.col("pair_score") > pairing.THRESHOLD)
+    frame = avro.encode_record(schema_id, spec, {"title": F.col("pair_title"), "rating": F.col("pair_score")})
+    return rated.select(F.col("key").cast("binary").alias("key"), frame.alias("value"),
+                        "side", "partition", "offset", "ts", "headers")
 
-    Each micro-batch classifies its frames, writes the bad ones to the
-    quarantine under its batch id, pairs the good ones after the waiting
-    records of the batch before, and hands the framed rated movies (key,
-    value, side, partition, offset, ts, headers) to ``write_output``.
+
+def start_quarantine(frames: DataFrame, folder: str, trigger: dict[str, str | bool]) -> StreamingQuery:
+    """Append the bad frames of a classified stream to ``folder/sink``, each once.
+
+    A query of its own, so that it can fall behind or restart without the pairing.
     """
-    out_id, out_spec = avro.latest_schemas(
-        registry, [wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
-    )[wire.subject(wire.OUTPUT_TOPIC, wire.MOVIE_RECORD)]
-    steps = f"{folder}/checkpoint/steps"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        bs = batch.sparkSession
-        new = first_deliveries(batch, f"{folder}/checkpoint/positions", batch_id, "topic")
-        # Everything below reads the decoded frames, which are kept instead of the raw ones.
-        frames = wire.classify_frames(new, registry).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pair_frames(bs, frames, batch_id)
-        finally:
-            frames.unpersist()
-        _mark_completed(bs, steps, batch_id)
-
-    def pair_frames(bs: SparkSession, frames: DataFrame, batch_id: int) -> None:
-        (frames.where(~F.col("status").isin("ok", "tombstone"))
-         .select("topic", "partition", "offset", "ts", F.col("status").alias("reason"),
-                 "schema_id")
-         .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}"))
-        good = frames.where(F.col("topic").isin(wire.MOVIES_TOPIC, wire.RATINGS_TOPIC)
-                            & F.col("status").isin("ok", "tombstone"))
-        waiting = _previous_waiting(bs, steps, batch_id)
-        recs = wire.wire_records(good).drop("key_bytes")
-        arr, _ = runs.run_step(bs, recs, waiting, _step_table(steps, batch_id), carried_first=True)
-        rated = pairing.pairs(arr).where(F.col("pair_score") > pairing.THRESHOLD)
-        frame = avro.encode_record(out_id, out_spec, {"title": F.col("pair_title"),
-                                                      "rating": F.col("pair_score")})
-        write_output(rated.select(F.col("key").cast("binary").alias("key"),
-                                  frame.alias("value"), "side", "partition", "offset", "ts",
-                                  "headers"), batch_id)
-
-    _await(stream.writeStream.foreachBatch(per_batch)
-           .option("checkpointLocation", f"{folder}/checkpoint/query")
-           .trigger(availableNow=True).start())
+    bad = _quarantined(frames).withColumn("headers", F.lit(None).cast(logs.HEADERS_TYPE))
+    return _append(ps.first_deliveries(bad, "topic").drop("headers"), folder, trigger)
 
 
 def stream_wire_rated_movies(spark: SparkSession, wire_source: str, registry: DataFrame,
                              folder: str, **source) -> DataFrame:
     """Framed records in, framed rated movies out, bad frames to a side output."""
-    stream = logs.read_stream(spark, wire_source, logs.WIRE_LOG_SCHEMA,
-                              source.get("max_files_per_trigger"))
-
-    def write(out: DataFrame, batch_id: int) -> None:
-        out.write.mode("overwrite").parquet(f"{folder}/sink/batch={batch_id}")
-
-    wire_pairing(spark, stream, registry, folder, write)
-    return spark.read.parquet(f"{folder}/sink").drop("batch")
+    frames = classified_stream(spark, wire_source, registry, **source)
+    queries = [_append(framed_rated_movies(frames, registry), folder, NOW),
+               start_quarantine(frames, f"{folder}/quarantine", NOW)]
+    for query in queries:
+        query.awaitTermination()
+    return spark.read.schema(FRAMED_SCHEMA).parquet(f"{folder}/sink")

@@ -55,7 +55,8 @@ def topic_rated_movies(spark: SparkSession, registry: DataFrame, folder: str,
     """Consume both topics and publish framed rated movies; returns what was published.
 
     With ``kafka_sink`` the records go to the output topic and the returned
-    frame is empty; otherwise they are written under ``folder/published``.
+    frame is empty; otherwise they are written under ``folder/sink``. Bad frames
+    go to ``folder/quarantine``.
     """
     if kafka_source:
         stream = kafka_frames(spark, kafka_source)
@@ -63,16 +64,16 @@ def topic_rated_movies(spark: SparkSession, registry: DataFrame, folder: str,
         stream = logs.read_stream(spark, landed_topics, logs.WIRE_LOG_SCHEMA)
     else:
         raise ValueError("give kafka_source options or a landed_topics path")
-
-    def write(out: DataFrame, batch_id: int) -> None:
-        records = as_kafka_records(out)
-        if kafka_sink:
-            records.write.format("kafka").options(**kafka_sink).save()
-        else:
-            records.write.mode("overwrite").parquet(f"{folder}/published/batch={batch_id}")
-
-    runs.wire_pairing(spark, stream, registry, folder, write)
+    frames = wire.classify_frames(stream, registry, dedupe=False)
+    writer = as_kafka_records(runs.framed_rated_movies(frames, registry)).writeStream
+    if kafka_sink:
+        writer = writer.format("kafka").options(**kafka_sink)
+    else:
+        writer = writer.format("parquet").option("path", f"{folder}/sink")
+    for query in (runs.start(writer, f"{folder}/checkpoint", runs.NOW),
+                  runs.start_quarantine(frames, f"{folder}/quarantine", runs.NOW)):
+        query.awaitTermination()
+    published = "key binary, value binary, topic string, headers array<struct<key:string,value:binary>>"
     if kafka_sink:
-        return spark.createDataFrame([], "key binary, value binary, topic string, "
-                                         "headers array<struct<key:string,value:binary>>")
-    return spark.read.parquet(f"{folder}/published").drop("batch")
+        return spark.createDataFrame([], published)
+    return spark.read.schema(published).parquet(f"{folder}/sink")

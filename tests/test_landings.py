@@ -110,8 +110,10 @@ def test_interleaved_stream_keeps_clocks_between_batches(spark, scratch):
         ml.where(half).coalesce(1).write.mode("append").parquet(f"{scratch}/m")
         rl.where(half).coalesce(1).write.mode("append").parquet(f"{scratch}/r")
         got = runs.stream_interleaved_rated_movies(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out")
-    clocks = spark.read.parquet(f"{scratch}/out/checkpoint/clocks/turn=1").where("side = 'L'")
-    assert {r.clock for r in clocks.collect()} == {r[0] for r in ml.where("offset <= 2").select("ts").collect()}
+    state = spark.read.format("statestore").option("operatorId", 1).option("stateVarName", "handled")
+    clocks = state.load(f"{scratch}/out/checkpoint").where("key.side = 'L'").select("value.clock").collect()
+    ahead = ml.where("offset <= 2").select(F.unix_micros("ts")).collect()
+    assert {r.clock for r in clocks} == {r[0] for r in ahead}
     assert got.count() > 0
 
 

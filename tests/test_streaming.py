@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from log_cases import build_logs
 from oncepair.plans import pairing, wire
 from oncepair.sources import logs
+from oncepair.streaming import pairing_stream as ps
 from oncepair.streaming import runs, topics
 
 CUTS = [dt.datetime(2026, 2, d, tzinfo=dt.timezone.utc) for d in (8, 15, 22)]
@@ -42,36 +45,30 @@ def landed(spark, sf0001, scratch):
     return ml, rl, f"{scratch}/movies", f"{scratch}/ratings", scratch
 
 
-@pytest.mark.parametrize("engine", ["micro_batch", "state_store"])
-def test_stream_equals_batch_over_many_micro_batches(spark, landed, engine):
+def test_stream_equals_batch_over_many_micro_batches(spark, landed):
     ml, rl, msrc, rsrc, scratch = landed
-    got = runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", engine=engine,
-                                   max_files_per_trigger=1)
+    got = runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", max_files_per_trigger=1)
     want = pairing.rated_movies(pairing.arrivals(ml, rl), on_conflict="discard")
     assert rows(got) == rows(want)
 
 
-@pytest.mark.parametrize("engine", ["micro_batch", "state_store"])
-def test_waiting_state_equals_pending_records(spark, landed, engine):
+def test_waiting_state_equals_pending_records(spark, landed):
     ml, rl, msrc, rsrc, scratch = landed
-    got = runs.stream_pending_records(spark, msrc, rsrc, f"{scratch}/out", engine=engine,
-                                      max_files_per_trigger=1)
+    got = runs.stream_pending_records(spark, msrc, rsrc, f"{scratch}/out", max_files_per_trigger=1)
     want = pairing.pending_records(pairing.arrivals(ml, rl))
     assert rows(got) == rows(want)
 
 
-@pytest.mark.parametrize("engine", ["micro_batch", "state_store"])
-def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf0001, scratch, engine):
+def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf0001, scratch):
     ml, rl = logs.read_movie_log(spark, sf0001), logs.read_rating_log(spark, sf0001)
     msrc, rsrc = f"{scratch}/movies", f"{scratch}/ratings"
     land_in_slices(ml, msrc, upto=2)
     land_in_slices(rl, rsrc, upto=2)
-    runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", engine=engine,
-                             max_files_per_trigger=1)
+    runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", max_files_per_trigger=1)
     bounds = [CUTS[1]]
     ml.where(F.col("ts") >= F.lit(bounds[0])).write.mode("append").parquet(msrc)
     rl.where(F.col("ts") >= F.lit(bounds[0])).write.mode("append").parquet(rsrc)
-    got = runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", engine=engine)
+    got = runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out")
     want = pairing.rated_movies(pairing.arrivals(ml, rl), on_conflict="discard")
     assert rows(got) == rows(want)
 
@@ -91,10 +88,12 @@ def test_wire_streams_equal_batch(spark, sf0001, scratch):
                                          max_files_per_trigger=1)
     assert rows(decoded) == rows(wire.decode_records(wl, reg, on_bad_frame="quarantine"))
     quarantine = spark.read.parquet(f"{scratch}/dec/quarantine").drop("batch")
-    assert rows(quarantine) == rows(wire.quarantine_bad_frames(wl, reg))
+    bad = rows(wire.quarantine_bad_frames(wl, reg))
+    assert rows(quarantine) == bad
     framed = runs.stream_wire_rated_movies(spark, src, reg, f"{scratch}/rated",
                                            max_files_per_trigger=1)
     assert rows(framed) == rows(wire.wire_rated_movies(wl, reg, on_bad_frame="quarantine"))
+    assert rows(spark.read.parquet(f"{scratch}/rated/quarantine/sink")) == bad
 
 
 def test_topic_replay_publishes_each_rated_movie_with_its_origin(spark, sf0001, scratch):
@@ -110,8 +109,7 @@ def test_topic_replay_publishes_each_rated_movie_with_its_origin(spark, sf0001,
     assert {r.topic for r in published.collect()} == {"rated_movies"}
 
 
-@pytest.mark.parametrize("engine", ["micro_batch", "state_store"])
-def test_edge_cases_stream_as_in_batch(spark, scratch, engine):
+def test_edge_cases_stream_as_in_batch(spark, scratch):
     from test_engine import EDGE_CASES
     cases = {name: arr for name, (arr, _, _) in EDGE_CASES.items()}
     ml, rl = build_logs(spark, cases)
@@ -120,8 +118,7 @@ def test_edge_cases_stream_as_in_batch(spark, scratch, engine):
     for n in range(1, 6):
         ml.where(F.col("offset") == n).write.mode("append").parquet(f"{scratch}/m")
         rl.where(F.col("offset") == n).write.mode("append").parquet(f"{scratch}/r")
-    got = runs.stream_match_once(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
-                                 engine=engine, max_files_per_trigger=1)
+    got = runs.stream_match_once(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out", max_files_per_trigger=1)
     assert rows(got) == rows(pairing.match_once(pairing.arrivals(ml, rl)))
 
 
@@ -136,29 +133,45 @@ def test_strict_stream_stops_at_a_conflict(spark, scratch):
 
 def test_crash_between_output_and_commit_repeats_nothing(spark, landed):
     ml, rl, msrc, rsrc, scratch = landed
-    sink = f"{scratch}/crash/sink"
-    # Made-up failure: the writer raises once, after batch 1's output is written.
-    failed = []
-
-    def write(arr, batch_id):
-        pairing.rated_movies(arr, on_conflict="discard").write.mode("overwrite").parquet(
-            f"{sink}/batch={batch_id}")
-        if batch_id == 1 and not failed:
-            failed.append(batch_id)
-            raise RuntimeError("simulated crash before commit")
-
-    def run():
-        runs.micro_batch_pairing(runs.log_stream(spark, msrc, rsrc, max_files_per_trigger=1),
-                                 f"{scratch}/crash", write)
-
-    with pytest.raises(Exception, match="simulated crash"):
-        run()
-    run()
-    got = spark.read.parquet(sink).drop("batch")
+    runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", max_files_per_trigger=1)
+    # Made-up failure: the last micro-batch wrote its output and state but was not committed.
+    commits = f"{scratch}/out/checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    got = runs.stream_rated_movies(spark, msrc, rsrc, f"{scratch}/out", max_files_per_trigger=1)
     want = pairing.rated_movies(pairing.arrivals(ml, rl), on_conflict="discard")
     assert rows(got) == rows(want)
 
 
+def test_a_micro_batch_writes_only_the_keys_it_touches(spark, scratch):
+    ml, rl = build_logs(spark, {f"k{i}": ["M:one", "M:two"] for i in range(200)})
+    ml.where("offset = 1").write.parquet(f"{scratch}/m")
+    rl.write.parquet(f"{scratch}/r")
+    runs.stream_match_once(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out")
+    ml.where("offset = 2 and key = 'k7'").write.mode("append").parquet(f"{scratch}/m")
+    query = runs.start_rated_movies(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out", runs.NOW)
+    query.awaitTermination()
+    pairing_state = [p for p in query.recentProgress if p["numInputRows"]][-1]["stateOperators"][0]
+    assert (pairing_state["numRowsTotal"], pairing_state["numRowsUpdated"]) == (200, 1)
+    waiting = {r.key: r.title for r in runs.read_waiting(spark, f"{scratch}/out").collect()}
+    assert len(waiting) == 200 and waiting["k7"] == "two" and waiting["k8"] == "one"
+
+
+def test_handled_offsets_are_kept_as_intervals():
+    rng = np.random.default_rng(4)
+    first = last = np.empty(0, np.int64)
+    seen = set()
+    for _ in range(60):
+        new = np.array(sorted(set(rng.integers(0, 300, 9).tolist()) - seen))
+        assert not ps.is_handled(first, last, new).any()
+        first, last = ps.with_offsets(first, last, new)
+        seen |= set(new.tolist())
+        assert ps.is_handled(first, last, np.arange(301)).tolist() == [i in seen for i in range(301)]
+        gaps = sum(i not in seen and i - 1 in seen for i in range(302))
+        assert len(first) == gaps and (first[1:] > last[:-1] + 1).all()
+
+
 def test_copies_and_late_records_of_later_batches(spark, scratch):
     ml, rl = build_logs(spark, {"a": ["M:one", "R:80", "M:two"], "b": ["M:x", "R:60"]})
     # Made-up landings: the rating of "a" lands again after it, with the next
