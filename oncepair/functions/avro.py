@@ -5,10 +5,10 @@ body written in the writer schema's field order. Ints are zig-zag varints,
 strings a zig-zag varint length then UTF-8 bytes, and a ``["null", T]`` union
 a zig-zag branch index then the value.
 
-Frame headers and encoding are plain Spark SQL expressions. Decoding walks a
-variable-length body, so it is a small Arrow-batched helper over the body
-bytes and a compact field spec; it handles flat records of strings, ints and
-nullable unions of them.
+Frame headers and encoding are plain Spark SQL expressions. Decoding walks
+variable-length bodies, so it is a helper over Arrow batches: it reads one field
+of all bodies of a schema at a time, never one record at a time. It handles flat
+records of strings, ints and nullable unions of them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,54 +97,6 @@ def spec_of_json(schema_json: str) -> str:
 
 # --- decoding -----------------------------------------------------------------------
 
-class _Truncated(Exception):
-    pass
-
-
-def _varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf):
-            raise _Truncated
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if b < 0x80:
-            return (acc >> 1) ^ -(acc & 1), pos
-        shift += 7
-        if shift > 63:
-            raise _Truncated
-
-
-def decode_body(body: bytes, spec: list[tuple[str, str, bool]]) -> dict[str, object] | None:
-    """Decode one body by its field spec; None if it is cut short or has an int of over 32 bits."""
-    pos = 0
-    out: dict[str, object] = {}
-    try:
-        for name, kind, nullable in spec:
-            if nullable:
-                branch, pos = _varint(body, pos)
-                if branch == 0:
-                    out[name] = None
-                    continue
-                if branch != 1:
-                    raise _Truncated
-            if kind == "int":
-                out[name], pos = _varint(body, pos)
-                if not -2**31 <= out[name] < 2**31:
-                    raise _Truncated
-            else:
-                n, pos = _varint(body, pos)
-                if n < 0 or pos + n > len(body):
-                    raise _Truncated
-                out[name] = body[pos:pos + n].decode("utf-8", errors="replace")
-                pos += n
-    except _Truncated:
-        return None
-    return out
-
-
 DECODED_TYPE = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("title", T.StringType()),
@@ -155,40 +109,126 @@ DECODED_TYPE = T.StructType([
 # Reader field names by writer field name.
 READER_FIELDS = {"title": "title", "rating": "rating", "movieId": "movie_id", "score": "score"}
 
+# A 64-bit varint has at most ten bytes, and only one bit in the last.
+_MOST_VARINT_BYTES = 10
+
+
+class _Bodies:
+    """Many bodies of one schema, read field by field: each step advances all bodies at once."""
+
+    def __init__(self, bodies: pa.Array):
+        bodies = bodies.cast(pa.large_binary())
+        _, offsets, data = bodies.buffers()
+        limits = np.frombuffer(offsets, np.int64, len(bodies) + 1, bodies.offset * 8)
+        self.data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+        self.place, self.end = limits[:-1].copy(), limits[1:]
+        self.ok = bodies.is_valid().to_numpy(zero_copy_only=False).copy()
+
+    def varints(self, rows: np.ndarray) -> np.ndarray:
+        """The next zig-zag varint of these bodies, 0 where a body is cut short."""
+        found, live = np.zeros(len(rows), np.uint64), np.flatnonzero(self.ok[rows])
+        for i in range(_MOST_VARINT_BYTES):
+            inside = self.place[rows[live]] < self.end[rows[live]]
+            self.ok[rows[live[~inside]]] = False
+            live = live[inside]
+            byte = self.data[self.place[rows[live]]]
+            self.place[rows[live]] += 1
+            found[live] |= (byte & 127).astype(np.uint64) << np.uint64(7 * i)
+            more = byte > 1 if i == _MOST_VARINT_BYTES - 1 else byte >= 128
+            live = live[more]
+        self.ok[rows[live]] = False
+        return (found >> np.uint64(1)).astype(np.int64) ^ -(found & np.uint64(1)).astype(np.int64)
+
+    def strings(self, rows: np.ndarray) -> pa.Array:
+        """The next length-prefixed string of these bodies."""
+        length = self.varints(rows)
+        fits = (length >= 0) & (length <= self.end[rows] - self.place[rows])
+        self.ok[rows[~fits]] = False
+        length = np.where(self.ok[rows], length, 0)
+        limits = np.concatenate([[0], np.cumsum(length)])
+        taken = np.repeat(self.place[rows] - limits[:-1], length) + np.arange(limits[-1])
+        self.place[rows] += length
+        texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [
+            None, pa.py_buffer(limits), pa.py_buffer(self.data[taken])])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # some text is not UTF-8
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+
+    def field(self, kind: str, nullable: bool) -> pa.Array:
+        """The next field of all bodies; null where the union's null branch is taken."""
+        rows = np.arange(len(self.ok))
+        if nullable:
+            branch = self.varints(rows)
+            self.ok &= (branch == 0) | (branch == 1)
+            rows = np.flatnonzero(branch == 1)
+        if kind == "string":
+            values = self.strings(rows)
+        else:
+            number = self.varints(rows)
+            self.ok[rows[(number < -2**31) | (number >= 2**31)]] = False
+            values = pa.array(number.astype(np.int32))
+        where = np.full(len(self.ok), -1)
+        where[rows] = np.arange(len(rows))
+        return values.take(pa.array(where, mask=where < 0))
+
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_bodies(body: pd.Series, spec: pd.Series) -> pd.DataFrame:
+def decode_columns(bodies: pa.Array, spec: list[tuple[str, str, bool]]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Fields of many bodies by name, and which bodies could be read.
+
+    A body cannot be read if it is null or cut short, or has an int of over 32
+    bits; what its fields hold then means nothing.
+    """
+    left = _Bodies(bodies)
+    fields = {name: left.field(kind, nullable) for name, kind, nullable in spec}
+    return left.ok, fields
+
+
+def decode_body(body: bytes, spec: list[tuple[str, str, bool]]) -> dict[str, object] | None:
+    """Decode a single body by its field spec; None if it cannot be read."""
+    ok, fields = decode_columns(pa.array([body], pa.binary()), spec)
+    return {name: values[0].as_py() for name, values in fields.items()} if ok[0] else None
+
+
+def _text_map(fields: dict[str, pa.Array], rows: int) -> pa.Array:
+    """One map from field name to text for each row; null without fields."""
+    kind = pa.map_(pa.string(), pa.string())
+    if not fields:
+        return pa.nulls(rows, kind)
+    each = np.arange(rows * len(fields))
+    values = pa.concat_arrays([v.cast(pa.string()) for v in fields.values()])
+    return pa.MapArray.from_arrays(
+        pa.array(np.arange(rows + 1, dtype=np.int32) * len(fields)), pa.array(list(fields) * rows),
+        values.take(pa.array(each % len(fields) * rows + each // len(fields)))).cast(kind)
+
+
+def _decoded(bodies: pa.Array, spec: str | None) -> pa.StructArray:
+    """The bodies of one schema in the columns of ``DECODED_TYPE``; null but for `ok` where unreadable."""
+    ok, fields = decode_columns(bodies, parse_spec(spec)) if spec else (np.zeros(len(bodies), bool), {})
+    known = {READER_FIELDS[name]: fields.pop(name) for name in READER_FIELDS if name in fields}
+    columns = [known.get(f.name, pa.nulls(len(bodies), pa.string() if f.dataType == T.StringType() else pa.int32()))
+               for f in DECODED_TYPE.fields[1:-1]]
+    columns = [pc.if_else(ok, c, None) for c in [*columns, _text_map(fields, len(bodies))]]
+    return pa.StructArray.from_arrays([pa.array(ok), *columns], DECODED_TYPE.fieldNames())
+
+
+@F.arrow_udf(DECODED_TYPE)
+def decode_bodies(body: pa.Array, spec: pa.Array) -> pa.Array:
     """Decode framed bodies (header stripped) by their writer field specs.
 
     Reader fields come out typed; other writer fields (kept for re-encoding)
     come out as text in ``other_fields``.
     """
-    parsed: dict[str, list[tuple[str, str, bool]]] = {}
-    cols: dict[str, list] = {"ok": [], "title": [], "rating": [], "movie_id": [], "score": [],
-                             "other_fields": []}
-    for b, s in zip(body, spec):
-        rec = None
-        if b is not None and s is not None:
-            if s not in parsed:
-                parsed[s] = parse_spec(s)
-            rec = decode_body(bytes(b), parsed[s])
-        cols["ok"].append(rec is not None)
-        vals = {READER_FIELDS[k]: v for k, v in (rec or {}).items() if k in READER_FIELDS}
-        for c in ("title", "movie_id"):
-            cols[c].append(vals.get(c))
-        for c in ("rating", "score"):
-            cols[c].append(vals.get(c))
-        other = {k: None if v is None else str(v)
-                 for k, v in (rec or {}).items() if k not in READER_FIELDS}
-        cols["other_fields"].append(other or None)
-    return pd.DataFrame({
-        "ok": cols["ok"],
-        "title": cols["title"],
-        "rating": pd.array(cols["rating"], dtype="Int32"),
-        "movie_id": cols["movie_id"],
-        "score": pd.array(cols["score"], dtype="Int32"),
-        "other_fields": cols["other_fields"],
-    })
+    specs = spec.dictionary_encode()
+    which = specs.indices.fill_null(-1).to_numpy()
+    order = np.argsort(which, kind="stable")
+    body, parts = body.take(pa.array(order)), []
+    for number in np.unique(which):
+        begin, end = np.searchsorted(which[order], [number, number + 1])
+        parts.append(_decoded(body.slice(begin, end - begin), specs.dictionary[number].as_py() if number >= 0 else None))
+    if not parts:
+        return _decoded(body, None)
+    return pa.concat_arrays(parts).take(pa.array(np.argsort(order)))
 
 
 # --- encoding -----------------------------------------------------------------------

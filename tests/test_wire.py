@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -42,6 +45,56 @@ def test_short_body_does_not_decode():
     assert avro.decode_body(b"", avro.parse_spec("score:int")) is None
 
 
+def _one_by_one(body: bytes, spec):
+    """A plain decoder of a single body, to compare with."""
+    place, out = 0, {}
+
+    def varint():
+        nonlocal place
+        value = shift = 0
+        while True:
+            byte = body[place]
+            place += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                if value >= 2**64:
+                    raise IndexError
+                return (value >> 1) ^ -(value & 1)
+            if shift == 70:
+                raise IndexError
+    try:
+        for name, kind, nullable in spec:
+            branch = varint() if nullable else 1
+            if branch not in (0, 1):
+                return None
+            out[name] = varint() if branch else None
+            if branch and kind == "int" and not -2**31 <= out[name] < 2**31:
+                return None
+            if branch and kind == "string":
+                length = out[name]
+                if not 0 <= length <= len(body) - place:
+                    return None
+                out[name] = body[place:place + length].decode("utf-8", "replace")
+                place += length
+    except IndexError:
+        return None
+    return out
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=14), st.sampled_from(
+    [bytes.fromhex(body) for *_, body in BODIES] + [b"\x80" * 9 + b"\x02", b"\x80" * 9 + b"\x01", b"\x02" * 9])),
+    min_size=1, max_size=12), st.sampled_from([spec for spec, *_ in BODIES] + ["a:?string,b:?int,c:string"]))
+def test_columns_decode_as_single_bodies_do(bodies, spec):
+    spec = avro.parse_spec(spec)
+    # A slice, so that the bodies do not begin with their buffer.
+    ok, fields = avro.decode_columns(pa.array([b"before", *bodies], pa.binary())[1:], spec)
+    for i, body in enumerate(bodies):
+        got = {name: values[i].as_py() for name, values in fields.items()} if ok[i] else None
+        assert got == (None if body is None else _one_by_one(body, spec))
+
+
 def _java_decode(spark, schema_json: str, body: bytes):
     """Decode with the Apache Avro library on the JVM, an independent decoder."""
     jvm = spark._jvm
