@@ -67,9 +67,11 @@ def match_on_rating(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Pairs completed by movies and by ratings, as one bag union."""
-    arr = _arrivals(spark, tables)
-    return pairing.merge_matches(pairing.match_on_movie(arr), pairing.match_on_rating(arr))
+    """Pairs completed by movies and by ratings, as one bag union of two parts of one table."""
+    matches = runs.write_table(spark, pairing.match_once(_arrivals(spark, tables)),
+                               session.run_folder(spark, "merge_matches"))
+    return pairing.merge_matches(pairing.completed_by(matches, logs.LEFT),
+                                 pairing.completed_by(matches, logs.RIGHT))
 
 
 def enrich_rating(spark: SparkSession, tables: str) -> DataFrame:

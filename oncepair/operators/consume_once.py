@@ -25,11 +25,12 @@ Hot keys
 A single key is processed in key order, so a key holding a large share of the
 rows would become one long task. Keys with more than ``split_rows`` records
 (found on a sample) are cut into contiguous chunks at quantiles of their
-sampled records, so bursts and stray timestamps leave the chunks even, and each
-chunk is a window partition of its own. Row numbers and the running maximum are
-prefix sums and prefix maxima, so each chunk is stitched to the ones before it
-by a per-chunk carry table (count, last record, last non-flip position) that is
-partitioned like the chunks, and the result is exactly that of an unsplit run.
+sampled records, so bursts and stray timestamps leave the chunks even. The cuts
+are few and broadcast, so every record knows its chunk before it is shuffled, and
+goes straight to the window partition of its key and chunk. Row numbers and the
+running maximum are prefix sums and prefix maxima, so each chunk is stitched to the
+ones before it by what these add up to: one broadcast row for each chunk (count,
+last record, last non-flip position). The result is exactly that of an unsplit run.
 """
 
 from __future__ import annotations
@@ -67,6 +68,9 @@ SAMPLE_PER_SPLIT = 256
 # Cuts are searched in two steps, so that a row is compared with few of them.
 CUTS_PER_GROUP = 256
 
+# All cuts together are broadcast. Beyond so many, chunks grow instead.
+MOST_CUTS = 100_000
+
 
 def _hot_key_cuts(keyed: DataFrame, order_by: list[str], split_rows: int) -> DataFrame | None:
     """Per hot key, the records where its chunks begin, in order; None without hot keys.
@@ -75,8 +79,8 @@ def _hot_key_cuts(keyed: DataFrame, order_by: list[str], split_rows: int) -> Dat
     threshold shows about ``SAMPLE_PER_SPLIT`` sampled rows; every so many of
     them there is a cut. This only balances the work: any cuts give the exact
     result, so a missed or extra key changes task sizes, never rows. The driver
-    gets one small row for each ``split_rows`` records of hot keys, and the
-    table's size is known to Spark, which picks the join by it.
+    gets one small row for each ``split_rows`` records of hot keys and passes on
+    at most ``MOST_CUTS`` of them, so the table can be broadcast.
     """
     fraction = min(1.0, SAMPLE_PER_SPLIT / split_rows)
     sample = keyed.sample(fraction=fraction, seed=17) if fraction < 1.0 else keyed
@@ -89,17 +93,17 @@ def _hot_key_cuts(keyed: DataFrame, order_by: list[str], split_rows: int) -> Dat
             .withColumn("n", F.count(F.lit(1)).over(in_key)).where(F.col("n") > threshold)
             .withColumn("i", F.row_number().over(in_key.orderBy("place")))
             .where(F.col("i") % per_chunk == 0))
+    found = sorted(cuts.select("key", "i", "place").collect(), key=lambda row: (row["key"], row["i"]))
     by_key: dict[str, list] = {}
-    for row in cuts.select("key", "i", "place").collect():
-        by_key.setdefault(row["key"], []).append((row["i"], row["place"]))
+    for row in found[::-(-len(found) // MOST_CUTS) or 1]:
+        by_key.setdefault(row["key"], []).append(row["place"])
     if not by_key:
         return None
     schema = T.StructType([
         T.StructField("key", T.StringType()),
         T.StructField("_cuts", T.ArrayType(sample.select(place.alias("place")).schema["place"].dataType)),
     ])
-    data = [(key, [p for _, p in sorted(found, key=lambda x: x[0])]) for key, found in by_key.items()]
-    return keyed.sparkSession.createDataFrame(data, schema)
+    return F.broadcast(keyed.sparkSession.createDataFrame(list(by_key.items()), schema))
 
 
 def _chunk_number(order_by: list[str]) -> Column:
@@ -148,33 +152,12 @@ def annotate_arrivals(records: DataFrame,
 
     hot = _hot_key_cuts(keyed, order_by, split_rows) if split_rows else None
     if hot is None:
-        staged = keyed.withColumn("_chunk", F.lit(0).cast("long"))
+        staged = _within_chunks(keyed.withColumn("_chunk", F.lit(0).cast("long")),
+                                order_by, lagged, dedupe_positions)
     else:
-        staged = (keyed.join(hot, "key", "left")
-                  .withColumn("_chunk", _chunk_number(order_by)).drop("_cuts"))
-
-    wc = Window.partitionBy("key", "_chunk").orderBy(*order_by)
-    if dedupe_positions:
-        same = [F.lag(c).over(wc) == F.col(c) for c in dedupe_positions]
-        dup = same[0]
-        for s in same[1:]:
-            dup = dup & s
-        staged = (staged.withColumn("_dup", F.coalesce(dup, F.lit(False)))
-                  .where(~F.col("_dup")).drop("_dup"))
-
-    staged = staged.withColumn("_lrn", F.row_number().over(wc))
-    for c in lagged:
-        staged = staged.withColumn(f"_lag_{c}", F.lag(c).over(wc))
-    staged = staged.withColumn("_next", F.lead(F.lit(1)).over(wc))
-    flip_local = ((F.col("_lrn") > 1) & ~F.col("_lag_is_tombstone")
-                  & (F.col("_lag_side") != F.col("side")))
-    staged = staged.withColumn(
-        "_brk", F.when((F.col("_lrn") > 1) & ~flip_local, F.col("_lrn")))
-    staged = (staged
-              .withColumn("_la_cur", F.max("_brk").over(
-                  wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_la_prev", F.max("_brk").over(
-                  wc.rowsBetween(Window.unboundedPreceding, -1))))
+        chunked = lambda how: (keyed.join(hot, "key", how)
+                               .withColumn("_chunk", _chunk_number(order_by)).drop("_cuts"))
+        staged = _within_chunks(chunked("left"), order_by, lagged, dedupe_positions)
 
     fix_cols = ["_off", "_g_first", "_carried", "_last_chunk",
                 *[f"_p_{c}" for c in lagged]]
@@ -182,9 +165,9 @@ def annotate_arrivals(records: DataFrame,
         for c in fix_cols:
             staged = staged.withColumn(c, F.lit(None))
     else:
-        fix = _chunk_carry(staged.where(F.col("_chunk") > 0), lagged)
-        # Both sides are partitioned by chunk, so the rows are not shuffled again.
-        staged = staged.join(fix, ["key", "_chunk"], "left")
+        # Only the hot keys' records are read here, and of them only what a chunk hands on.
+        fix = _chunk_carry(_within_chunks(chunked("inner"), order_by, lagged, dedupe_positions), lagged)
+        staged = staged.join(F.broadcast(fix), ["key", "_chunk"], "left")
 
     off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long"))
     g_first = F.coalesce(F.col("_g_first").cast("boolean"), F.lit(False))
@@ -224,6 +207,31 @@ def annotate_arrivals(records: DataFrame,
     return out.drop(*internal)
 
 
+def _within_chunks(records: DataFrame, order_by: list[str], lagged: list[str],
+                   dedupe_positions: Sequence[str] | None) -> DataFrame:
+    """What a record's place and predecessor inside its own chunk tell; copies are dropped."""
+    wc = Window.partitionBy("key", "_chunk").orderBy(*order_by)
+    if dedupe_positions:
+        same = [F.lag(c).over(wc) == F.col(c) for c in dedupe_positions]
+        dup = same[0]
+        for s in same[1:]:
+            dup = dup & s
+        records = (records.withColumn("_dup", F.coalesce(dup, F.lit(False)))
+                   .where(~F.col("_dup")).drop("_dup"))
+    records = records.withColumn("_lrn", F.row_number().over(wc))
+    for c in lagged:
+        records = records.withColumn(f"_lag_{c}", F.lag(c).over(wc))
+    records = records.withColumn("_next", F.lead(F.lit(1)).over(wc))
+    flip_local = ((F.col("_lrn") > 1) & ~F.col("_lag_is_tombstone")
+                  & (F.col("_lag_side") != F.col("side")))
+    return (records
+            .withColumn("_brk", F.when((F.col("_lrn") > 1) & ~flip_local, F.col("_lrn")))
+            .withColumn("_la_cur", F.max("_brk").over(
+                wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_la_prev", F.max("_brk").over(
+                wc.rowsBetween(Window.unboundedPreceding, -1))))
+
+
 def _chunk_carry(hot_rows: DataFrame, lagged: list[str]) -> DataFrame:
     """Per hot chunk: what it inherits from the chunks before it in its key."""
     last = F.struct(*[F.col(c) for c in lagged])

@@ -70,23 +70,19 @@ def match_once(arr: DataFrame, on_conflict: str = "discard") -> DataFrame:
         F.col("prev_offset").alias("partner_offset"))
 
 
-def _match_completed_by(arr: DataFrame, side: str) -> DataFrame:
-    return (pairs(arr).where(F.col("side") == side)
-            .select("key", F.col("pair_title").alias("title"),
-                    F.col("pair_score").alias("score"),
-                    "partition", "offset", "ts",
-                    F.col("prev_partition").alias("partner_partition"),
-                    F.col("prev_offset").alias("partner_offset")))
+def completed_by(matches: DataFrame, side: str) -> DataFrame:
+    """The pairs of ``match_once`` that a record of one side completed."""
+    return matches.where(F.col("side") == side).drop("side")
 
 
 def match_on_movie(arr: DataFrame) -> DataFrame:
     """Pairs completed by a movie arriving while a rating waited."""
-    return _match_completed_by(arr, logs.LEFT)
+    return completed_by(match_once(arr), logs.LEFT)
 
 
 def match_on_rating(arr: DataFrame) -> DataFrame:
     """Pairs completed by a rating arriving while a movie waited."""
-    return _match_completed_by(arr, logs.RIGHT)
+    return completed_by(match_once(arr), logs.RIGHT)
 
 
 def merge_matches(on_movie: DataFrame, on_rating: DataFrame) -> DataFrame:
