@@ -242,18 +242,39 @@ def sink_rated_movies(spark: SparkSession, movie_log: DataFrame, rating_log: Dat
     commit protocol keeps a failed attempt from leaving partial files. Rows
     of other runs are kept.
     """
-    rated = pairing.rated_movies(pairing.arrivals(movie_log, rating_log),
-                                 on_conflict="discard")
+    rated = write_table(spark, pairing.rated_movies(pairing.arrivals(movie_log, rating_log), on_conflict="discard"),
+                        f"{folder}/rated")
     table = f"{folder}/table"
     for _ in range(1 + retries):
         idempotent_append(spark, rated, table, ["side", "partition", "offset"])
     return spark.read.parquet(table).select(*rated.columns)
 
 
-def idempotent_append(spark: SparkSession, rows: DataFrame, table: str,
-                      key: list[str]) -> None:
-    """Append rows whose ``key`` is not yet in ``table``."""
-    existing = read_if_exists(spark, table)
-    new = rows if existing is None else (
-        rows.join(existing.select(*key), key, "left_anti").select(*rows.columns))
-    new.write.mode("append").parquet(table)
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows with the UTC day of their timestamp, by which output tables are partitioned."""
+    return rows.withColumn("day", logs.utc_day("ts"))
+
+
+def of_days(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table whose days occur in ``rows``; no other partition is read."""
+    return table.where(F.col("day").isin([r["day"] for r in rows.select("day").distinct().collect()]))
+
+
+def idempotent_append(spark: SparkSession, rows: DataFrame, table: str, key: list[str]) -> None:
+    """Append rows whose ``key`` is not yet in ``table``, which is partitioned by day.
+
+    A row's key comes with one timestamp, so only the days of ``rows`` are searched.
+    """
+    new, existing = by_day(rows), read_if_exists(spark, table)
+    if existing is not None:
+        new = new.join(of_days(existing, new).select(*key), key, "left_anti")
+    new.write.mode("append").partitionBy("day").parquet(table)
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, days: list[dt.date], table: str) -> None:
+    """Make ``rows`` all that the table holds of some days; other days keep their files."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+    left = {r["day"] for r in rows.select("day").distinct().collect()}
+    for day in set(days) - left:  # a day without rows is not overwritten above
+        rows.where(F.lit(False)).drop("day").write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")

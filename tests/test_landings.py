@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,9 +69,26 @@ def test_correction_leads_to_timestamp_order_and_then_finds_nothing(spark, sf000
     assert {(r.topic, r.partition, r.offset): ((r.old_title, r.old_rating), (r.new_title, r.new_rating))
             for r in listed} == {p: (old.get(p, (None, None)), new.get(p, (None, None)))
                                  for p in old.keys() | new.keys() if old.get(p) != new.get(p)}
-    corrected = spark.read.parquet(f"{scratch}/first/corrected")
+    corrected = spark.read.parquet(f"{scratch}/first/output")
     assert {(r.topic, r.partition, r.offset): (r.title, r.rating) for r in corrected.collect()} == new
-    assert landings.correct_output(spark, table, corrected, f"{scratch}/second").count() == 0
+    assert landings.correct_output(spark, table, f"{scratch}/first/output", f"{scratch}/second").count() == 0
+
+
+def test_only_days_with_changes_are_written_anew(spark, scratch):
+    rows = [("a", 1, "2026-02-01 10:00:00"), ("b", 2, "2026-02-01 11:00:00"), ("c", 3, "2026-02-02 10:00:00"),
+            ("d", 4, "2026-02-03 10:00:00")]
+    table = f"{scratch}/table"
+    made = spark.createDataFrame(rows, "key string, offset long, ts string").withColumn("ts", F.to_timestamp("ts"))
+    batch_runs.idempotent_append(spark, made, table, ["offset"])
+    files = lambda day: sorted(f for f in os.listdir(f"{table}/day=2026-02-0{day}") if f.endswith(".parquet"))
+    before = {day: files(day) for day in (1, 2, 3)}
+    kept = spark.createDataFrame([r for r in batch_runs.by_day(made).where("key = 'b'").collect()],
+                                 batch_runs.by_day(made).schema)
+    batch_runs.replace_days(spark, kept, [dt.date(2026, 2, 1), dt.date(2026, 2, 3)], table)
+    assert sorted(r.key for r in spark.read.parquet(table).collect()) == ["b", "c"]
+    assert files(2) == before[2] and files(1) != before[1]
+    batch_runs.idempotent_append(spark, made, table, ["offset"])
+    assert sorted(r.key for r in spark.read.parquet(table).collect()) == ["a", "b", "c", "d"]
 
 
 def test_live_job_starts_before_the_first_landing_and_ignores_repeats(spark, sf0001, scratch, landed):
