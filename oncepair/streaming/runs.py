@@ -68,9 +68,9 @@ def log_stream(spark: SparkSession, movie_source: str, rating_source: str,
         logs.read_stream(spark, rating_source, logs.RATING_LOG_SCHEMA, max_files_per_trigger))
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger: dict[str, str | bool]) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
+          trigger: dict[str, str | bool]) -> StreamingQuery:
     """Start a stateful query. Its state needs the RocksDB store, whatever the session's setting."""
-    spark = SparkSession.getActiveSession()
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     try:  # a query keeps the settings it was started with
@@ -82,7 +82,7 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict[str, str | bo
 def _append(rows: DataFrame, folder: str, trigger: dict[str, str | bool]) -> StreamingQuery:
     """Append a stream's rows to ``folder/sink``."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/sink")
-    return start(writer, f"{folder}/checkpoint", trigger)
+    return start(rows.sparkSession, writer, f"{folder}/checkpoint", trigger)
 
 
 def _sink_after_all(spark: SparkSession, rows: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
@@ -190,7 +190,7 @@ def stream_daily_match_stats(spark: SparkSession, movie_source: str, rating_sour
         _rebuild_day_table(arr.sparkSession, deltas, table)
 
     arr = ps.arrivals(log_stream(spark, movie_source, rating_source, **source))
-    start(arr.writeStream.foreachBatch(update), f"{folder}/checkpoint", NOW).awaitTermination()
+    start(spark, arr.writeStream.foreachBatch(update), f"{folder}/checkpoint", NOW).awaitTermination()
     return spark.read.schema(DAILY_SCHEMA).parquet(table)
 
 
@@ -225,7 +225,7 @@ def stream_decode_records(spark: SparkSession, wire_source: str, registry: DataF
         finally:
             batch.unpersist()
 
-    start(frames.writeStream.foreachBatch(write), f"{folder}/checkpoint", NOW).awaitTermination()
+    start(spark, frames.writeStream.foreachBatch(write), f"{folder}/checkpoint", NOW).awaitTermination()
     return spark.read.parquet(f"{folder}/decoded").drop("batch")
 
 

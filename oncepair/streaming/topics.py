@@ -70,7 +70,7 @@ def topic_rated_movies(spark: SparkSession, registry: DataFrame, folder: str,
         writer = writer.format("kafka").options(**kafka_sink)
     else:
         writer = writer.format("parquet").option("path", f"{folder}/sink")
-    for query in (runs.start(writer, f"{folder}/checkpoint", runs.NOW),
+    for query in (runs.start(spark, writer, f"{folder}/checkpoint", runs.NOW),
                   runs.start_quarantine(frames, f"{folder}/quarantine", runs.NOW)):
         query.awaitTermination()
     published = "key binary, value binary, topic string, headers array<struct<key:string,value:binary>>"
