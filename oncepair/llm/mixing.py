@@ -73,8 +73,9 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     `weigh` gets the sources in code point order, null last, and returns their
     weights. One row for each piece: row (unique to each document), doc_id,
     size (its document's words), source_size and target (words of its source,
-    there and wanted), copy (0 for the first time the document is used),
-    first_word and words (the piece), slot. The last block of a source ends at its target, so it gets exactly
+    there and wanted), start (words of its source that come before the document),
+    copy (0 for the first time the document is used), first_word and words (the
+    piece), slot. The last block of a source ends at its target, so it gets exactly
     that many words, rounded; the few slots that the schedule lacks for that
     follow at its end. A document of which nothing is taken has one row with 0
     words and null slot; this holds for null and empty texts. Repeated rows are
@@ -122,13 +123,19 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     # Slots beyond the schedule, for the blocks that a source still lacks.
     late = F.lit(slots) + F.col("block") * len(totals) + F.col("source_no")
     return found.select(
-        "row", "doc_id", "size", "source_size", "target", "copy",
+        "row", "doc_id", "size", "source_size", "target", "start", "copy",
         (first - F.col("from")).alias("first_word"),
         F.coalesce(last - first, F.lit(0)).alias("words"),
         F.when(F.col("block").isNotNull(), F.coalesce("slot", late)).alias("slot"))
 
 
 def words_taken(pieces: DataFrame) -> DataFrame:
-    """One row for each document: doc_id, size, source_size, target, taken (its words in the mix)."""
-    return (pieces.groupBy("row", "doc_id", "size", "source_size", "target")
-            .agg(F.sum("words").alias("taken")).drop("row"))
+    """One row for each document: its words in the mix, and where the schedule puts them.
+
+    Columns doc_id, size, source_size, target, taken, start, first_slot (null if
+    nothing is taken) and slots, the number of slots that hold a part of it.
+    """
+    return (pieces.groupBy("row", "doc_id", "size", "source_size", "target", "start")
+            .agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"),
+                 F.count_distinct("slot").alias("slots"))
+            .select("doc_id", "size", "source_size", "target", "taken", "start", "first_slot", "slots"))

@@ -14,9 +14,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int,
 
     `docs` has the columns doc_id and text, `labels` doc_id and label. The
     sample is the same in every run: documents come in the order of a hash of
-    their id. Only ids are ranked, and only the chosen texts are read. Rows
-    without label or text, and texts of over `longest` bytes, are left out, so
-    the sample has at most labels x per_label x longest bytes.
+    their id. Only ids are ranked, and only the chosen texts are read. Of a text
+    of over `longest` bytes, a piece from a place given by that hash is taken, so
+    the sample has at most labels x per_label x longest bytes. Rows without label
+    or text are left out.
     """
     spark = docs.sparkSession
     labels = labels.where("label is not null").withColumn("hash", F.xxhash64("doc_id"))
@@ -31,7 +32,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int,
     chosen = (labels.join(F.broadcast(known), "label").where("hash <= most")
               .withColumn("rank", rank).where(F.col("rank") <= per_label)
               .select("doc_id", "label").distinct())
-    rows = (docs.join(F.broadcast(chosen), "doc_id")
-            .where(F.octet_length("text").between(1, longest))
-            .select("label", F.col("text").cast("binary").alias("text")).collect())
+    chars = longest // 4  # a character has at most four bytes
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - chars, F.lit(1))).cast("int") + 1
+    piece = F.when(F.octet_length("text") <= longest, F.col("text")).otherwise(
+        F.substring("text", begin, F.lit(chars)))
+    rows = (docs.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") > 0)
+            .select("label", piece.cast("binary").alias("text")).collect())
     return sorted((r["label"], bytes(r["text"])) for r in rows)

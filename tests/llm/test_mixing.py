@@ -42,6 +42,16 @@ def test_pieces_fill_slots_without_overlap(docs):
     assert sorted(map(key, pieces)) == sorted(map(key, again))
 
 
+def test_documents_carry_their_place_in_the_schedule(docs):
+    slots = defaultdict(set)
+    for r in mixing.mix(docs, weights).collect():
+        slots[r["doc_id"], r["size"], r["start"]] |= {r["slot"]} - {None}
+    for r in mixing.words_taken(mixing.mix(docs, weights)).collect():
+        own = slots[r["doc_id"], r["size"], r["start"]]
+        assert (r["first_slot"], r["slots"]) == (min(own, default=None), len(own))
+        assert (r["slots"] > 0) == (r["taken"] > 0)
+
+
 def test_golden_ratio_schedule_keeps_shares_in_every_stretch(spark):
     rows = mixing.slot_schedule(spark, [0.5, 0.3, 0.2], 1000).orderBy("slot").collect()
     for start in range(0, 1000, 100):
