@@ -69,12 +69,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share of the words.
 
     Documents stay whole: one that the mix takes in part is in when at least
-    half of it is. Documents without words have no part in the shares and stay.
+    half of it is, or when it is the first of its source, so that no source with a
+    share is lost. Documents without words have no part in the shares and stay.
     """
     keyed = docs.select(*COLUMNS, _row_key().alias("key"))
     taken = mixing.words_taken(mixing.mix(keyed, repeating_weights, doc_id="key"))
-    copies = taken.groupBy(F.col("doc_id").alias("key")).agg(F.coalesce(F.round(
-        F.try_divide(F.sum("taken"), F.sum("size"))), F.lit(1)).cast("int").alias("copies"))
+    least = F.max(((F.col("start") == 0) & (F.col("taken") > 0)).cast("int"))
+    copies = taken.groupBy(F.col("doc_id").alias("key")).agg(F.greatest(F.coalesce(F.round(
+        F.try_divide(F.sum("taken"), F.sum("size"))), F.lit(1)), least).cast("int").alias("copies"))
     return (keyed.join(copies.where("copies > 0"), "key")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS))
 
