@@ -38,3 +38,10 @@ def test_secrets_are_replaced_by_a_mark(spark, scratch):
 
 def test_empty_tables(spark, no_docs, scratch):
     assert corpus_pipeline.run(spark, write_tables(no_docs, scratch)).collect() == []
+
+
+def test_a_source_of_one_long_document_stays_in_the_mix(spark, scratch):
+    rows = [(i, f"word {i} " * 50, "en", "a", None) for i in range(20)] + [(99, "long " * 4_000, "en", "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [r["doc_id"] for r in corpus_pipeline.mix_sources(spark, docs, scratch).collect()]
+    assert kept.count(99) == 1 and kept.count(0) >= 2
