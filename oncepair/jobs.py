@@ -189,6 +189,16 @@ def copartition_check(spark: SparkSession, tables: str) -> DataFrame:
     return audits.copartition_check(logs.read_landed_log(spark, tables))
 
 
+def outdated_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """Published movies that a later score, withdrawal or title has overtaken."""
+    return audits.outdated_rated_movies(_arrivals(spark, tables))
+
+
+def missed_key_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Movie keys written in several ways, and the rated movies gained or lost through it."""
+    return audits.missed_key_spellings(logs.log_records(*_logs(spark, tables)))
+
+
 def outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Records per side, UTC day and arrival outcome."""
     ml, rl = _logs(spark, tables)

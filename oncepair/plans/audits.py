@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncepair.operators import consume_once as co
@@ -56,3 +58,58 @@ def copartition_check(landed_log: DataFrame, threshold: int = pairing.THRESHOLD)
     return (spread.join(rated(named, "rated"), "key", "left")
             .join(rated(apart, "source_rated"), "key", "left")
             .na.fill(0, ["rated", "source_rated"]))
+
+
+def outdated_rated_movies(arr: DataFrame, threshold: int = pairing.THRESHOLD) -> DataFrame:
+    """Keys whose latest published movie no longer stands as it was published.
+
+    The output only gains rows, so a consumer keeps a key's last one. It is
+    outdated when a later pair was `censored` by its score, when the movie was
+    `withdrawn` by a tombstone, or when it was `retitled` since. One aggregation
+    over the arrivals, combined map-side.
+    """
+    place = F.struct(*co.DEFAULT_ORDER)
+    paired, is_movie = F.col("outcome") == co.PAIRED, F.col("side") == logs.LEFT
+    pair = F.struct(place.alias("place"), pairing.pair_title().alias("title"),
+                    pairing.pair_score().alias("rating"), "ts")
+    last = (arr.groupBy("key").agg(
+        F.max_by(pair, F.when(paired & (pairing.pair_score() > threshold), place)).alias("published"),
+        F.max_by(pair, F.when(paired, place)).alias("pair"),
+        F.max_by(F.struct("is_tombstone", "title"), F.when(is_movie, place)).alias("movie"))
+        .where("published is not null"))
+    withdrawn = F.col("movie.is_tombstone")
+    return (last.select(
+        "key", "published.title", "published.rating", "published.ts",
+        (F.col("pair.place") > F.col("published.place")).alias("censored"), withdrawn.alias("withdrawn"),
+        (~withdrawn & ~F.col("movie.title").eqNullSafe(F.col("published.title"))).alias("retitled"),
+        F.col("pair.rating").alias("last_score"), F.col("movie.title").alias("last_title"))
+        .where("censored or withdrawn or retitled"))
+
+
+# White space that a key may have at its ends by mistake, the no-break space included.
+KEY_PADDING = "\t\n\x0b\x0c\r \u00a0"
+
+
+def folded_key(key: str = "key") -> Column:
+    """A key without outer white space and with A to Z in lower case."""
+    return F.translate(F.btrim(key, F.lit(KEY_PADDING)), ascii_uppercase, ascii_lowercase)
+
+
+def missed_key_spellings(records: DataFrame) -> DataFrame:
+    """Keys that are written in several ways, with their rated movies as matched and as if written alike.
+
+    `records` are those of both logs. Only records of such keys are paired again.
+    """
+    keyed = co.drop_null_keys(records).withColumn("folded_key", folded_key())
+    spellings = (keyed.groupBy("folded_key").agg(F.count_distinct("key").alias("spellings"))
+                 .where("spellings > 1"))
+    several = keyed.join(spellings, "folded_key", "left_semi")
+
+    def rated(own: DataFrame, name: str) -> DataFrame:
+        rows = pairing.rated_movies(co.annotate_arrivals(own), on_conflict="discard")
+        return rows.groupBy(folded_key().alias("folded_key")).agg(F.count("*").alias(name))
+
+    exact = rated(several.drop("folded_key"), "rated")
+    alike = rated(several.drop("key").withColumnRenamed("folded_key", "key"), "folded_rated")
+    return (spellings.join(exact, "folded_key", "left").join(alike, "folded_key", "left")
+            .fillna(0, ["rated", "folded_rated"]))
