@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oncepair import session
 from oncepair.operators import consume_once as co
-from oncepair.plans import audits, landings, log_quality, pairing, runs, wire
+from oncepair.plans import audits, expiry, landings, log_quality, pairing, quarantine, runs, wire
 from oncepair.sources import logs
 from oncepair.streaming import runs as streaming_runs
 from oncepair.streaming import topics
@@ -314,6 +314,11 @@ def correct_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
                                          session.run_folder(spark, "correct_rated_movies"))
 
 
+def expiry_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """Rated movies lost or changed, against records held, if waiting records expired."""
+    return expiry.expiry_sweep(spark, *_logs(spark, tables), session.run_folder(spark, "expiry_sweep"))
+
+
 # Wire format --------------------------------------------------------------------------
 
 def _wire(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -352,6 +357,11 @@ def wire_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
     return runs.write_table(spark, out, session.run_folder(spark, "wire_rated_movies"))
 
 
+def replay_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """The byte-level flagship while later schemas are unknown, then a replay of its quarantine."""
+    return quarantine.replay_quarantine(spark, *_wire(spark, tables), session.run_folder(spark, "replay_quarantine"))
+
+
 # Continuous jobs ------------------------------------------------------------------------
 
 def _log_sources(tables: str) -> tuple[str, str]:
@@ -418,5 +428,5 @@ def topic_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "annotations", "co", "session",
-                            "landings", "log_quality", "pairing", "runs", "wire", "logs", "F",
-                            "streaming_runs", "topics")]
+                            "audits", "expiry", "landings", "log_quality", "pairing", "quarantine",
+                            "runs", "wire", "logs", "F", "streaming_runs", "topics")]

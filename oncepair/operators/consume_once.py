@@ -35,7 +35,8 @@ last record, last non-flip position). The result is exactly that of an unsplit r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,7 +131,8 @@ def annotate_arrivals(records: DataFrame,
                       order_by: Sequence[str] = DEFAULT_ORDER,
                       carry: Sequence[str] = DEFAULT_CARRY,
                       dedupe_positions: Sequence[str] | None = ("side", "partition", "offset"),
-                      split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+                      split_rows: int = DEFAULT_SPLIT_ROWS,
+                      expire_after: dt.timedelta | None = None) -> DataFrame:
     """Annotate every keyed record with what its arrival did.
 
     ``records`` needs ``key``, ``side`` ('L' or 'R'), ``is_tombstone`` and the
@@ -144,20 +146,25 @@ def annotate_arrivals(records: DataFrame,
     key), ``prev_side``, ``prev_is_tombstone`` and ``prev_<c>`` for each carry
     column -- the previous record of the key, which is the waiting partner of
     a paired record and the discarded record of a conflict.
+
+    With ``expire_after``, a waiting record is gone for arrivals whose ``ts`` is
+    more than that after its own. Such an arrival finds nothing, just as after a
+    tombstone, and ``prev_is_tombstone`` is then true.
     """
     order_by = list(order_by)
     carry = [c for c in carry if c not in ("side", "is_tombstone")]
     lagged = ["side", "is_tombstone", *carry]
+    gone = _expired(expire_after)
     keyed = drop_null_keys(records)
 
     hot = _hot_key_cuts(keyed, order_by, split_rows) if split_rows else None
     if hot is None:
         staged = _within_chunks(keyed.withColumn("_chunk", F.lit(0).cast("long")),
-                                order_by, lagged, dedupe_positions)
+                                order_by, lagged, dedupe_positions, gone)
     else:
         chunked = lambda how: (keyed.join(hot, "key", how)
                                .withColumn("_chunk", _chunk_number(order_by)).drop("_cuts"))
-        staged = _within_chunks(chunked("left"), order_by, lagged, dedupe_positions)
+        staged = _within_chunks(chunked("left"), order_by, lagged, dedupe_positions, gone)
 
     fix_cols = ["_off", "_g_first", "_carried", "_last_chunk",
                 *[f"_p_{c}" for c in lagged]]
@@ -166,7 +173,8 @@ def annotate_arrivals(records: DataFrame,
             staged = staged.withColumn(c, F.lit(None))
     else:
         # Only the hot keys' records are read here, and of them only what a chunk hands on.
-        fix = _chunk_carry(_within_chunks(chunked("inner"), order_by, lagged, dedupe_positions), lagged)
+        fix = _chunk_carry(_within_chunks(chunked("inner"), order_by, lagged, dedupe_positions, gone),
+                           lagged, gone)
         staged = staged.join(F.broadcast(fix), ["key", "_chunk"], "left")
 
     off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long"))
@@ -207,8 +215,17 @@ def annotate_arrivals(records: DataFrame,
     return out.drop(*internal)
 
 
+def _expired(expire_after: dt.timedelta | None) -> Callable[[Column, Column], Column]:
+    """Whether a record that waits since one time is gone at another."""
+    if expire_after is None:
+        return lambda since, now: F.lit(False)
+    limit = expire_after // dt.timedelta(microseconds=1)
+    return lambda since, now: F.unix_micros(now) - F.unix_micros(since) > limit
+
+
 def _within_chunks(records: DataFrame, order_by: list[str], lagged: list[str],
-                   dedupe_positions: Sequence[str] | None) -> DataFrame:
+                   dedupe_positions: Sequence[str] | None,
+                   gone: Callable[[Column, Column], Column]) -> DataFrame:
     """What a record's place and predecessor inside its own chunk tell; copies are dropped."""
     wc = Window.partitionBy("key", "_chunk").orderBy(*order_by)
     if dedupe_positions:
@@ -221,6 +238,8 @@ def _within_chunks(records: DataFrame, order_by: list[str], lagged: list[str],
     records = records.withColumn("_lrn", F.row_number().over(wc))
     for c in lagged:
         records = records.withColumn(f"_lag_{c}", F.lag(c).over(wc))
+    records = records.withColumn("_lag_is_tombstone", F.col("_lag_is_tombstone") | gone(
+        F.lag("ts").over(wc), F.col("ts")))
     records = records.withColumn("_next", F.lead(F.lit(1)).over(wc))
     flip_local = ((F.col("_lrn") > 1) & ~F.col("_lag_is_tombstone")
                   & (F.col("_lag_side") != F.col("side")))
@@ -232,12 +251,14 @@ def _within_chunks(records: DataFrame, order_by: list[str], lagged: list[str],
                 wc.rowsBetween(Window.unboundedPreceding, -1))))
 
 
-def _chunk_carry(hot_rows: DataFrame, lagged: list[str]) -> DataFrame:
+def _chunk_carry(hot_rows: DataFrame, lagged: list[str],
+                 gone: Callable[[Column, Column], Column]) -> DataFrame:
     """Per hot chunk: what it inherits from the chunks before it in its key."""
-    last = F.struct(*[F.col(c) for c in lagged])
+    last = F.struct(*[F.col(c) for c in lagged], F.col("ts").alias("_ts"))
     summ = (hot_rows.groupBy("key", "_chunk")
             .agg(F.count(F.lit(1)).alias("_n"),
                  F.min_by("side", "_lrn").alias("_first_side"),
+                 F.min_by("ts", "_lrn").alias("_first_ts"),
                  F.max_by(last, "_lrn").alias("_last"),
                  F.max("_brk").alias("_la_end")))
     w2 = Window.partitionBy("key").orderBy("_chunk")
@@ -246,6 +267,8 @@ def _chunk_carry(hot_rows: DataFrame, lagged: list[str]) -> DataFrame:
                 F.sum("_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0)).cast("long"))
             .withColumn("_p", F.lag("_last").over(w2))
+            .withColumn("_p", F.when(F.col("_p").isNotNull(), F.col("_p").withField(
+                "is_tombstone", F.col("_p.is_tombstone") | gone(F.col("_p._ts"), F.col("_first_ts")))))
             .withColumn("_last_chunk", F.lead("_chunk").over(w2).isNull()))
     g_first = (F.col("_p").isNotNull() & ~F.col("_p.is_tombstone")
                & (F.col("_p.side") != F.col("_first_side")))
