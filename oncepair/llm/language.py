@@ -9,7 +9,6 @@ takes over. The language with the shortest code wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +20,6 @@ from oncepair.llm.samples import labelled_sample
 
 ORDER = 3
 TEXTS_PER_LANGUAGE = 500
-# Contexts x symbols x languages in the table of code lengths (4 bytes each).
-MOST_CELLS = 24_000_000
 UNKNOWN = "und"
 _BLOCK = 1 << 20
 
@@ -32,29 +29,42 @@ _FOLD = bytes(c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else 32 if c <= 3
 
 
 @dataclass
-class LanguageModel:
-    """Code lengths of all languages' trees, merged into one table.
+class Contexts:
+    """All contexts of one length in any language's tree, and the bytes that came after them.
 
-    `symbols` maps bytes to the numbers of those seen in training, where 0
-    stands for all others. `contexts` has the table's row for any 3 symbols:
-    that of their longest suffix which is a context in some tree. `bits` has a
-    code length for each row, next symbol and language.
+    Both are numbers made of their bytes, in order. `bits` has for each byte after
+    a context its code length in every language, `escapes` for each context what
+    it costs to fall back on the next shorter one (0 where the tree lacks it).
     """
 
-    languages: list[str]
-    symbols: bytes
-    contexts: np.ndarray
+    grams: np.ndarray
     bits: np.ndarray
+    names: np.ndarray
+    escapes: np.ndarray
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted numbers are among the known, and which of them are there at all."""
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return place, known[place] == wanted
+
+
+@dataclass
+class LanguageModel:
+    """The trees of all languages, one table for each length of context, shortest first."""
+
+    languages: list[str]
+    orders: list[Contexts]
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language's tree needs for the whole text."""
-        size = max(self.symbols) + 1
-        data = (b" " * ORDER + text).translate(_FOLD).translate(self.symbols)
+        data = (b" " * ORDER + text).translate(_FOLD)
         total = np.zeros(len(self.languages))
         for start in range(0, len(text), _BLOCK):
-            s = np.frombuffer(data[start:start + _BLOCK + ORDER], np.uint8).astype(np.int32)
-            rows = self.contexts[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            total += self.bits[rows * size + s[3:]].sum(axis=0, dtype=np.float64)
+            # Equal grams are looked up once.
+            grams, count = np.unique(_grams(np.frombuffer(data[start:start + _BLOCK + ORDER], np.uint8), ORDER + 1),
+                                     return_counts=True)
+            total += count @ _lengths(self.orders, grams).astype(np.float64)
         return total
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
@@ -66,50 +76,61 @@ class LanguageModel:
         return self.languages[int(bits.argmin())], float(1 / odds.sum())
 
 
+def _grams(data: np.ndarray, length: int) -> np.ndarray:
+    """Every run of so many bytes as one number."""
+    grams = np.zeros(len(data) - length + 1, np.uint32)
+    for i in range(length):
+        grams = grams << np.uint32(8) | data[i:len(data) - length + 1 + i]
+    return grams
+
+
+def _lengths(orders: list[Contexts], grams: np.ndarray) -> np.ndarray:
+    """Code lengths of the last byte of each gram after those before it, in every language."""
+    if not orders:
+        return np.full((len(grams), 1), 8.0, np.float32)  # any byte, without statistics
+    *shorter, longest = orders
+    place, there = _find(longest.grams, grams)
+    if there.all():
+        return longest.bits[place]
+    bits = np.empty((len(grams), longest.bits.shape[1]), np.float32)
+    bits[there] = longest.bits[place[there]]
+    left = grams[~there]
+    context, known = _find(longest.names, left >> np.uint32(8))
+    # The first byte of the context is left out next.
+    rest = left & np.uint32((1 << 8 * max(1, len(shorter))) - 1)
+    bits[~there] = _lengths(shorter, rest) + np.where(known[:, None], longest.escapes[context], np.float32(0))
+    return bits
+
+
 def fit(texts: dict[str, list[bytes]]) -> LanguageModel:
-    """Count the contexts of each language's texts and work out all code lengths."""
-    languages = sorted(texts)
-    if not languages:
-        return LanguageModel([], bytes(256), np.empty(0, np.int32), np.empty((0, 0), np.float32))
-    joined = [b"".join(b" " * ORDER + t for t in texts[lang]).translate(_FOLD) for lang in languages]
-    seen = sorted(set(b"".join(bytes(set(j)) for j in joined)))[:255]
-    symbols = bytearray(256)
-    for i, byte in enumerate(seen, start=1):
-        symbols[byte] = i
-    size = len(seen) + 1
-    codes = [np.frombuffer(j.translate(bytes(symbols)), np.uint8).astype(np.int64) for j in joined]
-
-    def counted(code: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        grams = np.zeros(len(code) - length + 1, np.int64)
-        for i in range(length):
-            grams = grams * size + code[i:len(code) - length + 1 + i]
-        return np.unique(grams, return_counts=True)
-
-    # The shortest contexts come first, so that longer ones can fall back on them.
-    bits = np.full((1, size, len(languages)), 8.0, np.float32)  # any byte, without statistics
-    shorter = np.zeros(1, np.int64)  # the row above for each context that is one symbol shorter
-    for order in range(ORDER + 1):
-        grams = [counted(code, order + 1) for code in codes]
-        held = np.concatenate([g // size for g, _ in grams])
-        names, inverse = np.unique(held, return_inverse=True)
-        weight = np.bincount(inverse, np.concatenate([c for _, c in grams]))
-        room = max(0, MOST_CELLS // (size * len(languages)) - len(bits))
-        names = np.sort(names[np.argsort(-weight, kind="stable")[:room]])
-        base = bits[shorter[names % max(1, size ** (order - 1))] if order else np.zeros(len(names), np.int64)]
-        for i, (gram, count) in enumerate(grams):
-            row = np.searchsorted(names, gram // size)
-            known = (row < len(names)) & (names[np.minimum(row, len(names) - 1)] == gram // size)
-            row, next_, count = row[known], (gram % size)[known], count[known]
-            total = np.bincount(row, count, len(names))
-            kinds = np.bincount(row, minlength=len(names))
+    """Count the contexts of each language's texts and work out all code lengths.
+
+    Only what occurs in the texts is kept, so the model grows with them and
+    nothing is left out, however many languages there are.
+    """
+    languages, orders = sorted(texts), []
+    data = [np.frombuffer(b"".join(b" " * ORDER + t for t in texts[lang]).translate(_FOLD), np.uint8)
+            for lang in languages]
+    for order in range(ORDER + 1 if languages else 0):
+        counted = [np.unique(_grams(d, order + 1), return_counts=True) for d in data]
+        grams = np.unique(np.concatenate([g for g, _ in counted]))
+        names = np.unique(grams >> np.uint32(8))
+        escapes = np.zeros((len(names), len(languages)), np.float32)
+        # What a tree pays that never saw the byte there: an escape, then the shorter context.
+        rest = grams & np.uint32((1 << 8 * max(1, order)) - 1)
+        bits = np.broadcast_to(_lengths(orders, rest), (len(grams), len(languages))).copy()
+        context = np.searchsorted(names, grams >> np.uint32(8))
+        for i, (gram, count) in enumerate(counted):
+            own = np.searchsorted(grams, gram)
+            total = np.bincount(context[own], count, len(names))
+            kinds = np.bincount(context[own], minlength=len(names))
             there = total > 0
-            # An escape is as likely as all symbols seen once more would make it.
-            base[there, :, i] += np.log2((total + kinds)[there] / kinds[there])[:, None]
-            base[row, next_, i] = np.log2((total + kinds)[row] / count)
-        table = np.tile(shorter, size) if order > 1 else np.full(size ** order, shorter[0])
-        table[names] = len(bits) + np.arange(len(names))
-        bits, shorter = np.concatenate([bits, base]), table
-    return LanguageModel(languages, bytes(symbols), shorter.astype(np.int32), bits.reshape(-1, len(languages)))
+            # An escape is as likely as all bytes seen once more would make it.
+            escapes[there, i] = np.log2((total + kinds)[there] / kinds[there])
+            bits[:, i] += escapes[context, i]
+            bits[own, i] = np.log2((total + kinds)[context[own]] / count)
+        orders.append(Contexts(grams, bits, names, escapes))
+    return LanguageModel(languages, orders)
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -126,7 +147,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, per_language: int = TEXTS_PER_LAN
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add columns lang_pred and score, from the whole text.
 
-    A null text, or one without any letter, is `und` with score 0.
+    A null text, or one without any letter, is `und` with score 0, and so is every
+    text if no language was learned. Repeated rows get equal results, an empty
+    table stays empty, and columns of these two names are replaced.
     """
     kind = "struct<lang_pred: string, score: double>"
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -68,3 +69,47 @@ def test_code_length_is_that_of_the_longest_known_context():
 def test_language_without_labels(labelled):
     model = language.fit_on(labelled, labelled.select("doc_id", F.lit(None).cast("string").alias("label")))
     assert {r["lang_pred"] for r in language.identify(labelled, model).collect()} == {"und"}
+
+
+def walked_code_length(texts: list[bytes], text: bytes) -> float:
+    """The code length by its definition, byte by byte; texts are of small letters and spaces."""
+    after: dict[bytes, dict[int, int]] = {}
+    joined = b"".join(b"   " + t for t in texts)
+    for order in range(4):
+        for i in range(len(joined) - order):
+            seen = after.setdefault(joined[i:i + order], {})
+            seen[joined[i + order]] = seen.get(joined[i + order], 0) + 1
+    total, text = 0.0, b"   " + text
+    for i in range(3, len(text)):
+        for order in (3, 2, 1, 0):
+            seen = after.get(text[i - order:i])
+            if seen and text[i] in seen:
+                total += math.log2((sum(seen.values()) + len(seen)) / seen[text[i]])
+                break
+            if seen:  # an escape to the next shorter context
+                total += math.log2((sum(seen.values()) + len(seen)) / len(seen))
+        else:
+            total += 8
+    return total
+
+
+def test_code_lengths_equal_a_walk_over_the_bytes():
+    rng = random.Random(8)
+    words = lambda letters, n: "".join(rng.choices(letters + " ", k=n)).encode()
+    texts = {"aa": [words("abc", 300), words("abcd", 50)], "bb": [words("bcdxyz", 400)], "cc": [b"q"]}
+    model = language.fit(texts)
+    for text in (words("abcdxyz", 200), b"q", b"zzzz", "żółw".encode()):
+        expected = [walked_code_length(texts[lang], text) for lang in model.languages]
+        assert model.code_lengths(text) == pytest.approx(expected, rel=1e-5)
+
+
+def test_many_languages_lose_no_contexts():
+    rng = random.Random(9)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 600)]
+    texts = {f"l{i:02}": [" ".join("".join(rng.choices(letters[12 * i:12 * i + 12], k=5)) for _ in range(400)).encode()]
+             for i in range(50)}
+    alone = {lang: language.fit({lang: own}) for lang, own in texts.items()}
+    model = language.fit(texts)
+    for i, (lang, own) in enumerate(texts.items()):
+        assert model.predict(own[0][:200])[0] == lang
+        assert model.code_lengths(own[0])[i] == pytest.approx(alone[lang].code_lengths(own[0])[0], rel=1e-6)
