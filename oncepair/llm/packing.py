@@ -57,11 +57,15 @@ class Rounds:
     def round_of(self, source: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The round that sends the token at each place of a source's queue."""
         found = np.clip((place / self.share[source]).astype(np.int64), 0, self.rounds - 1)
-        every = np.arange(len(found))
-        while (early := self.sent(found)[every, source] > place).any():
-            found -= early
-        while (late := self.sent(found + 1)[every, source] <= place).any():
-            found += late
+        # What all sources have sent is worked out for a few rounds at a time.
+        step = max(1, _MOST_CELLS // len(self.tokens))
+        for i in range(0, len(found), step):
+            part, own, at = found[i:i + step], source[i:i + step], place[i:i + step]
+            every = np.arange(len(part))
+            while (early := self.sent(part)[every, own] > at).any():
+                part -= early
+            while (late := self.sent(part + 1)[every, own] <= at).any():
+                part += late
         return found
 
     def pieces(self, source: np.ndarray, start: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:

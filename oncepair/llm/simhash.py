@@ -42,11 +42,11 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     count = len(words) - width + 1
-    spans = list(zip(starts[:count].tolist(), ends[width - 1:].tolist()))
+    begins, stops = starts[:count], ends[width - 1:]
     ones = np.zeros(64, dtype=np.int64)
     for i in range(0, count, _BLOCK):
-        hashes = np.array([xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in spans[i:i + _BLOCK]],
-                          dtype="<u8")
+        spans = zip(begins[i:i + _BLOCK].tolist(), stops[i:i + _BLOCK].tolist())
+        hashes = np.array([xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in spans], dtype="<u8")
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])

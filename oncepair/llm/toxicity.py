@@ -25,7 +25,7 @@ RIDGE = 0.003
 STEPS = 400
 # Bits of an n-gram's hash that pick its bucket in a table of those of interest.
 _BUCKET_BITS = 22
-_BLOCK = 1 << 20
+_BLOCK = 1 << 16
 
 # ASCII letters become small, and other ASCII characters become spaces.
 _FOLD = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
