@@ -11,14 +11,18 @@ secret too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncepair.llm.automata import Automaton
+from oncepair.llm.saved import saved
 
 KINDS = ("assign", "access", "hex")
 LEARNED = "format"
@@ -91,12 +95,21 @@ def _examples(docs: DataFrame) -> dict[str, list[str]]:
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)],
                                          ["kind", "value"])
 
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.crc32(F.col("value").cast("binary")), "value"))
-    rows = (docs.select("text").mapInArrow(choose, "kind string, value string").distinct()
-            .withColumn("rank", rank).where(F.col("rank") <= EXAMPLES_PER_KIND).collect())
+    found = saved(docs.select("text").mapInArrow(choose, "kind string, value string").distinct()
+                  .withColumn("rank", F.crc32(F.col("value").cast("binary")))
+                  .withColumn("bits", F.length(F.bin("rank"))), "examples")
+    # Each further bit of the checksums about doubles the values. As many bits as needed are taken, and the
+    # few values beyond EXAMPLES_PER_KIND go below, so no task has to rank all values of a kind.
+    values, bits = Counter(), {}
+    for row in found.groupBy("kind", "bits").count().orderBy("kind", "bits").collect():
+        if values[row["kind"]] < EXAMPLES_PER_KIND:
+            values[row["kind"]] += row["count"]
+            bits[row["kind"]] = row["bits"]
+    fits = [(F.col("kind") == kind) & (F.col("bits") <= most) for kind, most in bits.items()]
     examples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r["kind"], r["rank"])):
-        examples.setdefault(row["kind"], []).append(row["value"])
+    for row in sorted(found.where(reduce(or_, fits, F.lit(False))).collect(), key=lambda r: (r["rank"], r["value"])):
+        if len(chosen := examples.setdefault(row["kind"], [])) < EXAMPLES_PER_KIND:
+            chosen.append(row["value"])
     return examples
 
 
