@@ -398,6 +398,12 @@ def stream_pending_records(spark: SparkSession, tables: str) -> DataFrame:
         spark, *_log_sources(tables), session.run_folder(spark, "stream_pending_records"))
 
 
+def stream_overdue_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Movies and ratings that waited seven days for a partner, told while they still wait."""
+    return streaming_runs.stream_overdue_records(
+        spark, *_log_sources(tables), session.run_folder(spark, "stream_overdue_records"))
+
+
 def stream_daily_match_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Daily monitoring counts updated after each micro-batch."""
     return streaming_runs.stream_daily_match_stats(

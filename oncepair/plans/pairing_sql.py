@@ -169,6 +169,15 @@ PENDING_RECORDS_SQL = ARRIVALS_CTE + """
 SELECT key, side, ts, "partition", "offset" FROM pending
 """
 
+# A record's wait ends with its key's next record, or goes on to the latest timestamp of both logs.
+OVERDUE_RECORDS_SQL = ARRIVALS_CTE + """
+SELECT side, "partition", "offset", key, ts, due_ts FROM (
+    SELECT *, ts + INTERVAL 7 DAY AS due_ts, lead(ts) OVER (PARTITION BY key ORDER BY rn) AS next_ts
+    FROM arrivals
+) WHERE outcome IN ('stored', 'replaced')
+    AND coalesce(next_ts, (SELECT max(ts) FROM records)) >= due_ts
+"""
+
 PENDING_MOVIES_SQL = ARRIVALS_CTE + """
 SELECT key, title, rating, ts, "partition", "offset" FROM pending WHERE side = 'L'
 """

@@ -9,6 +9,8 @@ own file sinks, so a micro-batch that runs again after a failure adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ from oncepair.streaming import pairing_stream as ps
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 NOW = {"availableNow": True}
+OVERDUE_AFTER = dt.timedelta(days=7)
 
 MATCH_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("title", T.StringType()),
@@ -46,6 +49,12 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("outcome", T.StringType()),
 ])
 
+OVERDUE_SCHEMA = T.StructType([
+    T.StructField("side", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("key", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("due_ts", T.TimestampType()),
+])
+
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("pairs", T.LongType()),
     T.StructField("passed", T.LongType()), T.StructField("censored", T.LongType()),
@@ -167,6 +176,24 @@ def read_waiting(spark: SparkSession, folder: str) -> DataFrame:
     return ps.waiting_records(spark, f"{folder}/checkpoint")
 
 
+def start_overdue_alerts(spark: SparkSession, movie_source: str, rating_source: str, folder: str,
+                         trigger: dict[str, str | bool], limit: dt.timedelta = OVERDUE_AFTER,
+                         **source) -> StreamingQuery:
+    """Start the alert for records that wait too long; it appends each of them once under ``folder/sink``.
+
+    It runs beside the pairing job, with a checkpoint of its own. The limit is part of that.
+    """
+    late = ps.overdue_records(log_stream(spark, movie_source, rating_source, **source), limit)
+    return _append(late.select(*OVERDUE_SCHEMA.fieldNames()), folder, trigger)
+
+
+def stream_overdue_records(spark: SparkSession, movie_source: str, rating_source: str,
+                           folder: str, limit: dt.timedelta = OVERDUE_AFTER, **source) -> DataFrame:
+    """All alerts for records that waited for the limit, once everything available has gone through."""
+    start_overdue_alerts(spark, movie_source, rating_source, folder, NOW, limit, **source).awaitTermination()
+    return spark.read.schema(OVERDUE_SCHEMA).parquet(f"{folder}/sink")
+
+
 def _rebuild_day_table(spark: SparkSession, deltas: str, table: str) -> None:
     (spark.read.schema(DAILY_SCHEMA).parquet(deltas)
      .groupBy("day").agg(*[F.sum(c).cast("long").alias(c)

@@ -59,6 +59,7 @@ CHECKS = {
     "stream_match_once": (jobs.stream_match_once, ps.MATCH_ONCE_SQL),
     "stream_rated_movies": (jobs.stream_rated_movies, ps.RATED_MOVIES_SQL),
     "stream_pending_records": (jobs.stream_pending_records, ps.PENDING_RECORDS_SQL),
+    "stream_overdue_records": (jobs.stream_overdue_records, ps.OVERDUE_RECORDS_SQL),
     "stream_daily_match_stats": (jobs.stream_daily_match_stats, ps.DAILY_MATCH_STATS_SQL),
 }
 

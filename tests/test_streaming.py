@@ -59,6 +59,24 @@ def test_waiting_state_equals_pending_records(spark, landed):
     assert rows(got) == rows(want)
 
 
+def test_overdue_records_are_told_of_once_while_they_wait(spark, scratch):
+    # The n-th arrival comes n seconds after the start, in a micro-batch of its own.
+    ml, rl = build_logs(spark, {"clock": ["M:-"] * 6, "waits": ["M:a"], "pairs_late": ["M:a", "M:-", "R:80"],
+                                "replaced": ["M:a", "M:b"], "last": ["M:-", "M:-", "M:-", "R:9"]})
+    gone = (F.col("key") == "pairs_late") & (F.col("offset") == 2)  # so that a gap lies between the others
+    ml = ml.where(~gone).withColumn("key", F.expr("nullif(key, 'clock')"))
+    found = []
+    for n in range(1, 7):
+        ml.where(F.col("offset") == n).write.mode("append").parquet(f"{scratch}/m")
+        rl.where(F.col("offset") == n).write.mode("append").parquet(f"{scratch}/r")
+        got = runs.stream_overdue_records(spark, f"{scratch}/m", f"{scratch}/r", f"{scratch}/out",
+                                          limit=dt.timedelta(seconds=2))
+        found.append(sorted((r["key"], r["offset"]) for r in got.collect()))
+    third = [("pairs_late", 1), ("waits", 1)]
+    fourth = sorted([*third, ("replaced", 2)])
+    assert found == [[], [], third, fourth, fourth, sorted([*fourth, ("last", 4)])]
+
+
 def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf0001, scratch):
     ml, rl = logs.read_movie_log(spark, sf0001), logs.read_rating_log(spark, sf0001)
     msrc, rsrc = f"{scratch}/movies", f"{scratch}/ratings"
