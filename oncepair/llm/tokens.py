@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import re
 from array import array
 from functools import lru_cache
 
@@ -14,18 +13,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The token that the vocabulary has besides those of its file, numbered after them.
 # It stands for itself in texts: they are split at it before anything else.
 ADDED = "<|endoftext|>"
-# The same splits where white space is concerned, with the rest of a word kept together.
-_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-# White space to Python's expressions, but not to the tokenizer's.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_LONGEST_KEPT, _MOST_KEPT = 40, 200_000
 
 
-class Encoder(dict):
-    """Ids of words, worked out at first sight and kept while there is room."""
+class Encoder:
+    """Ids of whole texts, in time that does not depend on how many different words there are."""
 
     def __init__(self, ranks_path: str):
-        super().__init__()
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self._ids = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -35,21 +28,11 @@ class Encoder(dict):
         for token, i in ranks.items():
             self.lengths[i] = len(token)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._ids.encode_ordinary(word)).tobytes()
-        if len(word) <= _LONGEST_KEPT:
-            if len(self) >= _MOST_KEPT:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit numbers."""
         if ADDED in text:
             return self._added.join(map(self.encode, text.split(ADDED)))
-        if _SEPARATORS.search(text):
-            return array("I", self._ids.encode_ordinary(text)).tobytes()
-        return b"".join(map(self.__getitem__, _WORDS.findall(text)))
+        return array("I", self._ids.encode_ordinary(text)).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from oncepair.llm import packing
@@ -26,6 +27,14 @@ def test_encoder_equals_the_tokenizer(vocabulary, tokenizer, docs):
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_of_many_different_words_is_encoded_in_one_call(vocabulary, monkeypatch):
+    calls, encode = [], tiktoken.Encoding.encode_ordinary
+    monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary", lambda self, text: calls.append(text) or encode(self, text))
+    text = " ".join(f"{i}x{i * 7919}" for i in range(1000))  # made-up words
+    encoder(vocabulary).encode(text)
+    assert calls == [text]
+
+
 @pytest.mark.parametrize("tokens", [[5], [1, 1, 1], [900, 40, 3, 1], [10_000, 1, 7, 2500], [300] * 50])
 def test_pieces_cover_all_queues_and_sequences(tokens):
     length = 64
