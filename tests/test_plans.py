@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from log_cases import build_logs
 from oncepair.plans import log_quality, pairing, runs
 from oncepair.sources import logs
 
@@ -72,3 +73,11 @@ def test_interleaved_pairing_is_two_hash_shuffles(spark, sf001):
                                         on_conflict="discard"))
     assert plan.count("Exchange hashpartitioning(side") >= 1
     assert plan.count("Exchange hashpartitioning(key") == 1
+
+
+def test_waiting_store_tells_places_and_not_contents(spark, scratch):
+    ml, rl = build_logs(spark, {"a": ["M:one", "M:two"], "b": ["R:80", "M:x"], "c": ["R:9"]})
+    got = runs.upsert_pending_store(spark, ml, rl, scratch)
+    assert sorted((r["key"], r["side"], r["offset"]) for r in got.collect()) == [("a", "L", 2), ("c", "R", 1)]
+    store = spark.read.parquet(f"{scratch}/store/day=2026-02-01")
+    assert store.where("title is not null or score is not null or headers is not null").count() == 0
