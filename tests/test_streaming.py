@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from log_cases import build_logs
+from oncepair.operators import consume_once as co
 from oncepair.plans import pairing, wire
 from oncepair.sources import logs
 from oncepair.streaming import pairing_stream as ps
@@ -220,3 +222,21 @@ def test_job_runs_until_it_is_stopped(spark, scratch):
     finally:
         query.stop()
     assert sorted(r.title for r in spark.read.parquet(f"{scratch}/out/sink").collect()) == ["one", "two"]
+
+
+def test_a_frequent_key_is_paired_a_chunk_at_a_time():
+    class Waiting(dict):
+        getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.pop
+
+    read = []
+
+    def chunks():
+        for n, side in enumerate("LRLLR"):
+            read.append(n)
+            yield pd.DataFrame([("k", 0, n, side, n, 0, False, "t", None, None, 60, None)], columns=ps.RECORD_COLUMNS)
+
+    step = ps._Pairing([co.PAIRED, co.REPLACED])
+    step.waiting = Waiting()
+    found = [(len(read), r.outcome, r.prev_offset) for rows in step.handleInputRows((0,), chunks(), None)
+             for r in rows.itertuples()]
+    assert found == [(2, co.PAIRED, 0), (4, co.REPLACED, 2), (5, co.PAIRED, 3)] and not step.waiting
