@@ -89,12 +89,26 @@ def outdated_rated_movies(arr: DataFrame, threshold: int = pairing.THRESHOLD) ->
 # White space that a key may have at its ends by mistake, the no-break space included.
 KEY_PADDING = "\t\n\x0b\x0c\r \u00a0"
 
+# Parts in which the records of one key are looked up.
+KEY_PARTS = 8
+
 
 def folded_key(key: str = "key") -> Column:
     """A key without outer white space and with A to Z in lower case."""
     return F.translate(F.btrim(key, F.lit(KEY_PADDING)), ascii_uppercase, ascii_lowercase)
 
 
+def records_of(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The records whose `folded_key` is among the keys.
+
+    Each key is looked up in several parts, so a frequent one is spread over tasks.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))
+    return (keyed.withColumn("part", F.pmod(F.xxhash64("offset"), F.lit(KEY_PARTS)).cast("int"))
+            .join(keys.select("folded_key", part.alias("part")), ["folded_key", "part"], "left_semi")
+            .drop("part"))
+
+
 def missed_key_spellings(records: DataFrame) -> DataFrame:
     """Keys that are written in several ways, with their rated movies as matched and as if written alike.
 
@@ -103,7 +117,7 @@ def missed_key_spellings(records: DataFrame) -> DataFrame:
     keyed = co.drop_null_keys(records).withColumn("folded_key", folded_key())
     spellings = (keyed.groupBy("folded_key").agg(F.count_distinct("key").alias("spellings"))
                  .where("spellings > 1"))
-    several = keyed.join(spellings, "folded_key", "left_semi")
+    several = records_of(keyed, spellings)
 
     def rated(own: DataFrame, name: str) -> DataFrame:
         rows = pairing.rated_movies(co.annotate_arrivals(own), on_conflict="discard")
