@@ -240,3 +240,30 @@ def test_a_frequent_key_is_paired_a_chunk_at_a_time():
     found = [(len(read), r.outcome, r.prev_offset) for rows in step.handleInputRows((0,), chunks(), None)
              for r in rows.itertuples()]
     assert found == [(2, co.PAIRED, 0), (4, co.REPLACED, 2), (5, co.PAIRED, 3)] and not step.waiting
+
+
+def test_slices_of_a_group_are_sorted_apart_and_follow_each_other(spark):
+    rows = spark.range(3000).selectExpr("0 as bucket", "id % 5 as slice", "(id * 7) % 3000 as turn")
+    packs = ps._in_order(rows, ["bucket"], ["turn"], slices=["slice"])._df.collect()
+    assert [r["slice"] for r in packs] == [0, 1, 2, 3, 4]
+    read = pd.concat(ps.pa.ipc.open_stream(r["records"]).read_pandas() for r in packs)
+    want = sorted((i % 5, (i * 7) % 3000) for i in range(3000))
+    assert list(zip(read["slice"], read["turn"])) == want
+
+
+def test_a_bucket_tells_of_the_overdue_records_of_all_its_keys():
+    class State(dict):
+        getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.pop
+
+    class Timers(list):
+        registerTimer = list.append
+
+    step = ps._Overdue(limit=5_000)
+    step.handle, step.waiting, step.due, step.told = Timers(), State(), State(), State()
+    step.told.get, step.is_new = lambda: None, lambda: True
+    rows = pd.DataFrame([("a", 0, "L", 0, 1, False), ("a", 5_000, "R", 0, 1, False), ("b", 1_000, "L", 1, 1, False),
+                         ("b", 9_000, "L", 2, 1, False), ("c", 2_000, "R", 2, 1, False)],
+                        columns=["key", "ts_us", "side", "offset", "partition", "is_tombstone"])
+    (told,) = step.handleInputRows((0,), iter([rows]), None)
+    assert list(zip(told["key"], told["offset"])) == [("a", 0), ("b", 1)]
+    assert set(step.waiting) == {("b",), ("c",)} and step.handle == [6]
