@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from log_cases import build_logs
 from oncepair.operators import consume_once as co
@@ -251,6 +252,28 @@ def test_slices_of_a_group_are_sorted_apart_and_follow_each_other(spark):
     assert list(zip(read["slice"], read["turn"])) == want
 
 
+def test_a_stateful_step_gets_large_packs_a_few_at_a_time(spark, scratch):
+    class Sizes(StatefulProcessor):
+        def init(self, handle):
+            pass
+
+        def handleInputRows(self, key, chunks, timer):
+            for chunk in chunks:
+                yield pd.DataFrame({"size": [int(chunk["records"].str.len().sum())]})
+
+        def close(self):
+            pass
+
+    packs = spark.range(40).selectExpr("0 as bucket", "cast(repeat('x', 1000000) as binary) as records")
+    packs.coalesce(1).write.parquet(f"{scratch}/packs")
+    stream = spark.readStream.schema(packs.schema).parquet(f"{scratch}/packs")
+    sizes = stream.groupBy("bucket").transformWithStateInPandas(Sizes(), "size long", "append", "none")
+    writer = sizes.writeStream.format("parquet").option("path", f"{scratch}/sizes")
+    runs.start(spark, writer, f"{scratch}/checkpoint", runs.NOW).awaitTermination()
+    found = [r["size"] for r in spark.read.parquet(f"{scratch}/sizes").collect()]
+    assert sum(found) == 40_000_000 and max(found) <= 10_000_000
+
+
 def test_a_bucket_tells_of_the_overdue_records_of_all_its_keys():
     class State(dict):
         getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.pop
