@@ -252,6 +252,13 @@ def test_slices_of_a_group_are_sorted_apart_and_follow_each_other(spark):
     assert list(zip(read["slice"], read["turn"])) == want
 
 
+def test_slices_are_sorted_in_more_tasks_than_hold_state(spark):
+    rows = spark.range(10).selectExpr("0 as bucket", "id as slice", "id as turn")
+    plan = ps._in_order(rows, ["bucket"], ["turn"], slices=["slice"])._df._jdf.queryExecution().optimizedPlan()
+    state_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f"], {ps.SORTS_PER_PARTITION * state_tasks}\n" in plan.toString()
+
+
 def test_a_stateful_step_gets_large_packs_a_few_at_a_time(spark, scratch):
     class Sizes(StatefulProcessor):
         def init(self, handle):
