@@ -259,6 +259,23 @@ def test_slices_are_sorted_in_more_tasks_than_hold_state(spark):
     assert f"], {ps.SORTS_PER_PARTITION * state_tasks}\n" in plan.toString()
 
 
+def test_small_packs_reach_a_step_together():
+    class Step:
+        def handleInputRows(self, key, chunks, timer):
+            yield from chunks
+
+    packs = []
+    for n in range(5):
+        sink = ps.pa.BufferOutputStream()
+        batch = ps.pa.record_batch({"turn": [2 * n, 2 * n + 1]})
+        with ps.pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        packs.append(sink.getvalue().to_pybytes())
+    chunks = iter([pd.DataFrame({"records": packs[:3]}), pd.DataFrame({"records": packs[3:]})])
+    (rows,) = ps._Unpacked(Step()).handleInputRows((0,), chunks, None)
+    assert rows["turn"].tolist() == list(range(10))
+
+
 def test_a_stateful_step_gets_large_packs_a_few_at_a_time(spark, scratch):
     class Sizes(StatefulProcessor):
         def init(self, handle):
